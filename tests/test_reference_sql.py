@@ -1,0 +1,62 @@
+"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+
+from __future__ import annotations
+
+import os
+
+import pytest
+
+from contactlab.plans import class_file, model_runs, models, score_feed, wide_export
+from contactlab.streaming import queries as streams
+from tests.conftest import duck_for
+from tests.helpers import bag
+
+CASES = [
+    (class_file.write_class_csv, class_file.WRITE_CLASS_CSV_SQL),
+    (class_file.preview_class_rows, class_file.PREVIEW_CLASS_ROWS_SQL),
+    (class_file.filter_contacts, class_file.FILTER_CONTACTS_SQL),
+    (class_file.union_pair_features, class_file.UNION_PAIR_FEATURES_SQL),
+    (class_file.table_row_counts, class_file.TABLE_ROW_COUNTS_SQL),
+    (class_file.assemble_class_examples, class_file.ASSEMBLE_CLASS_EXAMPLES_SQL),
+    (class_file.null_counts_class, class_file.NULL_COUNTS_CLASS_SQL),
+    (class_file.distinct_counts_class, class_file.DISTINCT_COUNTS_CLASS_SQL),
+    (class_file.class_distribution, class_file.CLASS_DISTRIBUTION_SQL),
+    (class_file.class_share, class_file.CLASS_SHARE_SQL),
+    (class_file.summary_stats_class, class_file.SUMMARY_STATS_CLASS_SQL),
+    (class_file.class_balance_by_protein, class_file.CLASS_BALANCE_BY_PROTEIN_SQL),
+    (class_file.contact_share_by_family, class_file.CONTACT_SHARE_BY_FAMILY_SQL),
+    (score_feed.assemble_score_examples, score_feed.ASSEMBLE_SCORE_EXAMPLES_SQL),
+    (score_feed.score_distribution, score_feed.SCORE_DISTRIBUTION_SQL),
+    (score_feed.binarize_score, score_feed.BINARIZE_SCORE_SQL),
+    (score_feed.band_score, score_feed.BAND_SCORE_SQL),
+    (score_feed.index_score_labels, score_feed.INDEX_SCORE_LABELS_SQL),
+    (score_feed.band_distribution, score_feed.BAND_DISTRIBUTION_SQL),
+    (model_runs.roc_curve_by_run, model_runs.ROC_CURVE_BY_RUN_SQL),
+    (model_runs.roc_auc_by_run, model_runs.ROC_AUC_BY_RUN_SQL),
+    (model_runs.accuracy_by_run, model_runs.ACCURACY_BY_RUN_SQL),
+    (model_runs.test_error_by_run, model_runs.TEST_ERROR_BY_RUN_SQL),
+    (model_runs.confusion_counts_by_run, model_runs.CONFUSION_COUNTS_BY_RUN_SQL),
+    (model_runs.band_recall_by_run, model_runs.BAND_RECALL_BY_RUN_SQL),
+    (model_runs.accuracy_by_run_month, model_runs.ACCURACY_BY_RUN_MONTH_SQL),
+    (wide_export.extract_class_columns, wide_export.EXTRACT_CLASS_COLUMNS_SQL),
+    (wide_export.extract_score_columns, wide_export.EXTRACT_SCORE_COLUMNS_SQL),
+    (wide_export.null_counts_wide, wide_export.NULL_COUNTS_WIDE_SQL),
+    (wide_export.distinct_counts_wide, wide_export.DISTINCT_COUNTS_WIDE_SQL),
+    (models.naive_bayes_fit_contact, models.NAIVE_BAYES_FIT_CONTACT_SQL),
+    (streams.stream_score_ingest, streams.STREAM_SCORE_INGEST_SQL),
+    (streams.stream_hourly_target_counts, streams.STREAM_HOURLY_TARGET_COUNTS_SQL),
+    (streams.stream_null_monitor, streams.STREAM_NULL_MONITOR_SQL),
+    (streams.stream_late_rows_daily, streams.STREAM_LATE_ROWS_DAILY_SQL),
+]
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_matches_reference_sql(spark, data_root, query, sql, scale):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = bag(query(spark, folder).collect())
+    want = bag(duck_for(folder).sql(sql).fetchall())
+    assert len(got) == len(want)
+    assert got == want
