@@ -24,73 +24,90 @@ def column_list(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(list(enumerate(names)), "position int, column_name string")
 
 
-def _unpivot(values: list[Column], names: list[str], value_type: str) -> Column:
-    """One struct per column: position, name and value."""
-    return F.inline(
-        F.array(
-            *[
-                F.struct(
-                    F.lit(i).alias("position"),
-                    F.lit(n).alias("column_name"),
-                    v.cast(value_type).alias("value"),
-                )
-                for i, (n, v) in enumerate(zip(names, values))
-            ]
-        )
-    )
-
-
 def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows"))
 
 
+def quoted(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def stack_expr(rows: list[list[str]], aliases: list[str]) -> str:
+    """SQL text of ``stack`` emitting one row per entry of ``rows``.
+
+    Wide tables are unpivoted through one SQL expression parsed in the JVM,
+    instead of thousands of Column objects built one remote call at a time.
+    """
+    args = ", ".join(x for row in rows for x in row)
+    return f"stack({len(rows)}, {args}) AS ({', '.join(aliases)})"
+
+
 def null_counts(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """NULLs per column in one pass: (position, column_name, n_null).
 
-    NaN is a value, not NULL.  An empty table gives 0 for every column.
+    Each row is unpivoted with ``stack`` into one (position, is NULL) pair
+    per column and counted per position; map-side partial aggregation leaves
+    one row per column per task.  NaN is a value, not NULL.  An empty table
+    gives 0 for every column.
     """
     names = names or df.columns
-    agg = df.agg(*[F.count_if(F.col(n).isNull()).alias(f"n{i}") for i, n in enumerate(names)])
-    return agg.select(
-        _unpivot([F.col(f"n{i}") for i in range(len(names))], names, "bigint")
-    ).select("position", "column_name", F.coalesce("value", F.lit(0)).cast("bigint").alias("n_null"))
+    rows = [[str(i), f"{quoted(n)} IS NULL"] for i, n in enumerate(names)]
+    pairs = df.selectExpr(stack_expr(rows, ["position", "is_null"]))
+    counts = pairs.groupBy("position").agg(F.count_if("is_null").alias("n_null"))
+    return (
+        column_list(df.sparkSession, names)
+        .join(F.broadcast(counts), "position", "left")
+        .select("position", "column_name", F.coalesce("n_null", F.lit(0)).cast("bigint").alias("n_null"))
+    )
+
 
+NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType, T.FloatType, T.DoubleType)
+INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)
 
-def _histogram_value(df: DataFrame, name: str) -> Column:
-    """The value as a struct of (integral, fractional, other) parts, one filled."""
+
+def _value_parts(df: DataFrame, name: str, with_text: bool) -> list[str]:
+    """SQL of the value as (integral, fractional[, other]) parts, at most one filled."""
     dt = df.schema[name].dataType
-    c = F.col(name)
-    empty_l, empty_d, empty_s = F.lit(None).cast("bigint"), F.lit(None).cast("double"), F.lit(None).cast("string")
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.BooleanType)):
-        return F.struct(c.cast("bigint").alias("vl"), empty_d.alias("vd"), empty_s.alias("vs"))
-    if isinstance(dt, (T.FloatType, T.DoubleType)):
-        return F.struct(empty_l.alias("vl"), c.cast("double").alias("vd"), empty_s.alias("vs"))
-    return F.struct(empty_l.alias("vl"), empty_d.alias("vd"), c.cast("string").alias("vs"))
+    c = quoted(name)
+    none_l, none_d, none_s = "CAST(NULL AS BIGINT)", "CAST(NULL AS DOUBLE)", "CAST(NULL AS STRING)"
+    if isinstance(dt, INTEGRAL):
+        parts = [f"CAST({c} AS BIGINT)", none_d, none_s]
+    elif isinstance(dt, (T.FloatType, T.DoubleType)):
+        parts = [none_l, f"CAST({c} AS DOUBLE)", none_s]
+    else:
+        parts = [none_l, none_d, f"CAST({c} AS STRING)"]
+    return parts if with_text else parts[:2]
+
+
+def unpivot_values(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+    """One row per input row and column: position, vl (integral), vd (fractional)[, vs].
+
+    ``vs`` (the value as text) is present only when some column is neither
+    integral nor fractional.  Integral values keep all 64 bits.  ``stack``
+    emits narrow rows inside the scan's stage, so the unpivot costs one small
+    row per cell and nothing wide is materialized.
+    """
+    names = names or df.columns
+    with_text = any(not isinstance(df.schema[n].dataType, NUMERIC) for n in names)
+    rows = [[str(i)] + _value_parts(df, n, with_text) for i, n in enumerate(names)]
+    out = ["position", "vl", "vd"] + (["vs"] if with_text else [])
+    return df.selectExpr(stack_expr(rows, out))
 
 
 def value_histogram(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     """Rows per (column, distinct value), NULL included as a value.
 
-    Columns: position, vl (integral value), vd (fractional value), vs (other),
-    is_null, n.  Numeric comparisons are exact: integral columns keep 64-bit
-    integers, fractional ones doubles.
+    Columns: position, vl, vd[, vs], n, is_null.  Numeric comparisons are
+    exact: integral columns keep 64-bit integers, fractional ones doubles.
     """
-    names = names or df.columns
-    exploded = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(i).alias("position"),
-                        _histogram_value(df, n).alias("v"),
-                        F.col(n).isNull().alias("is_null"),
-                    )
-                    for i, n in enumerate(names)
-                ]
-            )
-        )
-    )
-    return exploded.groupBy("position", "v.vl", "v.vd", "v.vs", "is_null").agg(F.count(F.lit(1)).alias("n"))
+    values = unpivot_values(df, names)
+    keys = list(values.columns)
+    hist = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    is_null = F.col("vl").isNull() & F.col("vd").isNull()
+    if "vs" in keys:
+        is_null = is_null & F.col("vs").isNull()
+    return hist.withColumn("is_null", is_null)
 
 
 def distinct_counts(df: DataFrame, names: list[str] | None = None) -> DataFrame:

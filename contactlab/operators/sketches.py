@@ -9,9 +9,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from contactlab.functions.predicates import is_fractional
+from contactlab.operators.profile import column_list, unpivot_values
 
 # Relative standard deviation of the distinct-count sketch.  At 0.01 the
 # sketch has 2^14 registers (about 12 KB per column) and stays well inside a
@@ -31,35 +31,19 @@ def approx_distinct(df: DataFrame, names: list[str], rsd: float = DISTINCT_RSD)
     column per task through the shuffle.  Integral values keep 64 bits;
     NaN counts as one value and 0.0 equals -0.0.
     """
-    spark = df.sparkSession
-    hist_values = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("position"), _value(df, n).alias("v"))
-                    for i, n in enumerate(names)
-                ]
-            )
-        )
-    )
-    est = hist_values.groupBy("position").agg(
-        (F.approx_count_distinct("v.vl", rsd) + F.approx_count_distinct("v.vd", rsd)).alias("approx_distinct")
-    )
-    columns = spark.createDataFrame(list(enumerate(names)), "position int, column_name string")
-    return columns.join(F.broadcast(est), "position", "left").select(
-        "position", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct")
+    values = unpivot_values(df, names)
+    parts = [F.approx_count_distinct(c, rsd) for c in values.columns if c != "position"]
+    total = parts[0]
+    for p in parts[1:]:
+        total = total + p
+    est = values.groupBy("position").agg(total.alias("approx_distinct"))
+    return (
+        column_list(df.sparkSession, names)
+        .join(F.broadcast(est), "position", "left")
+        .select("position", "column_name", F.coalesce("approx_distinct", F.lit(0)).cast("bigint").alias("approx_distinct"))
     )
 
 
-def _value(df: DataFrame, name: str):
-    """The value as (integral, fractional): integral types exact in 64 bits."""
-    dt = df.schema[name].dataType
-    c = F.col(name)
-    if isinstance(dt, (T.ByteType, T.ShortType, T.IntegerType, T.LongType)):
-        return F.struct(c.cast("bigint").alias("vl"), F.lit(None).cast("double").alias("vd"))
-    return F.struct(F.lit(None).cast("bigint").alias("vl"), c.cast("double").alias("vd"))
-
-
 def approx_quantiles(
     df: DataFrame, names: list[str], probabilities: list[float], accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
