@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from contactlab.plans import class_file, model_runs, models, score_feed, wide_export
+from contactlab.plans import class_file, model_runs, models, quality, score_feed, wide_export
 from contactlab.streaming import queries as streams
 from tests.conftest import duck_for
 from tests.helpers import bag
@@ -47,6 +47,8 @@ CASES = [
     (streams.stream_hourly_target_counts, streams.STREAM_HOURLY_TARGET_COUNTS_SQL),
     (streams.stream_null_monitor, streams.STREAM_NULL_MONITOR_SQL),
     (streams.stream_late_rows_daily, streams.STREAM_LATE_ROWS_DAILY_SQL),
+    (quality.pair_label_conflicts, quality.PAIR_LABEL_CONFLICTS_SQL),
+    (quality.pairs_outside_chain, quality.PAIRS_OUTSIDE_CHAIN_SQL),
 ]
 
 
