@@ -274,6 +274,24 @@ def minmax_scale_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return valid.select(*PAIR_KEY, CLASS, F.array(*ranges.scaled(clip=True)).alias("scaled"))
 
 
+MINMAX_SCALE_CLASS_SQL = """
+WITH v AS (
+  SELECT * FROM pair_class
+  WHERE PSSM_r2_minus1_V IS NOT NULL AND AA_freq_global_F IS NOT NULL
+    AND NOT isnan(AA_freq_global_F) AND PSSM_r2_3_R IS NOT NULL AND PSSM_r1_0_Q IS NOT NULL
+    AND PSSM_r1_minus1_H IS NOT NULL AND PSSM_central_1_I IS NOT NULL
+), r AS (SELECT min(COLUMNS('^PSSM|^AA')) AS "lo_\\0", max(COLUMNS('^PSSM|^AA')) AS "hi_\\0" FROM v)
+SELECT protein_id, res_i, res_j, Class,
+  [CASE WHEN hi_PSSM_r2_minus1_V = lo_PSSM_r2_minus1_V THEN 0.5 ELSE (PSSM_r2_minus1_V - lo_PSSM_r2_minus1_V) / (hi_PSSM_r2_minus1_V - lo_PSSM_r2_minus1_V) END,
+   CASE WHEN hi_AA_freq_global_F = lo_AA_freq_global_F THEN 0.5 ELSE (AA_freq_global_F - lo_AA_freq_global_F) / (hi_AA_freq_global_F - lo_AA_freq_global_F) END,
+   CASE WHEN hi_PSSM_r2_3_R = lo_PSSM_r2_3_R THEN 0.5 ELSE (PSSM_r2_3_R - lo_PSSM_r2_3_R) / (hi_PSSM_r2_3_R - lo_PSSM_r2_3_R) END,
+   CASE WHEN hi_PSSM_r1_0_Q = lo_PSSM_r1_0_Q THEN 0.5 ELSE (PSSM_r1_0_Q - lo_PSSM_r1_0_Q) / (hi_PSSM_r1_0_Q - lo_PSSM_r1_0_Q) END,
+   CASE WHEN hi_PSSM_r1_minus1_H = lo_PSSM_r1_minus1_H THEN 0.5 ELSE (PSSM_r1_minus1_H - lo_PSSM_r1_minus1_H) / (hi_PSSM_r1_minus1_H - lo_PSSM_r1_minus1_H) END,
+   CASE WHEN hi_PSSM_central_1_I = lo_PSSM_central_1_I THEN 0.5 ELSE (PSSM_central_1_I - lo_PSSM_central_1_I) / (hi_PSSM_central_1_I - lo_PSSM_central_1_I) END] AS scaled
+FROM v, r
+"""
+
+
 def approx_feature_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 1%, 25%, 50%, 75% and 99% quantiles of each feature, in one pass."""
     return approx_quantiles(_pairs(spark, data_dir), FEATURES, [0.01, 0.25, 0.5, 0.75, 0.99])

@@ -167,6 +167,13 @@ def decode_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.withColumn("decoded", coding.decode(F.col("label_index")))
 
 
+DECODE_SCORE_LABELS_SQL = f"""
+WITH idx AS ({INDEX_SCORE_LABELS_SQL})
+SELECT protein_id, res_i, res_j, PSSM_central_1_I AS target, label_index, label_text AS decoded
+FROM pair_score JOIN idx ON CAST(PSSM_central_1_I AS VARCHAR) = idx.label_text
+"""
+
+
 def band_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per target band, and how many carry a target kept whole by downsampling."""
     df = _feed(spark, data_dir)
@@ -213,3 +220,27 @@ def scale_score_by_class_range(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = _feed(spark, data_dir)
     valid = feed.where(all_usable(feed, SCORE_FEATURES))
     return valid.select(*PAIR_KEY, "computed_at", F.array(*ranges.scaled(clip=True)).alias("scaled"))
+
+
+SCALE_SCORE_BY_CLASS_RANGE_SQL = """
+WITH r AS (
+  SELECT min(COLUMNS('^PSSM_r|^AA')) AS "lo_\\0", max(COLUMNS('^PSSM_r|^AA')) AS "hi_\\0"
+  FROM pair_class
+  WHERE PSSM_r2_minus1_V IS NOT NULL AND AA_freq_global_F IS NOT NULL AND NOT isnan(AA_freq_global_F)
+    AND PSSM_r2_3_R IS NOT NULL AND PSSM_r1_0_Q IS NOT NULL AND PSSM_r1_minus1_H IS NOT NULL
+)
+SELECT protein_id, res_i, res_j, computed_at,
+  [CASE WHEN hi_PSSM_r2_minus1_V = lo_PSSM_r2_minus1_V THEN 0.5 ELSE greatest(0.0, least(1.0,
+     (PSSM_r2_minus1_V - lo_PSSM_r2_minus1_V) / (hi_PSSM_r2_minus1_V - lo_PSSM_r2_minus1_V))) END,
+   CASE WHEN hi_AA_freq_global_F = lo_AA_freq_global_F THEN 0.5 ELSE greatest(0.0, least(1.0,
+     (AA_freq_global_F - lo_AA_freq_global_F) / (hi_AA_freq_global_F - lo_AA_freq_global_F))) END,
+   CASE WHEN hi_PSSM_r2_3_R = lo_PSSM_r2_3_R THEN 0.5 ELSE greatest(0.0, least(1.0,
+     (PSSM_r2_3_R - lo_PSSM_r2_3_R) / (hi_PSSM_r2_3_R - lo_PSSM_r2_3_R))) END,
+   CASE WHEN hi_PSSM_r1_0_Q = lo_PSSM_r1_0_Q THEN 0.5 ELSE greatest(0.0, least(1.0,
+     (PSSM_r1_0_Q - lo_PSSM_r1_0_Q) / (hi_PSSM_r1_0_Q - lo_PSSM_r1_0_Q))) END,
+   CASE WHEN hi_PSSM_r1_minus1_H = lo_PSSM_r1_minus1_H THEN 0.5 ELSE greatest(0.0, least(1.0,
+     (PSSM_r1_minus1_H - lo_PSSM_r1_minus1_H) / (hi_PSSM_r1_minus1_H - lo_PSSM_r1_minus1_H))) END] AS scaled
+FROM pair_score, r
+WHERE PSSM_r2_minus1_V IS NOT NULL AND AA_freq_global_F IS NOT NULL AND NOT isnan(AA_freq_global_F)
+  AND PSSM_r2_3_R IS NOT NULL AND PSSM_r1_0_Q IS NOT NULL AND PSSM_r1_minus1_H IS NOT NULL
+"""

@@ -68,6 +68,21 @@ def column_profile_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.column_profile(_wide(spark, data_dir))
 
 
+# Means of values given to two decimals often sit exactly halfway between two
+# six-decimal roundings, so they are compared within a tolerance, not rounded.
+COLUMN_PROFILE_WIDE_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT {'v': CAST(COLUMNS(*) AS DOUBLE)} FROM pair_wide) ON COLUMNS(*) INTO NAME column_name VALUE s
+)
+SELECT CAST(c.column_index - 1 AS INTEGER) AS position, u.column_name, count(*) AS n_rows,
+       count(*) FILTER (WHERE s.v IS NULL) AS n_null,
+       count(DISTINCT s.v) + CAST(bool_or(s.v IS NULL) AS INTEGER) AS n_distinct,
+       min(s.v) AS min_value, max(s.v) AS max_value, avg(s.v) AS mean_value
+FROM u JOIN duckdb_columns() c ON c.table_name = 'pair_wide' AND c.column_name = u.column_name
+GROUP BY ALL
+"""
+
+
 def approx_distinct_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct non-NULL values of every wide column, one sketch per column."""
     df = _wide(spark, data_dir)
@@ -92,6 +107,19 @@ def index_wide_categorical(spark: SparkSession, data_dir: str, max_categories: i
     return coded.join(F.broadcast(columns), "position").select("position", "column_name", "value", "code")
 
 
+INDEX_WIDE_CATEGORICAL_SQL = """
+WITH u AS (
+  UNPIVOT (SELECT CAST(COLUMNS(* EXCLUDE ("class")) AS DOUBLE) FROM pair_wide)
+  ON COLUMNS(*) INTO NAME column_name VALUE value
+), d AS (SELECT DISTINCT column_name, value FROM u),
+k AS (SELECT column_name FROM d GROUP BY column_name HAVING count(*) <= 6)
+SELECT CAST(c.column_index - 1 AS INTEGER) AS position, d.column_name, d.value,
+       CAST(row_number() OVER (PARTITION BY d.column_name ORDER BY d.value <> 0, d.value) - 1 AS INTEGER) AS code
+FROM d JOIN k USING (column_name)
+JOIN duckdb_columns() c ON c.table_name = 'pair_wide' AND c.column_name = d.column_name
+"""
+
+
 def extract_by_position(wide: DataFrame, positions: dict[str, int], path: str) -> DataFrame:
     """Cut columns out by position, write one headerless CSV file, read it back.
 

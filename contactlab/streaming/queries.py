@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.plans.models import contact_naive_bayes
+from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_naive_bayes
 from contactlab.runtime import fresh_path
 from contactlab.sources.tables import stream_table, table_schema
 from contactlab.streaming import feed_jobs
@@ -122,3 +122,5 @@ SELECT CAST(timezone('UTC', computed_at) AS DATE) AS day, count(*) AS n_rows,
        CAST(max(floor((epoch_us(landed_at) - epoch_us(computed_at)) / 1e6)) AS BIGINT) AS max_delay_seconds
 FROM pair_score GROUP BY ALL
 """
+
+STREAM_CONTACT_SCORING_SQL = CONTACT_PREDICTIONS_FOR_FEED_SQL

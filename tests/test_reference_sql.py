@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 
 import pytest
@@ -49,6 +50,13 @@ CASES = [
     (streams.stream_late_rows_daily, streams.STREAM_LATE_ROWS_DAILY_SQL),
     (quality.pair_label_conflicts, quality.PAIR_LABEL_CONFLICTS_SQL),
     (quality.pairs_outside_chain, quality.PAIRS_OUTSIDE_CHAIN_SQL),
+    (wide_export.index_wide_categorical, wide_export.INDEX_WIDE_CATEGORICAL_SQL),
+    (score_feed.decode_score_labels, score_feed.DECODE_SCORE_LABELS_SQL),
+    (score_feed.scale_score_by_class_range, score_feed.SCALE_SCORE_BY_CLASS_RANGE_SQL),
+    (class_file.minmax_scale_class, class_file.MINMAX_SCALE_CLASS_SQL),
+    (models.contact_predictions_for_feed, models.CONTACT_PREDICTIONS_FOR_FEED_SQL),
+    (models.naive_bayes_fit_multiclass, models.NAIVE_BAYES_FIT_MULTICLASS_SQL),
+    (streams.stream_contact_scoring, streams.STREAM_CONTACT_SCORING_SQL),
 ]
 
 
@@ -62,3 +70,21 @@ def test_matches_reference_sql(spark, data_root, query, sql, scale):
     want = bag(duck_for(folder).sql(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_column_profile_wide_within_tolerance(spark, data_root, scale):
+    folder = os.path.join(data_root, scale)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {scale} tables")
+    got = {r[0]: r for r in wide_export.column_profile_wide(spark, folder).collect()}
+    want = {r[0]: r for r in duck_for(folder).sql(wide_export.COLUMN_PROFILE_WIDE_SQL).fetchall()}
+    assert got.keys() == want.keys()
+    for pos, w in want.items():
+        g = got[pos]
+        assert tuple(g[1:5]) == tuple(w[1:5])
+        for a, b in zip(g[5:], w[5:]):
+            assert (a is None and b is None) or (math.isnan(a) and math.isnan(b)) or math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12)
+    nulls = {r.position: r.n_null for r in wide_export.null_counts_wide(spark, folder).collect()}
+    distinct = {r.position: r.n_distinct for r in wide_export.distinct_counts_wide(spark, folder).collect()}
+    assert all(got[p].n_null == nulls[p] and got[p].n_distinct == distinct[p] for p in got)
