@@ -120,19 +120,8 @@ def roc_points(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
     ).withColumn("bucket", _bucket(F.col("score"), buckets))
-    per_bucket = per_score.groupBy(*group, "bucket").agg(F.sum("pos").alias("b_pos"), F.sum("neg").alias("b_neg"))
-    down = Window.partitionBy(*group).orderBy(F.col("bucket").desc())
-    above = per_bucket.select(
-        *group,
-        "bucket",
-        (F.sum("b_pos").over(down) - F.col("b_pos")).alias("above_pos"),
-        (F.sum("b_neg").over(down) - F.col("b_neg")).alias("above_neg"),
-        F.sum("b_pos").over(Window.partitionBy(*group)).alias("n_pos"),
-        F.sum("b_neg").over(Window.partitionBy(*group)).alias("n_neg"),
-    )
-    within = Window.partitionBy(*group, "bucket").orderBy(F.col("score").desc()).rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
+    in_bucket = Window.partitionBy(*group, "bucket")
+    within = in_bucket.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_score.select(
         *group,
         "bucket",
@@ -141,6 +130,21 @@ def roc_points(
         "neg",
         F.sum("pos").over(within).alias("cum_pos"),
         F.sum("neg").over(within).alias("cum_neg"),
+        F.sum("pos").over(in_bucket).alias("b_pos"),
+        F.sum("neg").over(in_bucket).alias("b_neg"),
+    )
+    # Bucket totals come from the same windowed rows, so both branches share
+    # one scan and one shuffle of the scores.
+    per_bucket = cum.groupBy(*group, "bucket").agg(F.max("b_pos").alias("b_pos"), F.max("b_neg").alias("b_neg"))
+    down = Window.partitionBy(*group).orderBy(F.col("bucket").desc())
+    whole = Window.partitionBy(*group)
+    above = per_bucket.select(
+        *group,
+        "bucket",
+        (F.sum("b_pos").over(down) - F.col("b_pos")).alias("above_pos"),
+        (F.sum("b_neg").over(down) - F.col("b_neg")).alias("above_neg"),
+        F.sum("b_pos").over(whole).alias("n_pos"),
+        F.sum("b_neg").over(whole).alias("n_neg"),
     )
     keys = list(group) + ["bucket"]
     return cum.join(above, keys).select(
