@@ -17,6 +17,7 @@ from contactlab.operators import profile
 from contactlab.operators.features import assemble_examples, fit_ranges
 from contactlab.operators.sampling import bernoulli_sample, random_split, undersample
 from contactlab.operators.sketches import approx_quantiles
+from contactlab.reporting import report_counts, report_left_out
 from contactlab.runtime import fresh_path
 from contactlab.sources.csv_files import write_headerless_csv
 from contactlab.sources.tables import TABLES, read_table, table_path
@@ -228,6 +229,7 @@ def bernoulli_sample_class(spark: SparkSession, data_dir: str, fraction: float =
 def _undersample(spark: SparkSession, data_dir: str, ratio: str, seed: int) -> DataFrame:
     result = undersample(_pairs(spark, data_dir), CLASS, 1, 0, ratio, seed)
     log.info("undersample %s: fraction %.6f, class counts before %s", ratio, result.fraction, result.counts_before)
+    report_counts(result.rows, CLASS, f"undersample {ratio}: class counts after")
     return result.rows
 
 
@@ -249,6 +251,7 @@ def train_test_split_class(spark: SparkSession, data_dir: str, seed: int = DEFAU
 def assemble_class_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled examples: Class and the six features as a double array, per valid row."""
     ex = assemble_examples(_pairs(spark, data_dir), FEATURES, CLASS, "label", PAIR_KEY)
+    report_left_out(ex.flagged, F.col("_valid"), "class examples")
     return ex.rows
 
 
@@ -269,6 +272,7 @@ def minmax_scale_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid rows with the six features rescaled to [0, 1] by their learned range."""
     ex = assemble_examples(_pairs(spark, data_dir), FEATURES, None, "label", PAIR_KEY + [CLASS])
     valid = ex.flagged.where("_valid")
+    report_left_out(ex.flagged, F.col("_valid"), "min-max scaling")
     ranges = fit_ranges(valid, FEATURES)
     log.info("learned ranges: %s", list(zip(ranges.features, ranges.minimum, ranges.maximum)))
     return valid.select(*PAIR_KEY, CLASS, F.array(*ranges.scaled(clip=True)).alias("scaled"))

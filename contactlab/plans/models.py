@@ -19,6 +19,7 @@ from contactlab.columns import CLASS, FEATURES, NB_SMOOTHING_CLASS, NB_SMOOTHING
 from contactlab.functions.predicates import all_usable
 from contactlab.operators import forest, logistic
 from contactlab.operators.naive_bayes import NaiveBayesModel, fit_scaled_naive_bayes
+from contactlab.reporting import report_left_out
 from contactlab.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -30,9 +31,14 @@ def fit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return pairs.where(F.col(CLASS).isin(0, 1) & all_usable(pairs, FEATURES))
 
 
-def feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feed rows a contact model can score: six usable features."""
+def feed_rows(spark: SparkSession, data_dir: str, report: bool = True) -> DataFrame:
+    """Feed rows a contact model can score: six usable features.
+
+    The rows left out are counted and logged unless ``report`` is false.
+    """
     feed = read_table(spark, data_dir, "pair_score")
+    if report:
+        report_left_out(feed, all_usable(feed, FEATURES), "feed scoring")
     return feed.where(all_usable(feed, FEATURES))
 
 

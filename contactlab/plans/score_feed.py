@@ -7,6 +7,7 @@ column expressions evaluated in the scan's generated code.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,8 +28,11 @@ from contactlab.functions.predicates import all_usable
 from contactlab.operators import profile
 from contactlab.operators.features import assemble_examples, fit_ranges, frequency_index
 from contactlab.operators.sampling import SAMPLE_DRAW, fraction_of, with_draw
+from contactlab.reporting import report_left_out
 from contactlab.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 # Labels beyond this many are not a class column; coding them would not fit a model.
 MAX_CLASSES = 10_000
 
@@ -88,7 +92,10 @@ SELECT PSSM_central_1_I AS target_value, count(*) AS n_rows FROM pair_score GROU
 
 def stratified_downsample_score(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Seven rare target values kept whole, seventeen common ones sampled at 0.1, the rest dropped."""
-    return stratified_downsample(_feed(spark, data_dir), SCORE_TARGET, seed).rows
+    d = stratified_downsample(_feed(spark, data_dir), SCORE_TARGET, seed)
+    counts = sorted((r.target_value is None, r.target_value, r.n_before, r.n_after) for r in d.counts().collect())
+    log.info("target counts (value, before, after): %s", [c[1:] for c in counts])
+    return d.rows
 
 
 def _with_target(df: DataFrame, derived: Column, name: str) -> DataFrame:
@@ -161,6 +168,7 @@ def decode_score_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each non-NULL target with its frequency code and the text that code decodes to."""
     df = _feed(spark, data_dir)
     coding = fit_label_coding(df, SCORE_TARGET)
+    report_left_out(df, F.col(SCORE_TARGET).isNotNull(), "label decoding (NULL target)")
     rows = df.where(F.col(SCORE_TARGET).isNotNull()).select(
         *PAIR_KEY, F.col(SCORE_TARGET).alias("target"), coding.index_of(F.col(SCORE_TARGET)).alias("label_index")
     )
@@ -199,6 +207,7 @@ def assemble_score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     ex = assemble_examples(
         _feed(spark, data_dir), SCORE_FEATURES, SCORE_TARGET, "target", PAIR_KEY + ["computed_at"], require_label=False
     )
+    report_left_out(ex.flagged, F.col("_valid"), "score examples")
     return ex.rows
 
 
@@ -218,6 +227,7 @@ def scale_score_by_class_range(spark: SparkSession, data_dir: str) -> DataFrame:
     pairs = read_table(spark, data_dir, "pair_class")
     ranges = fit_ranges(pairs.where(all_usable(pairs, SCORE_FEATURES)), SCORE_FEATURES)
     feed = _feed(spark, data_dir)
+    report_left_out(feed, all_usable(feed, SCORE_FEATURES), "feed scaling")
     valid = feed.where(all_usable(feed, SCORE_FEATURES))
     return valid.select(*PAIR_KEY, "computed_at", F.array(*ranges.scaled(clip=True)).alias("scaled"))
 

@@ -88,7 +88,7 @@ def test_logistic_weights_and_feed_probability_match_mllib(spark, medium):
     model = models.contact_logistic(spark, medium)
     weights = {r.term: r.weight for r in models.logistic.weights(spark, model, FEATURES).collect()}
     assert weights["PSSM_r2_minus1_V"] > 0
-    feed = models.feed_rows(spark, medium).limit(500)
+    feed = models.feed_rows(spark, medium, report=False).limit(500)
     ours = feed.select(models.logistic.probability(model, FEATURES).alias("p"))
     theirs = model.transform(feed.select(F.lit(0.0).alias("_label"), *FEATURES)).select(vector_to_array("probability")[1].alias("p"))
     a = sorted(r.p for r in ours.collect())
