@@ -3,7 +3,7 @@
 The pipeline codes the label by falling frequency, marks features with few
 distinct values as categorical, fits the forest on the coded label and
 decodes predictions back to label text, so predictions are compared with the
-original labels.  The fitted pipeline keeps every stage.
+labels as given.  The fitted pipeline keeps every stage.
 """
 
 from __future__ import annotations

@@ -1,7 +1,7 @@
 """Elastic-net logistic regression through MLlib, reported as small tables.
 
 MLlib fits the model (OWL-QN on the driver, each loss evaluation a
-distributed tree aggregate).  Coefficients come back on the original feature
+distributed tree aggregate).  Coefficients come back on the raw feature
 scale, so scoring new rows is a plain column expression,
 sigmoid(b + sum_j w_j x_j), evaluated in generated code without vectors.
 """

@@ -65,7 +65,7 @@ def undersample_fraction(counts: dict, minority, majority, ratio: str) -> float:
     """Fraction of majority rows to keep.
 
     ``share``: minority rows over all rows (NULL class included), the
-    fraction of the original recipe.  ``balanced``: min(1, n_minority /
+    fraction used when sampling at the contact share.  ``balanced``: min(1, n_minority /
     n_majority), which leaves about as many majority rows as minority rows.
     """
     n1 = counts.get(minority, 0)

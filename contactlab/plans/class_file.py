@@ -91,7 +91,7 @@ CLASS_DISTRIBUTION_SQL = "SELECT Class AS class_value, count(*) AS n_rows FROM p
 
 
 def class_share(spark: SparkSession, data_dir: str, value: int = 1) -> DataFrame:
-    """All rows, rows of class ``value`` and their share: the original sampling fraction."""
+    """All rows, rows of class ``value`` and their share, the fraction that undersampling at the contact share keeps."""
     return profile.value_share(_pairs(spark, data_dir), CLASS, value)
 
 

@@ -187,7 +187,7 @@ def contact_logistic(spark: SparkSession, data_dir: str):
 
 
 def logistic_fit_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the preset elastic-net logistic model of Class, on the original scale."""
+    """Weights of the preset elastic-net logistic model of Class, on the raw feature scale."""
     return logistic.weights(spark, contact_logistic(spark, data_dir), FEATURES)
 
 

@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Every query with a SQL statement beside it returns the same rows as DuckDB running it."""
 
 from __future__ import annotations
 
@@ -62,7 +62,7 @@ CASES = [
 
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, query, sql, scale):
+def test_matches_sql(spark, data_root, query, sql, scale):
     folder = os.path.join(data_root, scale)
     if not os.path.isdir(folder):
         pytest.skip(f"no {scale} tables")
