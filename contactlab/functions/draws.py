@@ -24,3 +24,15 @@ def derived_seed(seed: int, purpose: str) -> int:
 
 def uniform(seed: int, purpose: str) -> Column:
     return F.rand(derived_seed(seed, purpose))
+
+
+def keyed_uniform(key: list[str], seed: int, purpose: str) -> Column:
+    """A uniform draw in [0, 1) computed from the row's key, seed and purpose.
+
+    The same key always gets the same draw, whatever the partitioning or the
+    order of rows, so a keyed sample or split is identical on any cluster
+    layout and can be recomputed after any shuffle.  Rows sharing a key share
+    the draw, so use it only with a unique key.
+    """
+    h = F.xxhash64(F.lit(purpose), F.lit(seed), *[F.col(k) for k in key])
+    return F.pmod(h, F.lit(2**53)).cast("double") / F.lit(float(2**53))

@@ -5,19 +5,22 @@ outputs with many runs is evaluated in one pass per metric, runs in parallel.
 
 Exact ROC curves need running sums over scores sorted within a run.  A single
 ordered window per run would put a whole run in one task, so the curve is
-computed in two levels: scores are cut into ``ROC_BUCKETS`` fixed-width
-buckets of [0, 1] (scores are probabilities; anything outside falls in the end
-buckets, still exact), running sums are taken within each (run, bucket) by a
-window partitioned on both keys, and each bucket adds the totals of the
-buckets above it, taken from a small per-bucket table.
+computed in two levels: scores are cut into about ``ROC_BUCKETS`` ranges at
+approximate quantiles of the scores (one bounded-memory sketch pass), so each
+range holds about the same number of rows whatever the score distribution;
+running sums are taken within each (run, range) by a window partitioned on
+both keys, and each range adds the totals of the ranges above it, taken from
+a small per-range table.
 """
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROC_BUCKETS = 1024
+QUANTILE_ERROR = 1e-3
 AUC_BINS = 10_000
 
 
@@ -107,6 +110,13 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
+def score_splits(df: DataFrame, score: str, buckets: int = ROC_BUCKETS) -> list[float]:
+    """Range edges at approximate quantiles of ``score``, open at both ends."""
+    probs = [i / buckets for i in range(1, buckets)]
+    edges = sorted(set(df.approxQuantile(score, probs, QUANTILE_ERROR))) if buckets > 1 else []
+    return [float("-inf")] + [e for e in edges if e == e] + [float("inf")]
+
+
 def roc_points(
     df: DataFrame, group: list, score: str = "score", label: str = "label", buckets: int = ROC_BUCKETS
 ) -> DataFrame:
@@ -116,10 +126,13 @@ def roc_points(
     group..., score, pos, neg (rows at that score), tp and fp (rows with a
     score at or above it), n_pos and n_neg (group totals).
     """
+    splits = score_splits(df, score, buckets)
     per_score = df.groupBy(*group, F.col(score).alias("score")).agg(
         F.count_if(F.col(label) == 1).alias("pos"),
         F.count_if(F.col(label) == 0).alias("neg"),
-    ).withColumn("bucket", _bucket(F.col("score"), buckets))
+    )
+    per_score = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket").transform(per_score)
+    per_score = per_score.withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
     in_bucket = Window.partitionBy(*group, "bucket")
     within = in_bucket.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_score.select(

@@ -159,13 +159,15 @@ def column_profile(df: DataFrame, names: list[str] | None = None) -> DataFrame:
     )
 
 
-def summary_stats(df: DataFrame, names: list[str] | None = None) -> DataFrame:
+def summary_stats(df: DataFrame, names: list[str] | None = None, by: list[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum per column.
 
     NULLs are ignored; NaN counts in n and ranks above every number.
     ``stddev`` is NULL when n < 2, and every statistic is NULL when n = 0.
+    With ``by`` (for example the split column) there is one set per group.
     """
-    names = names or df.columns
+    by = list(by or [])
+    names = names or [c for c in df.columns if c not in by]
     aggs = []
     for i, n in enumerate(names):
         c = F.col(n).cast("double")
@@ -176,8 +178,9 @@ def summary_stats(df: DataFrame, names: list[str] | None = None) -> DataFrame:
             F.min(c).alias(f"min{i}"),
             F.max(c).alias(f"max{i}"),
         ]
-    wide = df.agg(*aggs)
+    wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
     return wide.select(
+        *by,
         F.inline(
             F.array(
                 *[

@@ -13,15 +13,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactlab.functions.draws import uniform
+from contactlab.functions.draws import keyed_uniform, uniform
 
 SAMPLE_DRAW = "_sample_u"
 SPLIT_DRAW = "_split_u"
 
 
-def with_draw(df: DataFrame, name: str, seed: int, purpose: str) -> DataFrame:
-    """Attach a seeded uniform draw; call directly on the scanned input."""
-    return df.withColumn(name, uniform(seed, purpose))
+def with_draw(df: DataFrame, name: str, seed: int, purpose: str, key: list[str] | None = None) -> DataFrame:
+    """Attach a seeded uniform draw.
+
+    Without ``key`` the draw is ``rand``, to be attached directly on the
+    scanned input.  With a unique ``key`` it is a hash of the key, identical
+    under any partitioning.
+    """
+    return df.withColumn(name, keyed_uniform(key, seed, purpose) if key else uniform(seed, purpose))
 
 
 def fraction_of(column: Column, fractions: dict, default: float = 0.0) -> Column:
@@ -47,9 +52,10 @@ def stratified_sample(
     seed: int,
     default: float = 0.0,
     purpose: str = "sample",
+    key: list[str] | None = None,
 ) -> DataFrame:
     """Keep each row with the fraction of its stratum, in one scan."""
-    drawn = with_draw(df, SAMPLE_DRAW, seed, purpose)
+    drawn = with_draw(df, SAMPLE_DRAW, seed, purpose, key)
     return drawn.where(F.col(SAMPLE_DRAW) < fraction_of(F.col(column), fractions, default)).drop(SAMPLE_DRAW)
 
 
@@ -126,12 +132,13 @@ def random_split(
     seed: int = 13,
     names: list[str] = ("train", "test"),
     purpose: str = "split",
+    key: list[str] | None = None,
 ) -> DataFrame:
     """Tag every row with exactly one part name, chosen by a seeded draw.
 
     Unlike two complementary samples, this is one pass and the parts are
     disjoint and exhaustive by construction.  The ``split`` column comes first.
     """
-    drawn = with_draw(df, SPLIT_DRAW, seed, purpose)
+    drawn = with_draw(df, SPLIT_DRAW, seed, purpose, key)
     tagged = drawn.withColumn("split", split_column(F.col(SPLIT_DRAW), list(weights), list(names)))
     return tagged.select("split", *df.columns)

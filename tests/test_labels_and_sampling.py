@@ -96,3 +96,22 @@ def test_bernoulli_sample_bounds_and_subset(spark, small):
     k = s.count()
     assert abs(k - 0.1 * n) <= 5 * math.sqrt(n * 0.09)
     assert s.exceptAll(pairs).count() == 0
+
+
+def test_keyed_split_is_invariant_to_partitioning(spark):
+    df = spark.range(0, 5000).withColumnRenamed("id", "row_id")
+    a = random_split(df, [0.8, 0.2], seed=13, key=["row_id"]).where("split = 'train'")
+    b = random_split(df.repartition(7, "row_id"), [0.8, 0.2], seed=13, key=["row_id"]).where("split = 'train'")
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    kept = stratified_sample(df, "row_id", {}, seed=5, default=0.3, key=["row_id"])
+    again = stratified_sample(df.repartition(3), "row_id", {}, seed=5, default=0.3, key=["row_id"])
+    assert sorted(r[0] for r in kept.collect()) == sorted(r[0] for r in again.collect())
+    assert abs(kept.count() - 1500) <= 5 * math.sqrt(5000 * 0.21)
+
+
+def test_summary_stats_by_split(spark):
+    from contactlab.operators import profile
+
+    df = spark.createDataFrame([("train", 1.0), ("train", 3.0), ("test", 5.0)], "split string, x double")
+    got = {r.split: (r.n, r.mean, r.min, r.max) for r in profile.summary_stats(df, ["x"], by=["split"]).collect()}
+    assert got == {"train": (2, 2.0, 1.0, 3.0), "test": (1, 5.0, 5.0, 5.0)}
