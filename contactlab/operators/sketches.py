@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from contactlab.functions.predicates import is_fractional
 from contactlab.operators.profile import column_list, unpivot_values
@@ -32,10 +33,15 @@ def approx_distinct(df: DataFrame, names: list[str], rsd: float = DISTINCT_RSD)
     NaN counts as one value and 0.0 equals -0.0.
     """
     values = unpivot_values(df, names)
-    parts = [F.approx_count_distinct(c, rsd) for c in values.columns if c != "position"]
-    total = parts[0]
-    for p in parts[1:]:
-        total = total + p
+    if _fits_in_double(df, names) and "vs" not in values.columns:
+        # Every integral value converts to a double exactly: one sketch per column.
+        merged = F.coalesce(F.col("vd"), F.col("vl").cast("double"))
+        total = F.approx_count_distinct(merged, rsd)
+    else:
+        parts = [F.approx_count_distinct(c, rsd) for c in values.columns if c != "position"]
+        total = parts[0]
+        for p in parts[1:]:
+            total = total + p
     est = values.groupBy("position").agg(total.alias("approx_distinct"))
     return (
         column_list(df.sparkSession, names)
@@ -44,6 +50,10 @@ def approx_distinct(df: DataFrame, names: list[str], rsd: float = DISTINCT_RSD)
     )
 
 
+def _fits_in_double(df: DataFrame, names: list[str]) -> bool:
+    return not any(isinstance(df.schema[n].dataType, T.LongType) for n in names)
+
+
 def approx_quantiles(
     df: DataFrame, names: list[str], probabilities: list[float], accuracy: int = QUANTILE_ACCURACY
 ) -> DataFrame:
