@@ -29,13 +29,20 @@ def stream_table(
 ) -> DataFrame:
     """Streaming read of one table.
 
-    The file source watches ``data_dir`` and picks up every file named like the
-    table, so new files landing beside it are read exactly once, in the order
-    they arrive.  The schema is declared from the existing table, never
+    A table stored as a folder of part files is watched as that folder; a
+    table stored as one file is watched through its parent folder, picking up
+    files named like the table.  Either way each file is read exactly once,
+    in the order files arrive, and ``max_files_per_trigger`` bounds the size
+    of a micro-batch.  The schema is declared from the existing table, never
     inferred per batch.
     """
-    schema = table_schema(spark, data_dir, name)
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet*")
+    path = table_path(data_dir, name)
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    reader = spark.readStream.schema(batch.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(data_dir.rstrip("/"))
+    if single_file:
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir.rstrip("/"))
+    return reader.parquet(path)

@@ -88,3 +88,10 @@ def test_validity_reason_is_first_failing_check(spark):
     ).withColumn("computed_at", F.when(F.col("PSSM_r2_minus1_V").isNull(), F.lit(None)).otherwise(F.current_timestamp()))
     got = [r[0] for r in df.select(first_failure(df, feed_jobs.validity_checks(df))).collect()]
     assert got == ["computed_at is NULL", "AA_freq_global_F is NULL or NaN", None]
+
+
+def test_feed_stored_as_folder_of_parts(spark, small, tmp_path):
+    data = str(tmp_path / "data")
+    read_table(spark, small, "pair_score").repartition(3).write.parquet(f"{data}/pair_score.parquet")
+    valid, quarantine = streams.run_score_ingest(spark, data, folders())
+    assert valid.count() + quarantine.count() == read_table(spark, small, "pair_score").count()
