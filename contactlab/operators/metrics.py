@@ -102,7 +102,8 @@ def recall_precision(df: DataFrame, group: list, label: str = "label", predictio
     )
 
 
-def binary_eligible(df: DataFrame, score: str, label: str) -> Column:
+def binary_eligible(score: str, label: str) -> Column:
+    """Rows a binary curve counts: label 0 or 1 and a score that is a number."""
     return F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(F.col(score))
 
 
@@ -110,10 +111,11 @@ def _bucket(score: Column, buckets: int) -> Column:
     return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
 
 
-def score_splits(df: DataFrame, score: str, buckets: int = ROC_BUCKETS) -> list[float]:
+def score_splits(df: DataFrame, score: Column, buckets: int = ROC_BUCKETS) -> list[float]:
     """Range edges at approximate quantiles of ``score``, open at both ends."""
     probs = [i / buckets for i in range(1, buckets)]
-    edges = sorted(set(df.approxQuantile(score, probs, QUANTILE_ERROR))) if buckets > 1 else []
+    scores = df.select(score.alias("_score"))
+    edges = sorted(set(scores.approxQuantile("_score", probs, QUANTILE_ERROR))) if buckets > 1 else []
     return [float("-inf")] + [e for e in edges if e == e] + [float("inf")]
 
 
@@ -122,17 +124,20 @@ def roc_points(
 ) -> DataFrame:
     """Exact ROC counts per group and distinct score.
 
-    Input rows must be eligible (label 0 or 1, score a number).  Columns:
-    group..., score, pos, neg (rows at that score), tp and fp (rows with a
-    score at or above it), n_pos and n_neg (group totals).
+    Rows count when their label is 0 or 1 and their score is a number; other
+    rows only make their group appear, as one row with score NULL and no
+    counts.  Columns: group..., score, pos, neg (rows at that score), tp and
+    fp (rows with a score at or above it), n_pos and n_neg (group totals).
     """
-    splits = score_splits(df, score, buckets)
-    per_score = df.groupBy(*group, F.col(score).alias("score")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"),
-        F.count_if(F.col(label) == 0).alias("neg"),
+    ok = binary_eligible(score, label)
+    kept_score = F.when(ok, F.col(score))
+    splits = score_splits(df, kept_score, buckets)
+    per_score = df.groupBy(*group, kept_score.alias("score")).agg(
+        F.count_if(ok & (F.col(label) == 1)).alias("pos"),
+        F.count_if(ok & (F.col(label) == 0)).alias("neg"),
     )
     per_score = Bucketizer(splits=splits, inputCol="score", outputCol="_bucket").transform(per_score)
-    per_score = per_score.withColumn("bucket", F.col("_bucket").cast("int")).drop("_bucket")
+    per_score = per_score.withColumn("bucket", F.coalesce(F.col("_bucket").cast("int"), F.lit(-1))).drop("_bucket")
     in_bucket = Window.partitionBy(*group, "bucket")
     within = in_bucket.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cum = per_score.select(
@@ -178,7 +183,9 @@ def roc_curve(df: DataFrame, group: list, score: str = "score", label: str = "la
     Adds a starting point per group with threshold NULL and both rates 0.
     Groups without both classes give no rows.
     """
-    pts = roc_points(df, group, score, label).where((F.col("n_pos") > 0) & (F.col("n_neg") > 0))
+    pts = roc_points(df, group, score, label).where(
+        (F.col("n_pos") > 0) & (F.col("n_neg") > 0) & F.col("score").isNotNull()
+    )
     curve = pts.select(
         *group,
         F.col("score").alias("threshold"),
@@ -197,7 +204,8 @@ def roc_curve(df: DataFrame, group: list, score: str = "score", label: str = "la
 def roc_auc(df: DataFrame, group: list, score: str = "score", label: str = "label") -> DataFrame:
     """Exact rank area per group: pairs with the positive scored higher, ties half.
 
-    Columns: group..., n_pos, n_neg, auc (NULL when a class is absent).
+    Columns: group..., n_pos, n_neg, auc (NULL when a class is absent).  Every
+    group of ``df`` appears, also one without a countable row.
     """
     pts = roc_points(df, group, score, label)
     # Negatives strictly below a score are n_neg - fp; ties at the score count half.
@@ -218,13 +226,15 @@ def roc_auc(df: DataFrame, group: list, score: str = "score", label: str = "labe
 def binned_auc(df: DataFrame, group: list, score: str = "score", label: str = "label", bins: int = AUC_BINS) -> DataFrame:
     """Approximate rank area from a fixed histogram of scores per group.
 
+    Rows count as in ``roc_auc``; every group of ``df`` appears.
     Memory per group is ``bins`` counters whatever the number of rows; pairs
     inside one bin count half, so the error is at most half the share of
     positive-negative pairs that share a bin (none when scores are given to
     three decimals and ``bins`` is at least 1000).
     """
-    hist = df.groupBy(*group, _bucket(F.col(score), bins).alias("bin")).agg(
-        F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) == 0).alias("neg")
+    ok = binary_eligible(score, label)
+    hist = df.groupBy(*group, F.when(ok, _bucket(F.col(score), bins)).alias("bin")).agg(
+        F.count_if(ok & (F.col(label) == 1)).alias("pos"), F.count_if(ok & (F.col(label) == 0)).alias("neg")
     )
     below = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
     with_below = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))

@@ -19,10 +19,9 @@ def _outputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "model_outputs")
 
 
-def _contact_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """All contact rows, and those eligible for ROC (label 0/1, score a number)."""
-    contact = _outputs(spark, data_dir).where(F.col("task") == "contact").select("run_id", "label", "score")
-    return contact, contact.where(metrics.binary_eligible(contact, "score", "label"))
+def _contact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the binary (contact) runs."""
+    return _outputs(spark, data_dir).where(F.col("task") == "contact").select("run_id", "label", "score")
 
 
 def accuracy_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,8 +121,7 @@ GROUP BY ALL
 
 def roc_curve_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC curve of each contact run at every distinct score."""
-    _, eligible = _contact_rows(spark, data_dir)
-    return metrics.roc_curve(eligible, ["run_id"])
+    return metrics.roc_curve(_contact_rows(spark, data_dir), ["run_id"])
 
 
 ROC_CURVE_BY_RUN_SQL = """
@@ -150,15 +148,7 @@ SELECT DISTINCT run_id, CAST(NULL AS DOUBLE), 0.0, 0.0 FROM c WHERE p > 0 AND n
 
 def roc_auc_by_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact area under the ROC curve of each contact run, ties counting half."""
-    contact, eligible = _contact_rows(spark, data_dir)
-    runs = contact.select("run_id").distinct()
-    auc = metrics.roc_auc(eligible, ["run_id"])
-    return runs.join(auc, "run_id", "left").select(
-        "run_id",
-        F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
-        "auc",
-    )
+    return metrics.roc_auc(_contact_rows(spark, data_dir), ["run_id"])
 
 
 ROC_AUC_BY_RUN_SQL = """
@@ -187,12 +177,4 @@ FROM runs LEFT JOIN a USING (run_id)
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
     """ROC area of each contact run from a bounded histogram of its scores."""
-    contact, eligible = _contact_rows(spark, data_dir)
-    runs = contact.select("run_id").distinct()
-    est = metrics.binned_auc(eligible, ["run_id"])
-    return runs.join(est, "run_id", "left").select(
-        "run_id",
-        F.coalesce("n_pos", F.lit(0)).cast("bigint").alias("n_pos"),
-        F.coalesce("n_neg", F.lit(0)).cast("bigint").alias("n_neg"),
-        "auc_estimate",
-    )
+    return metrics.binned_auc(_contact_rows(spark, data_dir), ["run_id"])

@@ -81,3 +81,33 @@ SELECT c.protein_id, c.res_i, c.res_j, p.seq_length,
 FROM pair_class c LEFT JOIN proteins p USING (protein_id)
 WHERE reason IS NOT NULL
 """
+
+
+def chain_length_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chains whose stated length disagrees with their sequence.
+
+    The sequence is cleaned first (surrounding whitespace removed, letters
+    upper-cased).  Columns: protein_id, chain_code, seq_length,
+    sequence_length (NULL without a sequence) and reason: 'no sequence' or
+    'length differs'.  Pair positions are checked against ``seq_length``, so a
+    chain listed here may also have pairs reported as outside it.
+    """
+    chains = read_table(spark, data_dir, "proteins")
+    cleaned = F.upper(F.trim(F.regexp_replace(F.col("sequence"), r"\s+", "")))
+    out = chains.select(
+        "protein_id", "chain_code", "seq_length", F.length(cleaned).cast("int").alias("sequence_length")
+    )
+    reason = F.when(F.col("sequence_length").isNull(), F.lit("no sequence")).when(
+        F.col("sequence_length") != F.col("seq_length"), F.lit("length differs")
+    )
+    return out.withColumn("reason", reason).where(F.col("reason").isNotNull())
+
+
+CHAIN_LENGTH_MISMATCHES_SQL = """
+SELECT protein_id, chain_code, seq_length,
+       CAST(length(upper(regexp_replace(sequence, '\\s+', '', 'g'))) AS INTEGER) AS sequence_length,
+       CASE WHEN sequence IS NULL THEN 'no sequence'
+            WHEN length(upper(regexp_replace(sequence, '\\s+', '', 'g'))) <> seq_length THEN 'length differs' END AS reason
+FROM proteins
+WHERE reason IS NOT NULL
+"""

@@ -38,3 +38,44 @@ def test_roc_windows_are_partitioned(spark, small):
     p = plan(model_runs.roc_curve_by_run(spark, small))
     assert "Window" in p
     assert "SinglePartition" not in p
+
+
+SCAN_QUERIES = [
+    class_file.filter_contacts,
+    class_file.class_distribution,
+    class_file.class_share,
+    class_file.null_counts_class,
+    class_file.distinct_counts_class,
+    class_file.summary_stats_class,
+    class_file.class_balance_by_protein,
+    class_file.contact_share_by_family,
+    class_file.train_test_split_class,
+    class_file.assemble_class_examples,
+    class_file.union_pair_features,
+    score_feed.binarize_score,
+    score_feed.band_score,
+    score_feed.band_distribution,
+    score_feed.stratified_downsample_score,
+    model_runs.accuracy_by_run,
+    model_runs.confusion_counts_by_run,
+    model_runs.band_recall_by_run,
+    model_runs.accuracy_by_run_month,
+    model_runs.roc_auc_binned,
+]
+
+
+def test_plans_stay_in_the_jvm_and_scan_each_table_once(spark, small):
+    for q in SCAN_QUERIES:
+        p = plan(q(spark, small))
+        assert "EvalPython" not in p and "InPandas" not in p, q.__name__
+        tables = [t for t in ["pair_class.parquet", "pair_score.parquet", "model_outputs.parquet", "proteins.parquet"] if t in p]
+        for t in tables:
+            assert p.count(t + "]") <= 1 or p.count("ReusedExchange") > 0, q.__name__
+
+
+def test_windows_over_rows_are_partitioned(spark, small):
+    for q in [model_runs.roc_curve_by_run, model_runs.roc_auc_by_run, model_runs.roc_auc_binned]:
+        p = plan(q(spark, small))
+        for line in p.splitlines():
+            if "Window [" in line:
+                assert "windowspecdefinition(run_id" in line, (q.__name__, line)

@@ -50,6 +50,7 @@ CASES = [
     (streams.stream_late_rows_daily, streams.STREAM_LATE_ROWS_DAILY_SQL),
     (quality.pair_label_conflicts, quality.PAIR_LABEL_CONFLICTS_SQL),
     (quality.pairs_outside_chain, quality.PAIRS_OUTSIDE_CHAIN_SQL),
+    (quality.chain_length_mismatches, quality.CHAIN_LENGTH_MISMATCHES_SQL),
     (wide_export.index_wide_categorical, wide_export.INDEX_WIDE_CATEGORICAL_SQL),
     (score_feed.decode_score_labels, score_feed.DECODE_SCORE_LABELS_SQL),
     (score_feed.scale_score_by_class_range, score_feed.SCALE_SCORE_BY_CLASS_RANGE_SQL),
