@@ -102,3 +102,15 @@ def test_forest_shape(spark, small):
     assert all(t.depth <= 5 and t.n_nodes % 2 == 1 and t.n_nodes <= 63 and t.weight == 1.0 for t in trees)
     preds = {r.prediction for r in models.forest_predict_feed(spark, small).select("prediction").distinct().collect()}
     assert preds <= {0, 1}
+
+
+def test_logistic_weights_follow_the_l1_bar(spark, medium):
+    rows = models.fit_rows(spark, medium)
+    weights = {r.term: r.weight for r in models.logistic_fit_contact(spark, medium).collect()}
+    sd_y = rows.agg(F.stddev_pop(F.col(CLASS).cast("double"))).first()[0]
+    for f in FEATURES:
+        corr = rows.agg(F.corr(F.col(f).cast("double"), F.col(CLASS).cast("double"))).first()[0]
+        if abs(corr) * sd_y < 0.24 * 0.9:
+            assert abs(weights[f]) < 1e-6, f
+    hist = [r.objective for r in models.logistic_objective_history(spark, medium).orderBy("iteration").collect()]
+    assert hist[-1] <= hist[0]
