@@ -76,25 +76,29 @@ class NaiveBayesModel:
         return spark.createDataFrame(rows, f"{label_name} {label_type}, term string, value double")
 
 
-def fit_scaled_naive_bayes(
-    df: DataFrame,
-    label: str,
-    features: list[str],
-    smoothing: float,
-    labels: list | None = None,
+def class_feature_stats(df: DataFrame, label: str, features: list[str], by: list[str] | None = None) -> list:
+    """Per (``by``..., class): row count and the sum, minimum and maximum of each feature.
+
+    One grouped aggregate with map-side partial aggregation; the result has
+    one row per group and class, so it is collected.
+    """
+    aggs = [F.count(F.lit(1)).alias("n")]
+    for i, f in enumerate(features):
+        x = F.col(f).cast("double")
+        aggs += [F.sum(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
+    return df.groupBy(*(by or []), label).agg(*aggs).collect()
+
+
+def model_from_stats(
+    per_class: dict, features: list[str], smoothing: float, labels: list | None = None
 ) -> NaiveBayesModel:
-    """Fit ranges and naive Bayes on the same rows with one grouped aggregate.
+    """Naive Bayes with ranges learned on the same rows, from per-class statistics.
 
     Each training value lies inside the range learned on those rows, so the
     sum of scaled values of class k is (sum_k x - n_k min) / (max - min),
     or 0.5 n_k for a constant feature.  ``labels`` fixes the class order
     (e.g. by frequency); by default classes are ordered by value.
     """
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for i, f in enumerate(features):
-        x = F.col(f).cast("double")
-        aggs += [F.sum(x).alias(f"s{i}"), F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    per_class = {r[label]: r for r in df.groupBy(label).agg(*aggs).collect()}
     if labels is None:
         labels = sorted(per_class)
     else:
@@ -120,3 +124,15 @@ def fit_scaled_naive_bayes(
         log_prior.append(math.log((nk + smoothing) / (n + k_count * smoothing)))
         theta.append([math.log((s + smoothing) / (total + d * smoothing)) for s in sums])
     return NaiveBayesModel(labels, counts, log_prior, theta, ranges, smoothing)
+
+
+def fit_scaled_naive_bayes(
+    df: DataFrame,
+    label: str,
+    features: list[str],
+    smoothing: float,
+    labels: list | None = None,
+) -> NaiveBayesModel:
+    """Fit ranges and naive Bayes on the same rows with one grouped aggregate."""
+    per_class = {r[label]: r for r in class_feature_stats(df, label, features)}
+    return model_from_stats(per_class, features, smoothing, labels)

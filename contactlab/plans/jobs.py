@@ -18,8 +18,9 @@ Each job returns a report of (item, detail, value) rows.  The input is read
 with both random draws (sampling, splitting) attached in the scan, so every
 pass over it sees the same rows in the same parts.  Passes: one profile
 aggregate (NULLs, distinct values, class counts and validity, from one value
-histogram), one count of the kept rows per part and class, the model fit,
-and one evaluation aggregate.  Only these aggregates reach the driver.
+histogram), one count of the kept rows per part and class (for naive Bayes
+the same aggregate also yields the per-class feature statistics the model is
+fitted from), the model fit, and one evaluation aggregate.  Only these aggregates reach the driver.
 """
 
 from __future__ import annotations
@@ -44,7 +45,7 @@ from contactlab.columns import (
 from contactlab.functions.labels import band, binarize
 from contactlab.functions.predicates import all_usable
 from contactlab.operators import forest, logistic, metrics, profile
-from contactlab.operators.naive_bayes import fit_scaled_naive_bayes
+from contactlab.operators.naive_bayes import class_feature_stats, model_from_stats
 from contactlab.operators.sampling import SAMPLE_DRAW, SPLIT_DRAW, fraction_of, split_column, with_draw
 from contactlab.plans.score_feed import downsample_fractions
 from contactlab.sources.tables import read_table
@@ -163,7 +164,13 @@ def _report(spark: SparkSession, items: list[tuple]) -> DataFrame:
 # --------------------------------------------------------------------------- class jobs
 
 
-def _class_setup(pairs: DataFrame, seed: int):
+def _class_setup(pairs: DataFrame, seed: int, stats_features: list[str] | None = None):
+    """Profile, undersample and split; then per-part class counts.
+
+    With ``stats_features`` the per-part count pass also returns the
+    per-class feature statistics naive Bayes is fitted from, so the fit needs
+    no pass of its own.
+    """
     data = _drawn(pairs.select(*CLASS_FILE_COLUMNS), seed)
     valid = all_usable(pairs, FEATURES) & F.col(CLASS).isNotNull()
     prof = profile_input(data, CLASS_FILE_COLUMNS, CLASS, valid)
@@ -172,14 +179,19 @@ def _class_setup(pairs: DataFrame, seed: int):
     p = n1 / n_valid if n_valid else 0.0
     kept = data.where(valid).where(F.col(SAMPLE_DRAW) < fraction_of(F.col(CLASS), {1: 1.0, 0: p}, 0.0))
     parts = _parts(kept)
-    counts = _part_counts(parts, CLASS)
+    stats = None
+    if stats_features is None:
+        counts = _part_counts(parts, CLASS)
+    else:
+        stats = class_feature_stats(parts, CLASS, stats_features, by=["split"])
+        counts = {(r["split"], r[CLASS]): r["n"] for r in stats}
     items = _profile_items(prof, "class_before")
     after = {}
     for (_, v), n in counts.items():
         after[v] = after.get(v, 0) + n
     items += [("class_after", _text(v), float(n)) for v, n in after.items()]
     items.append(("sample_fraction", "", p))
-    return parts, counts, items
+    return parts, counts, items, stats
 
 
 def _auc_items(scored: DataFrame, score: Column, label: str) -> list[tuple]:
@@ -194,7 +206,7 @@ def logistic_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
 
 def run_logistic_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items = _class_setup(pairs, seed)
+    parts, counts, items, _ = _class_setup(pairs, seed)
     items.append(("n_train", "", float(sum(n for (s, _), n in counts.items() if s == "train"))))
     items.append(("n_test", "", float(sum(n for (s, _), n in counts.items() if s == "test"))))
     model = logistic.fit_logistic(parts.where(F.col("split") == "train"), CLASS, FEATURES)
@@ -212,9 +224,10 @@ def naive_bayes_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAUL
 
 def run_naive_bayes_class(pairs: DataFrame, seed: int = DEFAULT_SEED, smoothing: float = NB_SMOOTHING_CLASS) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items = _class_setup(pairs, seed)
+    parts, counts, items, stats = _class_setup(pairs, seed, FEATURES)
     items += _split_summary(counts, "class")
-    model = fit_scaled_naive_bayes(parts.where(F.col("split") == "train"), CLASS, FEATURES, smoothing, labels=[0, 1])
+    train_stats = {r[CLASS]: r for r in stats if r["split"] == "train"}
+    model = model_from_stats(train_stats, FEATURES, smoothing, labels=[0, 1])
     items += _evaluate(parts.where(F.col("split") == "test"), model.predicted_label(), CLASS, sum(model.counts))
     return JobResult(_report(spark, items), model)
 
@@ -239,7 +252,7 @@ def forest_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
 
 def run_forest_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items = _class_setup(pairs, seed)
+    parts, counts, items, _ = _class_setup(pairs, seed)
     items += _split_summary(counts, "class")
     train = parts.where(F.col("split") == "train")
     model = forest.fit_forest_pipeline(train, CLASS, FEATURES, seed)
@@ -252,7 +265,7 @@ def run_forest_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
 # --------------------------------------------------------------------------- score jobs
 
 
-def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: str):
+def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: str, stats_features: list[str] | None = None):
     cols = SCORE_FEATURES + [SCORE_TARGET]
     data = _drawn(feed.select(*cols), seed)
     valid = all_usable(feed, SCORE_FEATURES)
@@ -261,7 +274,12 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
     if label is not None:
         kept = kept.withColumn(label_name, label)
     parts = _parts(kept)
-    counts = _part_counts(parts, SCORE_TARGET)
+    stats = None
+    if stats_features is None:
+        counts = _part_counts(parts, SCORE_TARGET)
+    else:
+        stats = class_feature_stats(parts, SCORE_TARGET, stats_features, by=["split"])
+        counts = {(r["split"], r[SCORE_TARGET]): r["n"] for r in stats}
     items = _profile_items(prof, "target_before")
     after = {}
     for (_, v), n in counts.items():
@@ -269,7 +287,7 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
     for v in prof.target_counts:
         after.setdefault(v, 0)
     items += [("target_after", _text(v), float(n)) for v, n in after.items()]
-    return parts, counts, items
+    return parts, counts, items, stats
 
 
 def logistic_threshold_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -278,7 +296,7 @@ def logistic_threshold_job(spark: SparkSession, data_dir: str, seed: int = DEFAU
 
 def run_logistic_threshold(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     spark = feed.sparkSession
-    parts, counts, items = _score_setup(feed, seed, binarize(F.col(SCORE_TARGET)), "label")
+    parts, counts, items, _ = _score_setup(feed, seed, binarize(F.col(SCORE_TARGET)), "label")
     items.append(("n_train", "", float(sum(n for (s, _), n in counts.items() if s == "train"))))
     items.append(("n_test", "", float(sum(n for (s, _), n in counts.items() if s == "test"))))
     model = logistic.fit_logistic(parts.where(F.col("split") == "train"), "label", SCORE_FEATURES)
@@ -297,12 +315,13 @@ def naive_bayes_multiclass_job(spark: SparkSession, data_dir: str, seed: int = D
 
 def run_naive_bayes_multiclass(feed: DataFrame, seed: int = DEFAULT_SEED, smoothing: float = NB_SMOOTHING_MULTICLASS) -> JobResult:
     spark = feed.sparkSession
-    parts, counts, items = _score_setup(feed, seed, None, "")
+    parts, counts, items, stats = _score_setup(feed, seed, None, "", SCORE_FEATURES)
     items += _split_summary(counts, "target")
     train_counts = {v: n for (s, v), n in counts.items() if s == "train"}
     # Label coding of the train part: falling frequency, ties in text order.
     order = sorted(train_counts, key=lambda v: (-train_counts[v], str(v)))
-    model = fit_scaled_naive_bayes(parts.where(F.col("split") == "train"), SCORE_TARGET, SCORE_FEATURES, smoothing, labels=order)
+    train_stats = {r[SCORE_TARGET]: r for r in stats if r["split"] == "train"}
+    model = model_from_stats(train_stats, SCORE_FEATURES, smoothing, labels=order)
     items += _evaluate(parts.where(F.col("split") == "test"), model.predicted_label(), SCORE_TARGET, sum(model.counts))
     return JobResult(_report(spark, items), model)
 
@@ -313,7 +332,7 @@ def forest_banded_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 def run_forest_banded(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     spark = feed.sparkSession
-    parts, counts, items = _score_setup(feed, seed, band(F.col(SCORE_TARGET)), "band")
+    parts, counts, items, _ = _score_setup(feed, seed, band(F.col(SCORE_TARGET)), "band")
     band_counts = _part_counts(parts, "band")
     items += _split_summary(band_counts, "band")
     train = parts.where(F.col("split") == "train")
