@@ -83,16 +83,16 @@ def profile_input(df: DataFrame, columns: list[str], target: str, valid: Column)
     of valid rows (NULL for invalid rows) is reduced on the cluster to one row
     per column and one row per target value before it is collected.
     """
-    names = list(columns) + ["_valid_target"]
-    data = df.select(*columns, F.when(valid, F.col(target)).alias("_valid_target"))
+    names = list(columns) + ["_valid", "_valid_target"]
+    data = df.select(*columns, valid.cast("int").alias("_valid"), F.when(valid, F.col(target)).alias("_valid_target"))
     hist = profile.value_histogram(data, names)
     per_column = hist.groupBy("position").agg(
         F.sum(F.when(F.col("is_null"), F.col("n")).otherwise(F.lit(0))).alias("n_null"),
         F.count(F.lit(1)).alias("n_distinct"),
         F.sum("n").alias("n_rows"),
     ).select("position", F.lit(None).cast("bigint").alias("value"), "n_null", "n_distinct", "n_rows")
-    t_pos, v_pos = names.index(target), len(names) - 1
-    values = hist.where(F.col("position").isin(t_pos, v_pos)).select(
+    t_pos, f_pos, v_pos = names.index(target), len(names) - 2, len(names) - 1
+    values = hist.where(F.col("position").isin(t_pos, f_pos, v_pos)).select(
         "position",
         F.col("vl").alias("value"),
         F.lit(None).cast("bigint").alias("n_null"),
@@ -100,7 +100,7 @@ def profile_input(df: DataFrame, columns: list[str], target: str, valid: Column)
         F.col("n").alias("n_rows"),
     )
     collected = per_column.unionByName(values, allowMissingColumns=False).collect()
-    n_null, n_distinct, target_counts, valid_counts = {}, {}, {}, {}
+    n_null, n_distinct, target_counts, valid_counts, flags = {}, {}, {}, {}, {}
     rows_in = 0
     for r in collected:
         if r["n_null"] is not None:
@@ -109,12 +109,14 @@ def profile_input(df: DataFrame, columns: list[str], target: str, valid: Column)
             rows_in = r["n_rows"]
         elif r["position"] == t_pos:
             target_counts[r["value"]] = r["n_rows"]
+        elif r["position"] == f_pos:
+            flags[r["value"]] = r["n_rows"]
         else:
             valid_counts[r["value"]] = r["n_rows"]
-    invalid = valid_counts.pop(None, 0)
-    n_null.pop("_valid_target", None)
-    n_distinct.pop("_valid_target", None)
-    return Profile(rows_in, invalid, n_null, n_distinct, target_counts, valid_counts)
+    for extra in ("_valid", "_valid_target"):
+        n_null.pop(extra, None)
+        n_distinct.pop(extra, None)
+    return Profile(rows_in, flags.get(0, 0), n_null, n_distinct, target_counts, valid_counts)
 
 
 def _profile_items(p: Profile, before_item: str) -> list[tuple]:

@@ -68,6 +68,8 @@ def test_score_jobs(spark, odd, job):
         assert after[k] == v
     assert after.get("-14", 0) == 0 and after.get("null", 0) == 0
     assert rep[("rows_in", "")] == sum(before.values())
+    n_valid = con.sql(f"SELECT count(*) FROM {t} WHERE {valid}").fetchall()[0][0]
+    assert rep[("invalid", "")] == sum(before.values()) - n_valid
 
 
 def test_forest_report_shape(spark, small):
