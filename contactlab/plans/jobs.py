@@ -277,11 +277,18 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
         kept = kept.withColumn(label_name, label)
     parts = _parts(kept)
     stats = None
-    if stats_features is None:
-        counts = _part_counts(parts, SCORE_TARGET)
-    else:
+    label_counts: dict = {}
+    if stats_features is not None:
         stats = class_feature_stats(parts, SCORE_TARGET, stats_features, by=["split"])
         counts = {(r["split"], r[SCORE_TARGET]): r["n"] for r in stats}
+    elif label is not None:
+        # One pass counts both the target and the derived label per part.
+        counts = {}
+        for r in parts.groupBy("split", SCORE_TARGET, label_name).agg(F.count(F.lit(1))).collect():
+            counts[(r[0], r[1])] = counts.get((r[0], r[1]), 0) + r[3]
+            label_counts[(r[0], r[2])] = label_counts.get((r[0], r[2]), 0) + r[3]
+    else:
+        counts = _part_counts(parts, SCORE_TARGET)
     items = _profile_items(prof, "target_before")
     after = {}
     for (_, v), n in counts.items():
@@ -289,7 +296,7 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
     for v in prof.target_counts:
         after.setdefault(v, 0)
     items += [("target_after", _text(v), float(n)) for v, n in after.items()]
-    return parts, counts, items, stats
+    return parts, counts, items, stats if stats is not None else label_counts
 
 
 def logistic_threshold_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -334,8 +341,7 @@ def forest_banded_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SE
 
 def run_forest_banded(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     spark = feed.sparkSession
-    parts, counts, items, _ = _score_setup(feed, seed, band(F.col(SCORE_TARGET)), "band")
-    band_counts = _part_counts(parts, "band")
+    parts, counts, items, band_counts = _score_setup(feed, seed, band(F.col(SCORE_TARGET)), "band")
     items += _split_summary(band_counts, "band")
     train = parts.where(F.col("split") == "train")
     model = forest.fit_forest_pipeline(train, "band", SCORE_FEATURES, seed)
