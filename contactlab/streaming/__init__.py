@@ -2,8 +2,8 @@
 
 Every job keeps its progress in a checkpoint folder, so it can be stopped at
 any point and started again: each input file is read exactly once and each
-micro-batch is either committed whole or replayed.  Sinks are either
-Spark's file sink (exactly-once through its own log) or ``foreachBatch``
-writes keyed by batch id, which a replayed batch overwrites instead of
-duplicating.
+micro-batch is either committed whole or replayed.  Every output is a file
+sink in append mode, committed exactly once through the sink's own log;
+nothing written is rewritten or removed.  Aggregations close their windows
+with event-time (or arrival-time) watermarks, so state stays bounded.
 """

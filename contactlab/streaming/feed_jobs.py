@@ -1,31 +1,53 @@
 """Stream jobs over the score feed: ingest, event-hour counts, scoring, monitors.
 
-The feed is read as a file stream in arrival order.  ``trigger`` is
-``availableNow`` by default, which processes everything that has landed and
-stops; a long-running deployment passes a processing-time trigger instead.
+The feed is read as a file stream in arrival order.  ``once=True`` processes
+everything that has landed and stops (``availableNow``); a long-running
+deployment passes ``once=False`` for a processing-time trigger instead.
+
+Every output is a file sink in append mode: Spark's sink log commits each
+micro-batch exactly once, and nothing already written is ever rewritten or
+removed.  Aggregating jobs use an event-time watermark, so their state holds
+only the windows that can still change.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from contactlab.columns import FEATURES, PAIR_KEY, SCORE_TARGET
-from contactlab.functions.calendar import seconds_between, utc_date, utc_hour
+from contactlab.functions.calendar import seconds_between, utc_date
 from contactlab.functions.predicates import all_usable, first_failure, usable
 from contactlab.operators.naive_bayes import NaiveBayesModel
-from contactlab.streaming.sinks import JobFolders, batch_writer, complete_writer, read_batches, run_to_end
+from contactlab.streaming.sinks import JobFolders, run_to_end
 
-# Event time past any real one; a row carrying it closes the event-time
-# windows of a replayed, finished feed and is never counted.
+# Time past any real one; a row carrying it closes the event-time windows of a
+# replayed, finished feed and is never counted.
 END_OF_INPUT = "9999-12-31 00:00:00"
 
 
-def _trigger(writer, once: bool):
-    return writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+def _end() -> F.Column:
+    return F.to_timestamp(F.lit(END_OF_INPUT))
+
+
+def _append(df: DataFrame, folders: JobFolders, name: str, once: bool, partition_by: list[str] | None = None):
+    writer = (
+        df.writeStream.format("parquet")
+        .outputMode("append")
+        .option("path", folders.output(name))
+        .option("checkpointLocation", folders.checkpoint(name))
+    )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def closing_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """One row whose event and arrival times lie after every real one."""
+    df = spark.createDataFrame([tuple(None for _ in schema.fields)], schema)
+    return df.withColumn("computed_at", _end()).withColumn("landed_at", _end())
 
 
 # --------------------------------------------------------------------------- ingest
@@ -39,105 +61,88 @@ def validity_checks(df: DataFrame) -> list[tuple[str, object]]:
 
 
 def ingest_feed(feed: DataFrame, folders: JobFolders, once: bool = True) -> None:
-    """Append valid rows to ``valid``; send the rest, with a reason, to ``quarantine``.
+    """Append every feed row to ``checked``, under ``outcome=valid`` or ``outcome=quarantine``.
 
-    A row is valid when ``computed_at`` is set and no feature is NULL or NaN.
+    A row is valid when ``computed_at`` is set and no feature is NULL or NaN;
+    a quarantined row carries the first failing check in ``reason``.
     """
-    columns = feed.columns
-    checked = feed.withColumn("reason", first_failure(feed, validity_checks(feed)))
-    writer = batch_writer(
-        folders,
-        {
-            "valid": lambda b: b.where(F.col("reason").isNull()).select(*columns),
-            "quarantine": lambda b: b.where(F.col("reason").isNotNull()),
-        },
+    reason = first_failure(feed, validity_checks(feed))
+    checked = feed.withColumn("reason", reason).withColumn(
+        "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    q = _trigger(
-        checked.writeStream.foreachBatch(writer).option("checkpointLocation", folders.checkpoint("ingest")), once
-    ).start()
-    run_to_end(q)
+    run_to_end(_append(checked, folders, "checked", once, ["outcome"]))
 
 
 def ingested(spark: SparkSession, folders: JobFolders, feed_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
-    quarantine_schema = T.StructType(list(feed_schema.fields) + [T.StructField("reason", T.StringType())])
-    return (
-        read_batches(spark, folders.output("valid"), feed_schema),
-        read_batches(spark, folders.output("quarantine"), quarantine_schema),
+    """Valid rows (the feed's columns) and quarantined rows (plus ``reason``)."""
+    schema = T.StructType(
+        list(feed_schema.fields) + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
     )
+    checked = _read(spark, folders.output("checked"), schema)
+    valid = checked.where(F.col("outcome") == "valid").select(*feed_schema.fieldNames())
+    quarantine = checked.where(F.col("outcome") == "quarantine").select(*feed_schema.fieldNames(), "reason")
+    return valid, quarantine
 
 
-# --------------------------------------------------------------------------- event-hour counts
+def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """A file sink's committed rows (through its log), or none before the first batch."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except Exception:
+        return spark.createDataFrame([], schema)
 
 
-def closing_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    """One row whose event time lies after every real one."""
-    row = {f.name: None for f in schema.fields}
-    df = spark.createDataFrame([tuple(row.values())], schema)
-    return df.withColumn("computed_at", F.to_timestamp(F.lit(END_OF_INPUT)))
+# --------------------------------------------------------------------------- event-hour counts
 
 
-def hourly_target_counts(
-    feed: DataFrame, folders: JobFolders, lateness: str = "4 days", once: bool = True
-) -> None:
-    """Rows per event hour and target, each hour emitted once after it is final.
+def hourly_target_counts(feed: DataFrame, folders: JobFolders, lateness: str = "4 days", once: bool = True) -> None:
+    """Rows per event hour and target, each hour written once after it is final.
 
     The watermark trails the latest event time by ``lateness``; an hour is
-    written when the watermark passes its end, and its state is dropped, so
-    state stays bounded by the lateness.  Rows without an event time are
-    counted separately into ``no_event_time``.
+    written when the watermark passes its end, and its state is dropped.  Rows
+    without an event time go, as their pair key, to ``no_event_time``.
     """
     counted = (
         feed.withWatermark("computed_at", lateness)
-        .where(F.col("computed_at") < F.to_timestamp(F.lit(END_OF_INPUT)))
+        .where(F.col("computed_at") < _end())
         .groupBy(F.window("computed_at", "1 hour").alias("w"), F.col(SCORE_TARGET).alias("target_value"))
         .agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.col("w.start").alias("hour"), "target_value", "n_rows")
     )
-    q1 = _trigger(
-        counted.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", folders.output("hourly"))
-        .option("checkpointLocation", folders.checkpoint("hourly")),
-        once,
-    ).start()
-    missing = feed.where(F.col("computed_at").isNull()).agg(F.count(F.lit(1)).alias("n_no_event_time"))
-    q2 = _trigger(
-        missing.writeStream.outputMode("complete")
-        .foreachBatch(complete_writer(folders, "no_event_time"))
-        .option("checkpointLocation", folders.checkpoint("no_event_time")),
-        once,
-    ).start()
+    missing = feed.where(F.col("computed_at").isNull()).select(*PAIR_KEY, "landed_at")
+    q1 = _append(counted, folders, "hourly", once)
+    q2 = _append(missing, folders, "no_event_time", once)
     run_to_end(q1)
     run_to_end(q2)
 
 
+HOURLY_SCHEMA = T.StructType(
+    [
+        T.StructField("hour", T.TimestampType()),
+        T.StructField("target_value", T.IntegerType()),
+        T.StructField("n_rows", T.LongType()),
+    ]
+)
+
+
 # --------------------------------------------------------------------------- scoring
 
 
 def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders, once: bool = True) -> None:
     """Append naive Bayes contact predictions of every scorable feed row.
 
-    Rows with a NULL or NaN feature are not scored; their number per batch is
-    written to ``skipped``.
+    Rows with a NULL or NaN feature are not scored; they are written with
+    ``outcome=skipped`` and no prediction, so they can be counted.
     """
     ok = all_usable(feed, FEATURES)
-    flagged = feed.withColumn("_ok", ok)
-    writer = batch_writer(
-        folders,
-        {
-            "predictions": lambda b: b.where("_ok").select(
-                *PAIR_KEY,
-                "computed_at",
-                model.probability_of(1).alias("prob_contact"),
-                model.predicted_index().cast("int").alias("prediction"),
-            ),
-            "skipped": lambda b: b.agg(F.count_if(~F.col("_ok")).alias("n_skipped")),
-        },
+    scored = feed.select(
+        *PAIR_KEY,
+        "computed_at",
+        F.when(ok, model.probability_of(1)).alias("prob_contact"),
+        F.when(ok, model.predicted_index().cast("int")).alias("prediction"),
+        F.when(ok, F.lit("scored")).otherwise(F.lit("skipped")).alias("outcome"),
     )
-    q = _trigger(
-        flagged.writeStream.foreachBatch(writer).option("checkpointLocation", folders.checkpoint("scoring")), once
-    ).start()
-    run_to_end(q)
+    run_to_end(_append(scored, folders, "scored", once, ["outcome"]))
 
 
 PREDICTION_SCHEMA = T.StructType(
@@ -152,38 +157,117 @@ PREDICTION_SCHEMA = T.StructType(
 )
 
 
+def predictions(spark: SparkSession, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
+    """Scored rows, and the count of rows left unscored."""
+    schema = T.StructType(list(PREDICTION_SCHEMA.fields) + [T.StructField("outcome", T.StringType())])
+    out = _read(spark, folders.output("scored"), schema)
+    scored = out.where(F.col("outcome") == "scored").select(*PREDICTION_SCHEMA.fieldNames())
+    skipped = out.where(F.col("outcome") == "skipped").agg(F.count(F.lit(1)).alias("n_skipped"))
+    return scored, skipped
+
+
 # --------------------------------------------------------------------------- monitors
 
 
-def null_monitor(feed: DataFrame, folders: JobFolders, once: bool = True) -> None:
-    """Per arrival hour: rows, rows missing a feature, missing target, missing event time."""
-    monitored = feed.groupBy(utc_hour(F.col("landed_at")).alias("arrival_hour")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~all_usable(feed, FEATURES)).alias("n_incomplete"),
-        F.count_if(F.col(SCORE_TARGET).isNull()).alias("n_no_target"),
-        F.count_if(F.col("computed_at").isNull()).alias("n_no_event_time"),
+def null_monitor(feed: DataFrame, folders: JobFolders, lateness: str = "1 hour", once: bool = True) -> None:
+    """Per arrival hour: rows, rows missing a feature, missing target, missing event time.
+
+    Rows arrive in ``landed_at`` order, so a short watermark on the arrival
+    time closes each hour soon after it ends.
+    """
+    monitored = (
+        feed.withWatermark("landed_at", lateness)
+        .where(F.col("landed_at") < _end())
+        .groupBy(F.window("landed_at", "1 hour").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(~all_usable(feed, FEATURES)).alias("n_incomplete"),
+            F.count_if(F.col(SCORE_TARGET).isNull()).alias("n_no_target"),
+            F.count_if(F.col("computed_at").isNull()).alias("n_no_event_time"),
+        )
+        .select(F.col("w.start").alias("arrival_hour"), "n_rows", "n_incomplete", "n_no_target", "n_no_event_time")
     )
-    q = _trigger(
-        monitored.writeStream.outputMode("complete")
-        .foreachBatch(complete_writer(folders, "null_monitor"))
-        .option("checkpointLocation", folders.checkpoint("null_monitor")),
-        once,
-    ).start()
-    run_to_end(q)
+    run_to_end(_append(monitored, folders, "null_monitor", once))
 
 
-def late_rows_daily(feed: DataFrame, folders: JobFolders, late_after_seconds: int = 3600, once: bool = True) -> None:
-    """Per event day: rows, rows landing more than an hour late, and the worst delay."""
+def late_rows_daily(
+    feed: DataFrame, folders: JobFolders, late_after_seconds: int = 3600, lateness: str = "4 days", once: bool = True
+) -> None:
+    """Per event day: rows, rows landing more than an hour late, and the worst delay.
+
+    Days are closed by a watermark on the event time; rows without an event
+    time go, as their pair key, to ``no_event_time`` and form the NULL day.
+    """
     delay = seconds_between(F.col("landed_at"), F.col("computed_at"))
-    daily = feed.groupBy(utc_date(F.col("computed_at")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(delay > F.lit(late_after_seconds)).alias("n_late"),
-        F.max(delay).alias("max_delay_seconds"),
+    daily = (
+        feed.withWatermark("computed_at", lateness)
+        .where(F.col("computed_at") < _end())
+        .groupBy(F.window("computed_at", "1 day").alias("w"))
+        .agg(
+            F.count(F.lit(1)).alias("n_rows"),
+            F.count_if(delay > F.lit(late_after_seconds)).alias("n_late"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+        .select(utc_date(F.col("w.start")).alias("day"), "n_rows", "n_late", "max_delay_seconds")
     )
-    q = _trigger(
-        daily.writeStream.outputMode("complete")
-        .foreachBatch(complete_writer(folders, "late_rows"))
-        .option("checkpointLocation", folders.checkpoint("late_rows")),
-        once,
-    ).start()
-    run_to_end(q)
+    missing = feed.where(F.col("computed_at").isNull()).select(*PAIR_KEY, "landed_at")
+    q1 = _append(daily, folders, "late_rows", once)
+    q2 = _append(missing, folders, "no_event_time", once)
+    run_to_end(q1)
+    run_to_end(q2)
+
+
+MISSING_TIME_SCHEMA = T.StructType(
+    [
+        T.StructField("protein_id", T.LongType()),
+        T.StructField("res_i", T.IntegerType()),
+        T.StructField("res_j", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+)
+
+LATE_ROWS_SCHEMA = T.StructType(
+    [
+        T.StructField("day", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_late", T.LongType()),
+        T.StructField("max_delay_seconds", T.LongType()),
+    ]
+)
+
+NULL_MONITOR_SCHEMA = T.StructType(
+    [
+        T.StructField("arrival_hour", T.TimestampType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("n_incomplete", T.LongType()),
+        T.StructField("n_no_target", T.LongType()),
+        T.StructField("n_no_event_time", T.LongType()),
+    ]
+)
+
+
+def missing_time_count(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """Rows without an event time seen so far."""
+    missing = _read(spark, folders.output("no_event_time"), MISSING_TIME_SCHEMA)
+    return missing.agg(F.count(F.lit(1)).alias("n_no_event_time"))
+
+
+def hourly_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    return _read(spark, folders.output("hourly"), HOURLY_SCHEMA)
+
+
+def null_monitor_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    return _read(spark, folders.output("null_monitor"), NULL_MONITOR_SCHEMA)
+
+
+def late_rows_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    """Closed event days, plus one row for the rows without an event time."""
+    days = _read(spark, folders.output("late_rows"), LATE_ROWS_SCHEMA)
+    missing = _read(spark, folders.output("no_event_time"), MISSING_TIME_SCHEMA)
+    null_day = missing.agg(
+        F.lit(None).cast("date").alias("day"),
+        F.count(F.lit(1)).alias("n_rows"),
+        F.lit(0).cast("bigint").alias("n_late"),
+        F.lit(None).cast("bigint").alias("max_delay_seconds"),
+    ).where(F.col("n_rows") > 0)
+    return days.unionByName(null_day)

@@ -1,47 +1,42 @@
 """Named stream queries: each runs its job over everything that has landed and
 returns the job's output table.
 
-Each call uses a new job folder under the work root.  Calling the job
-functions again with the same folder resumes from the checkpoint.
+Each call uses a new job folder under the work root.  Calling the ``run_*``
+functions again with the same folder resumes from the checkpoints.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_naive_bayes
 from contactlab.runtime import fresh_path
 from contactlab.sources.tables import stream_table, table_schema
 from contactlab.streaming import feed_jobs
-from contactlab.streaming.sinks import JobFolders, read_batches
+from contactlab.streaming.sinks import JobFolders
 
 
 def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_table(spark, data_dir, "pair_score")
 
 
-def run_score_ingest(spark: SparkSession, data_dir: str, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
-    feed_jobs.ingest_feed(score_feed_stream(spark, data_dir), folders)
-    return feed_jobs.ingested(spark, folders, table_schema(spark, data_dir, "pair_score"))
-
-
-def stream_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid feed rows, appended by the checked ingest stream."""
-    valid, _ = run_score_ingest(spark, data_dir, JobFolders(fresh_path(spark, "score-ingest")))
-    return valid
-
-
-def run_hourly_counts(
-    spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True
-) -> tuple[DataFrame, DataFrame]:
-    """Run the event-hour counts; with ``close_input``, close the finished feed.
-
-    A replayed feed has an end, but event-time windows only close when later
-    events arrive.  Closing appends one row timed after every real event to
-    the job's own control folder, which the stream reads beside the feed; the
-    watermark then passes every hour and the last hours are emitted.  The
-    closing row itself is never counted.
+def run_closed(
+    spark: SparkSession,
+    data_dir: str,
+    folders: JobFolders,
+    job: Callable[[DataFrame, JobFolders], None],
+    close_input: bool = True,
+) -> None:
+    """Run an event-time job over the feed; with ``close_input``, close the finished feed.
+
+    A replayed feed has an end, but windows only close when later events
+    arrive.  Closing appends one row timed after every real event to the
+    job's own control folder, which the stream reads beside the feed; the
+    watermark then passes every window and the last ones are written.  The
+    closing row itself is never counted.  A live feed runs with
+    ``close_input=False``.
     """
     schema = table_schema(spark, data_dir, "pair_score")
     control = folders.output("control")
@@ -54,25 +49,42 @@ def run_hourly_counts(
             feed = feed.unionByName(spark.readStream.schema(schema).parquet(control))
         return feed
 
-    feed_jobs.hourly_target_counts(stream(), folders)
+    job(stream(), folders)
     if close_input:
         feed_jobs.closing_rows(spark, schema).write.mode("append").parquet(control)
-        feed_jobs.hourly_target_counts(stream(), folders)
-    counts = spark.read.parquet(folders.output("hourly"))
-    missing = spark.read.parquet(folders.output("no_event_time"))
-    return counts, missing
+        job(stream(), folders)
+
+
+def run_score_ingest(spark: SparkSession, data_dir: str, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
+    feed_jobs.ingest_feed(score_feed_stream(spark, data_dir), folders)
+    return feed_jobs.ingested(spark, folders, table_schema(spark, data_dir, "pair_score"))
+
+
+def stream_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid feed rows, appended by the checked ingest stream."""
+    valid, _ = run_score_ingest(spark, data_dir, JobFolders(fresh_path(spark, "score-ingest")))
+    return valid
+
+
+def run_hourly_counts(
+    spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True
+) -> tuple[DataFrame, DataFrame]:
+    """Event-hour target counts, and the number of rows without an event time."""
+    run_closed(spark, data_dir, folders, feed_jobs.hourly_target_counts, close_input)
+    return feed_jobs.hourly_table(spark, folders), feed_jobs.missing_time_count(spark, folders)
 
 
 def stream_hourly_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event hour and target value, each hour emitted once it is final."""
     counts, _ = run_hourly_counts(spark, data_dir, JobFolders(fresh_path(spark, "hourly-counts")))
-    return counts.select("hour", "target_value", "n_rows")
+    return counts
 
 
 def run_contact_scoring(spark: SparkSession, data_dir: str, folders: JobFolders) -> DataFrame:
     model = contact_naive_bayes(spark, data_dir)
     feed_jobs.score_contacts(score_feed_stream(spark, data_dir), model, folders)
-    return read_batches(spark, folders.output("predictions"), feed_jobs.PREDICTION_SCHEMA)
+    scored, _ = feed_jobs.predictions(spark, folders)
+    return scored
 
 
 def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,18 +92,24 @@ def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contact_scoring(spark, data_dir, JobFolders(fresh_path(spark, "contact-scoring")))
 
 
+def run_null_monitor(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+    run_closed(spark, data_dir, folders, feed_jobs.null_monitor, close_input)
+    return feed_jobs.null_monitor_table(spark, folders)
+
+
 def stream_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values of the feed per arrival hour."""
-    folders = JobFolders(fresh_path(spark, "null-monitor"))
-    feed_jobs.null_monitor(score_feed_stream(spark, data_dir), folders)
-    return spark.read.parquet(folders.output("null_monitor"))
+    return run_null_monitor(spark, data_dir, JobFolders(fresh_path(spark, "null-monitor")))
+
+
+def run_late_rows(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+    run_closed(spark, data_dir, folders, feed_jobs.late_rows_daily, close_input)
+    return feed_jobs.late_rows_table(spark, folders)
 
 
 def stream_late_rows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per event day: rows, rows more than an hour late, and the worst delay in seconds."""
-    folders = JobFolders(fresh_path(spark, "late-rows"))
-    feed_jobs.late_rows_daily(score_feed_stream(spark, data_dir), folders)
-    return spark.read.parquet(folders.output("late_rows"))
+    return run_late_rows(spark, data_dir, JobFolders(fresh_path(spark, "late-rows")))
 
 
 STREAM_SCORE_INGEST_SQL = """

@@ -1,11 +1,9 @@
-"""Idempotent micro-batch writes and the runner shared by the stream jobs."""
+"""Job folders and the runner shared by the stream jobs."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -22,45 +20,6 @@ class JobFolders:
         return f"{self.root}/_checkpoints/{name}"
 
 
-def batch_writer(
-    folders: JobFolders, outputs: dict[str, Callable[[DataFrame], DataFrame]]
-) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function writing each output to ``<output>/batch_id=<id>``.
-
-    A batch that is replayed after a failure overwrites its own partition, so
-    no row is written twice.  The batch is persisted while its outputs are
-    written, so the source is read once per batch.
-    """
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            for name, make in outputs.items():
-                make(batch).write.mode("overwrite").parquet(f"{folders.output(name)}/batch_id={batch_id}")
-        finally:
-            batch.unpersist()
-
-    return write
-
-
-def complete_writer(folders: JobFolders, name: str) -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function replacing one small table with the latest full result."""
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(folders.output(name))
-
-    return write
-
-
-def read_batches(spark: SparkSession, path: str, schema) -> DataFrame:
-    """All rows written by ``batch_writer`` under ``path``, without the batch id."""
-    try:
-        df = spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-    return df.select(*schema.fieldNames())
-
-
 def run_to_end(query: StreamingQuery) -> None:
     """Wait for an ``availableNow`` query to finish and surface its failure."""
     query.awaitTermination()

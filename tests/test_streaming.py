@@ -95,3 +95,21 @@ def test_feed_stored_as_folder_of_parts(spark, small, tmp_path):
     read_table(spark, small, "pair_score").repartition(3).write.parquet(f"{data}/pair_score.parquet")
     valid, quarantine = streams.run_score_ingest(spark, data, folders())
     assert valid.count() + quarantine.count() == read_table(spark, small, "pair_score").count()
+
+
+def test_monitors_restart_without_double_counting(spark, odd):
+    f = folders()
+    first = bag(streams.run_null_monitor(spark, odd, f).collect())
+    again = bag(streams.run_null_monitor(spark, odd, f).collect())
+    assert first == again
+    g = folders()
+    days = bag(streams.run_late_rows(spark, odd, g).collect())
+    assert bag(streams.run_late_rows(spark, odd, g).collect()) == days
+
+
+def test_scoring_counts_skipped_rows(spark, odd):
+    f = folders()
+    scored = streams.run_contact_scoring(spark, odd, f)
+    _, skipped = feed_jobs.predictions(spark, f)
+    n = read_table(spark, odd, "pair_score").count()
+    assert scored.count() + skipped.first()["n_skipped"] == n
