@@ -57,4 +57,5 @@ def balanced_naive_bayes_accuracy(
 
 
 def entry_contact_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of naive Bayes trained on balanced class-file rows: n_train, n_test, n_correct, accuracy."""
     return balanced_naive_bayes_accuracy(read_table(spark, data_dir, "pair_class"))

@@ -203,6 +203,7 @@ def _auc_items(scored: DataFrame, score: Column, label: str) -> list[tuple]:
 
 
 def logistic_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of profiling, undersampling at the contact share, an 80/20 split and the preset logistic fit on Class: coefficients, objective per iteration, train and test ROC area."""
     return run_logistic_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
@@ -221,6 +222,7 @@ def run_logistic_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
 
 
 def naive_bayes_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of undersampling, an 80/20 split, train-range scaling and naive Bayes (smoothing 1.3) on Class: held-out accuracy."""
     return run_naive_bayes_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
@@ -249,6 +251,7 @@ def _evaluate(test: DataFrame, prediction: Column, label: str, n_train: int) ->
 
 
 def forest_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of undersampling, an 80/20 split and a 10-tree depth-5 forest on the indexed Class: held-out accuracy, error and forest shape."""
     return run_forest_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
@@ -300,6 +303,7 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
 
 
 def logistic_threshold_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of stratified downsampling of the feed, the target binarized at -5 and the preset logistic fit: coefficients, coefficient matrix, history, ROC areas."""
     return run_logistic_threshold(read_table(spark, data_dir, "pair_score"), seed).report
 
 
@@ -319,6 +323,7 @@ def run_logistic_threshold(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResu
 
 
 def naive_bayes_multiclass_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of stratified downsampling and naive Bayes (smoothing 1.0) predicting the raw target from five scaled features: held-out accuracy."""
     return run_naive_bayes_multiclass(read_table(spark, data_dir, "pair_score"), seed).report
 
 
@@ -336,6 +341,7 @@ def run_naive_bayes_multiclass(feed: DataFrame, seed: int = DEFAULT_SEED, smooth
 
 
 def forest_banded_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Report of stratified downsampling, six target bands and a 10-tree depth-5 forest: held-out accuracy, error and forest shape."""
     return run_forest_banded(read_table(spark, data_dir, "pair_score"), seed).report
 
 
