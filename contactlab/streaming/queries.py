@@ -19,6 +19,7 @@ from contactlab.streaming.sinks import JobFolders
 
 
 def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The score feed as a file stream, in arrival order."""
     return stream_table(spark, data_dir, "pair_score")
 
 
@@ -81,6 +82,7 @@ def stream_hourly_target_counts(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_contact_scoring(spark: SparkSession, data_dir: str, folders: JobFolders) -> DataFrame:
+    """Run (or resume) contact scoring in ``folders``; its predictions so far."""
     model = contact_naive_bayes(spark, data_dir)
     feed_jobs.score_contacts(score_feed_stream(spark, data_dir), model, folders)
     scored, _ = feed_jobs.predictions(spark, folders)
@@ -93,6 +95,7 @@ def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_null_monitor(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+    """Run (or resume) the arrival-hour NULL monitor in ``folders``; its closed hours."""
     run_closed(spark, data_dir, folders, feed_jobs.null_monitor, close_input)
     return feed_jobs.null_monitor_table(spark, folders)
 
@@ -103,6 +106,7 @@ def stream_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_late_rows(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+    """Run (or resume) the late-row report in ``folders``; its closed days."""
     run_closed(spark, data_dir, folders, feed_jobs.late_rows_daily, close_input)
     return feed_jobs.late_rows_table(spark, folders)
 
