@@ -43,8 +43,11 @@ def fit_forest_pipeline(
 ) -> PipelineModel:
     """Fit assembler, label indexer, feature indexer, forest and decoder as one pipeline.
 
-    ``max_categories=None`` treats every feature as continuous.
+    ``max_categories=None`` treats every feature as continuous.  An input
+    without rows raises.
     """
+    if train.isEmpty():
+        raise ValueError("no rows to fit the forest on")
     indexer = StringIndexer(inputCol=label, outputCol="_indexed_label", stringOrderType="frequencyDesc").fit(train)
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"), indexer]
     feature_col = "_features"
@@ -69,6 +72,8 @@ def fit_forest(
     depth: int = FOREST_DEPTH,
 ) -> PipelineModel:
     """Forest on a numeric 0..k-1 label and continuous features (assembler + forest)."""
+    if train.isEmpty():
+        raise ValueError("no rows to fit the forest on")
     data = train.select(F.col(label).cast("double").alias("_label"), *features)
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"),

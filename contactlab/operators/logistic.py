@@ -27,8 +27,11 @@ def fit_logistic(
 ) -> PipelineModel:
     """Assemble ``features`` in order and fit binomial logistic regression on ``label``.
 
-    Standardized for the penalty, with intercept.  NULL or NaN features raise.
+    Standardized for the penalty, with intercept.  NULL or NaN features raise,
+    and so does an input without rows.
     """
+    if df.isEmpty():
+        raise ValueError("no rows to fit logistic regression on")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     lr = LogisticRegression(
         featuresCol="_features",

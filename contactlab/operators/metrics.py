@@ -116,7 +116,8 @@ def score_splits(df: DataFrame, score: Column, buckets: int = ROC_BUCKETS) -> li
     probs = [i / buckets for i in range(1, buckets)]
     scores = df.select(score.alias("_score"))
     edges = sorted(set(scores.approxQuantile("_score", probs, QUANTILE_ERROR))) if buckets > 1 else []
-    return [float("-inf")] + [e for e in edges if e == e] + [float("inf")]
+    edges = [e for e in edges if e == e] or [0.0]
+    return [float("-inf")] + edges + [float("inf")]
 
 
 def roc_points(

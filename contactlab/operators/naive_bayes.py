@@ -47,8 +47,10 @@ class NaiveBayesModel:
         return out
 
     def predicted_index(self, clip: bool = True) -> Column:
-        """Index of the most likely class; ties go to the lower index."""
+        """Index of the most likely class; ties go to the lower index.  NULL without classes."""
         a = self.log_scores(clip)
+        if not a:
+            return F.lit(None).cast("int")
         if len(a) == 1:
             return F.lit(0)
         if len(a) == 2:
@@ -57,9 +59,17 @@ class NaiveBayesModel:
         return (F.array_position(arr, F.array_max(arr)) - 1).cast("int")
 
     def predicted_label(self, clip: bool = True) -> Column:
+        if not self.labels:
+            return F.lit(None)
         labels = F.array(*[F.lit(v) for v in self.labels])
         return F.element_at(labels, self.predicted_index(clip) + 1)
 
+    def probability_of_label(self, value, clip: bool = True) -> Column:
+        """Posterior probability of the class ``value``; NULL if the model never saw it."""
+        if value not in self.labels:
+            return F.lit(None).cast("double")
+        return self.probability_of(self.labels.index(value), clip)
+
     def probability_of(self, index: int, clip: bool = True) -> Column:
         """Posterior probability of class ``index``, computed stably."""
         a = self.log_scores(clip)

@@ -93,8 +93,8 @@ def contact_predictions_for_feed(spark: SparkSession, data_dir: str) -> DataFram
     return feed_rows(spark, data_dir).select(
         *PAIR_KEY,
         "computed_at",
-        model.probability_of(1).alias("prob_contact"),
-        model.predicted_index().cast("int").alias("prediction"),
+        model.probability_of_label(1).alias("prob_contact"),
+        model.predicted_label().cast("int").alias("prediction"),
     )
 
 

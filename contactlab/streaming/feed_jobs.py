@@ -138,8 +138,8 @@ def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders,
     scored = feed.select(
         *PAIR_KEY,
         "computed_at",
-        F.when(ok, model.probability_of(1)).alias("prob_contact"),
-        F.when(ok, model.predicted_index().cast("int")).alias("prediction"),
+        F.when(ok, model.probability_of_label(1)).alias("prob_contact"),
+        F.when(ok, model.predicted_label().cast("int")).alias("prediction"),
         F.when(ok, F.lit("scored")).otherwise(F.lit("skipped")).alias("outcome"),
     )
     run_to_end(_append(scored, folders, "scored", once, ["outcome"]))
