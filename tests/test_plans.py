@@ -79,3 +79,14 @@ def test_windows_over_rows_are_partitioned(spark, small):
         for line in p.splitlines():
             if "Window [" in line:
                 assert "windowspecdefinition(run_id" in line, (q.__name__, line)
+
+
+def test_pairs_are_aggregated_before_they_meet_chains(spark, small):
+    p = plan(class_file.contact_share_by_family(spark, small))
+    join_at = min(i for i in (p.find("BroadcastHashJoin"), p.find("SortMergeJoin")) if i >= 0)
+    assert "partial_count" in p[join_at:]
+
+
+def test_hot_keys_are_combined_map_side(spark, small):
+    p = plan(class_file.class_balance_by_protein(spark, small))
+    assert "partial_count" in p and p.index("Exchange") < p.index("partial_count")
