@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from contactlab.streaming.sinks import JobFolders, run_to_end
+from contactlab.streaming.sinks import JobFolders, finish
 
 
 def ingest_csv_folder(
@@ -15,7 +15,7 @@ def ingest_csv_folder(
     folders: JobFolders,
     once: bool = True,
     max_files_per_trigger: int | None = None,
-) -> None:
+) -> list:
     """Append every line of every CSV file landing in ``watch_dir`` to ``table``.
 
     Files are parsed with the declared ``schema`` (no inference); empty
@@ -40,7 +40,7 @@ def ingest_csv_folder(
         .option("checkpointLocation", folders.checkpoint("csv_ingest"))
     )
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
-    run_to_end(writer.start())
+    return finish([writer.start()], once)
 
 
 def ingested_table(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:

@@ -20,7 +20,7 @@ from contactlab.columns import FEATURES, PAIR_KEY, SCORE_TARGET
 from contactlab.functions.calendar import seconds_between, utc_date
 from contactlab.functions.predicates import all_usable, first_failure, usable
 from contactlab.operators.naive_bayes import NaiveBayesModel
-from contactlab.streaming.sinks import JobFolders, run_to_end
+from contactlab.streaming.sinks import JobFolders, finish
 
 # Time past any real one; a row carrying it closes the event-time windows of a
 # replayed, finished feed and is never counted.
@@ -60,7 +60,7 @@ def validity_checks(df: DataFrame) -> list[tuple[str, object]]:
     return checks
 
 
-def ingest_feed(feed: DataFrame, folders: JobFolders, once: bool = True) -> None:
+def ingest_feed(feed: DataFrame, folders: JobFolders, once: bool = True) -> list:
     """Append every feed row to ``checked``, under ``outcome=valid`` or ``outcome=quarantine``.
 
     A row is valid when ``computed_at`` is set and no feature is NULL or NaN;
@@ -70,7 +70,7 @@ def ingest_feed(feed: DataFrame, folders: JobFolders, once: bool = True) -> None
     checked = feed.withColumn("reason", reason).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("quarantine"))
     )
-    run_to_end(_append(checked, folders, "checked", once, ["outcome"]))
+    return finish([_append(checked, folders, "checked", once, ["outcome"])], once)
 
 
 def ingested(spark: SparkSession, folders: JobFolders, feed_schema: T.StructType) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +95,7 @@ def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 # --------------------------------------------------------------------------- event-hour counts
 
 
-def hourly_target_counts(feed: DataFrame, folders: JobFolders, lateness: str = "4 days", once: bool = True) -> None:
+def hourly_target_counts(feed: DataFrame, folders: JobFolders, lateness: str = "4 days", once: bool = True) -> list:
     """Rows per event hour and target, each hour written once after it is final.
 
     The watermark trails the latest event time by ``lateness``; an hour is
@@ -110,10 +110,7 @@ def hourly_target_counts(feed: DataFrame, folders: JobFolders, lateness: str = "
         .select(F.col("w.start").alias("hour"), "target_value", "n_rows")
     )
     missing = feed.where(F.col("computed_at").isNull()).select(*PAIR_KEY, "landed_at")
-    q1 = _append(counted, folders, "hourly", once)
-    q2 = _append(missing, folders, "no_event_time", once)
-    run_to_end(q1)
-    run_to_end(q2)
+    return finish([_append(counted, folders, "hourly", once), _append(missing, folders, "no_event_time", once)], once)
 
 
 HOURLY_SCHEMA = T.StructType(
@@ -128,7 +125,7 @@ HOURLY_SCHEMA = T.StructType(
 # --------------------------------------------------------------------------- scoring
 
 
-def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders, once: bool = True) -> None:
+def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders, once: bool = True) -> list:
     """Append naive Bayes contact predictions of every scorable feed row.
 
     Rows with a NULL or NaN feature are not scored; they are written with
@@ -142,7 +139,7 @@ def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders,
         F.when(ok, model.predicted_label().cast("int")).alias("prediction"),
         F.when(ok, F.lit("scored")).otherwise(F.lit("skipped")).alias("outcome"),
     )
-    run_to_end(_append(scored, folders, "scored", once, ["outcome"]))
+    return finish([_append(scored, folders, "scored", once, ["outcome"])], once)
 
 
 PREDICTION_SCHEMA = T.StructType(
@@ -169,7 +166,7 @@ def predictions(spark: SparkSession, folders: JobFolders) -> tuple[DataFrame, Da
 # --------------------------------------------------------------------------- monitors
 
 
-def null_monitor(feed: DataFrame, folders: JobFolders, lateness: str = "1 hour", once: bool = True) -> None:
+def null_monitor(feed: DataFrame, folders: JobFolders, lateness: str = "1 hour", once: bool = True) -> list:
     """Per arrival hour: rows, rows missing a feature, missing target, missing event time.
 
     Rows arrive in ``landed_at`` order, so a short watermark on the arrival
@@ -187,12 +184,12 @@ def null_monitor(feed: DataFrame, folders: JobFolders, lateness: str = "1 hour",
         )
         .select(F.col("w.start").alias("arrival_hour"), "n_rows", "n_incomplete", "n_no_target", "n_no_event_time")
     )
-    run_to_end(_append(monitored, folders, "null_monitor", once))
+    return finish([_append(monitored, folders, "null_monitor", once)], once)
 
 
 def late_rows_daily(
     feed: DataFrame, folders: JobFolders, late_after_seconds: int = 3600, lateness: str = "4 days", once: bool = True
-) -> None:
+) -> list:
     """Per event day: rows, rows landing more than an hour late, and the worst delay.
 
     Days are closed by a watermark on the event time; rows without an event
@@ -211,10 +208,7 @@ def late_rows_daily(
         .select(utc_date(F.col("w.start")).alias("day"), "n_rows", "n_late", "max_delay_seconds")
     )
     missing = feed.where(F.col("computed_at").isNull()).select(*PAIR_KEY, "landed_at")
-    q1 = _append(daily, folders, "late_rows", once)
-    q2 = _append(missing, folders, "no_event_time", once)
-    run_to_end(q1)
-    run_to_end(q2)
+    return finish([_append(daily, folders, "late_rows", once), _append(missing, folders, "no_event_time", once)], once)
 
 
 MISSING_TIME_SCHEMA = T.StructType(

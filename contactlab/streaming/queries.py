@@ -18,9 +18,9 @@ from contactlab.streaming import feed_jobs
 from contactlab.streaming.sinks import JobFolders
 
 
-def score_feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The score feed as a file stream, in arrival order."""
-    return stream_table(spark, data_dir, "pair_score")
+    return stream_table(spark, data_dir, "pair_score", max_files_per_trigger)
 
 
 def run_closed(

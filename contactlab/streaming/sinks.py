@@ -25,3 +25,15 @@ def run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def finish(queries: list[StreamingQuery], once: bool) -> list[StreamingQuery]:
+    """With ``once``, wait until every query has processed all input; return the queries.
+
+    Without ``once`` the queries keep running on their processing-time
+    trigger and the caller owns them (``awaitTermination``, ``stop``).
+    """
+    if once:
+        for q in queries:
+            run_to_end(q)
+    return queries
