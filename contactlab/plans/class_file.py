@@ -12,7 +12,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from contactlab.columns import CLASS, CLASS_FILE_COLUMNS, DEFAULT_SEED, FEATURES, PAIR_KEY, SCORE_FEATURES, TRAIN_FRACTION
+from contactlab.columns import CLASS, CLASS_FILE_COLUMNS, DEFAULT_SEED, FEATURES, PAIR_KEY, TRAIN_FRACTION
 from contactlab.operators import profile
 from contactlab.operators.features import assemble_examples, fit_ranges
 from contactlab.operators.sampling import bernoulli_sample, random_split, undersample
@@ -20,7 +20,7 @@ from contactlab.operators.sketches import approx_quantiles
 from contactlab.reporting import report_counts, report_left_out
 from contactlab.runtime import fresh_path
 from contactlab.sources.csv_files import write_headerless_csv
-from contactlab.sources.tables import TABLES, read_table, table_path
+from contactlab.sources.tables import TABLES, read_table
 
 log = logging.getLogger(__name__)
 
@@ -32,8 +32,7 @@ def _pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of each input table, repeats and all-NULL rows included."""
     counts = [
-        read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(t).alias("table_name"), "n_rows")
-        for t in TABLES
+        profile.row_count(read_table(spark, data_dir, t)).select(F.lit(t).alias("table_name"), "n_rows") for t in TABLES
     ]
     out = counts[0]
     for c in counts[1:]:

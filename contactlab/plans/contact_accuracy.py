@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from contactlab.columns import CLASS, DEFAULT_SEED, FEATURES, NB_SMOOTHING_CLASS, TRAIN_FRACTION
 from contactlab.functions.predicates import all_usable
 from contactlab.operators.naive_bayes import fit_scaled_naive_bayes
-from contactlab.operators.sampling import SPLIT_DRAW, class_counts, random_split, stratified_sample, undersample_fraction
+from contactlab.operators.sampling import class_counts, random_split, stratified_sample, undersample_fraction
 from contactlab.sources.tables import read_table
 
 

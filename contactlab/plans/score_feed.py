@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from contactlab.columns import (
     DEFAULT_SEED,
-    FEATURES,
     PAIR_KEY,
     SAMPLED_FRACTION,
     SAMPLED_TARGETS,

@@ -5,8 +5,6 @@ from __future__ import annotations
 import math
 import random
 
-from pyspark.sql import functions as F
-
 from contactlab.operators import metrics
 
 
