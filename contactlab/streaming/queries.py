@@ -18,7 +18,7 @@ from contactlab.streaming import feed_jobs
 from contactlab.streaming.sinks import JobFolders
 
 
-def score_feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def _feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The score feed as a file stream, in arrival order."""
     return stream_table(spark, data_dir, "pair_score", max_files_per_trigger)
 
@@ -45,7 +45,7 @@ def run_closed(
         spark.createDataFrame([], schema).write.mode("ignore").parquet(control)
 
     def stream() -> DataFrame:
-        feed = score_feed_stream(spark, data_dir)
+        feed = _feed_stream(spark, data_dir)
         if close_input:
             feed = feed.unionByName(spark.readStream.schema(schema).parquet(control))
         return feed
@@ -57,7 +57,7 @@ def run_closed(
 
 
 def run_score_ingest(spark: SparkSession, data_dir: str, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
-    feed_jobs.ingest_feed(score_feed_stream(spark, data_dir), folders)
+    feed_jobs.ingest_feed(_feed_stream(spark, data_dir), folders)
     return feed_jobs.ingested(spark, folders, table_schema(spark, data_dir, "pair_score"))
 
 
@@ -84,7 +84,7 @@ def stream_hourly_target_counts(spark: SparkSession, data_dir: str) -> DataFrame
 def run_contact_scoring(spark: SparkSession, data_dir: str, folders: JobFolders) -> DataFrame:
     """Run (or resume) contact scoring in ``folders``; its predictions so far."""
     model = contact_naive_bayes(spark, data_dir)
-    feed_jobs.score_contacts(score_feed_stream(spark, data_dir), model, folders)
+    feed_jobs.score_contacts(_feed_stream(spark, data_dir), model, folders)
     scored, _ = feed_jobs.predictions(spark, folders)
     return scored
 
