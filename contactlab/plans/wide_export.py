@@ -120,15 +120,17 @@ JOIN duckdb_columns() c ON c.table_name = 'pair_wide' AND c.column_name = d.colu
 """
 
 
-def extract_by_position(wide: DataFrame, positions: dict[str, int], path: str) -> DataFrame:
-    """Cut columns out by position, write one headerless CSV file, read it back.
+def extract_by_position(wide: DataFrame, positions: dict[str, int], path: str, n_files: int | None = 1) -> DataFrame:
+    """Cut columns out by position, write a headerless CSV folder, read it back.
 
-    The scan and projection stay parallel; only the final write is gathered
-    into one file.  An existing folder is never overwritten.
+    The scan and projection stay parallel.  ``n_files=1`` gathers the write
+    into one file (one writer task); ``None`` writes one file per input
+    split, which keeps the write parallel on large exports.  An existing
+    folder is never overwritten.
     """
     narrow = select_by_position(wide, positions)
     log.info("extract schema: %s", narrow.schema.simpleString())
-    write_headerless_csv(narrow, path, 1)
+    write_headerless_csv(narrow, path, n_files)
     return wide.sparkSession.read.schema(narrow.schema).option("header", "false").option("nanValue", "NaN").csv(path)
 
 

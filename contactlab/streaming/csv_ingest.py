@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contactlab.sources.csv_files import MALFORMED
+
 from contactlab.streaming.sinks import JobFolders, finish
 
 
@@ -19,23 +22,30 @@ def ingest_csv_folder(
     """Append every line of every CSV file landing in ``watch_dir`` to ``table``.
 
     Files are parsed with the declared ``schema`` (no inference); empty
-    fields read as NULL and ``NaN`` as NaN.  The file source remembers which
-    files it has read, and the file sink commits each batch once, so after a
-    stop the next run reads only the files that landed since.
+    fields read as NULL and ``NaN`` as NaN.  A line with the wrong number of
+    fields or an unparsable number keeps its row, with the bad fields NULL,
+    under ``well_formed=false``, so it is never lost or silently mixed in.
+    The file source remembers which files it has read, and the file sink
+    commits each batch once, so after a stop the next run reads only the
+    files that landed since.
     """
+    flagged = T.StructType(list(schema.fields) + [T.StructField(MALFORMED, T.StringType(), True)])
     reader = (
-        spark.readStream.schema(schema)
+        spark.readStream.schema(flagged)
         .option("header", "false")
         .option("sep", ",")
         .option("nanValue", "NaN")
         .option("mode", "PERMISSIVE")
+        .option("columnNameOfCorruptRecord", MALFORMED)
     )
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.csv(watch_dir)
+    raw = reader.csv(watch_dir)
+    rows = raw.select(*schema.fieldNames(), F.col(MALFORMED).isNull().alias("well_formed"))
     writer = (
         rows.writeStream.format("parquet")
         .outputMode("append")
+        .partitionBy("well_formed")
         .option("path", folders.output("table"))
         .option("checkpointLocation", folders.checkpoint("csv_ingest"))
     )
@@ -43,9 +53,19 @@ def ingest_csv_folder(
     return finish([writer.start()], once)
 
 
-def ingested_table(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:
-    """The table the ingest job has committed so far."""
+def _committed(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:
+    full = T.StructType(list(schema.fields) + [T.StructField("well_formed", T.BooleanType())])
     try:
-        return spark.read.schema(schema).parquet(folders.output("table"))
+        return spark.read.schema(full).parquet(folders.output("table"))
     except Exception:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], full)
+
+
+def ingested_table(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:
+    """Every line the ingest job has committed so far, malformed ones included."""
+    return _committed(spark, folders, schema).select(*schema.fieldNames())
+
+
+def malformed_count(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:
+    """Committed lines whose fields did not all parse."""
+    return _committed(spark, folders, schema).agg(F.count_if(~F.col("well_formed")).alias("n_malformed"))

@@ -113,3 +113,17 @@ def test_scoring_counts_skipped_rows(spark, odd):
     _, skipped = feed_jobs.predictions(spark, f)
     n = read_table(spark, odd, "pair_score").count()
     assert scored.count() + skipped.first()["n_skipped"] == n
+
+
+def test_csv_ingest_flags_malformed_lines(spark, small, tmp_path):
+    from contactlab.streaming.csv_ingest import malformed_count
+
+    schema = table_schema(spark, small, "pair_class")
+    watch = tmp_path / "landing"
+    watch.mkdir()
+    # Made-up lines: one well formed, one with a field missing, one with a word for a number.
+    (watch / "a.csv").write_text("1,0.5,2,3,4,5,1,7,1,9\n1,0.5,2,3,4,5,1,7,1\n1,abc,2,3,4,5,0,7,1,9\n")
+    f = JobFolders(str(tmp_path / "job"))
+    ingest_csv_folder(spark, str(watch), schema, f)
+    assert ingested_table(spark, f, schema).count() == 3
+    assert malformed_count(spark, f, schema).first()[0] == 2
