@@ -90,3 +90,15 @@ def test_pairs_are_aggregated_before_they_meet_chains(spark, small):
 def test_hot_keys_are_combined_map_side(spark, small):
     p = plan(class_file.class_balance_by_protein(spark, small))
     assert "partial_count" in p and p.index("Exchange") < p.index("partial_count")
+
+
+def test_dimension_join_same_rows_either_way(spark, small):
+    from contactlab.operators.joins import join_dimension
+    from tests.helpers import bag
+
+    pairs = spark.read.parquet(f"{small}/pair_class.parquet").select("protein_id", "res_j")
+    chains = spark.read.parquet(f"{small}/proteins.parquet").select("protein_id", "seq_length")
+    broadcast = join_dimension(pairs, chains, ["protein_id"])
+    shuffled = join_dimension(pairs, chains, ["protein_id"], max_rows=0)
+    assert "BroadcastExchange" in plan(broadcast)
+    assert bag(broadcast.collect()) == bag(shuffled.collect())
