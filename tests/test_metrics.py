@@ -83,3 +83,19 @@ def test_recall_precision(spark):
     assert got[1] == (2, 1, 1, 0.5, 1.0)
     assert got[2] == (1, 3, 1, 1.0, 1 / 3)
     assert got[3] == (1, 0, 0, 0.0, None)
+
+
+def test_score_ranges_spread_a_hot_run(spark):
+    from pyspark.ml.feature import Bucketizer
+    from pyspark.sql import functions as F
+
+    # Made-up scores: one run holds most rows, all squeezed into [0.49, 0.51].
+    hot = spark.range(0, 30000).select(F.lit("hot").alias("g"), (F.lit(0.49) + F.rand(1) * 0.02).alias("score"), (F.rand(2) < 0.3).cast("int").alias("label"))
+    cold = spark.range(0, 3000).select(F.lit("cold").alias("g"), F.rand(3).alias("score"), (F.rand(4) < 0.3).cast("int").alias("label"))
+    df = hot.unionByName(cold)
+    splits = metrics.score_splits(df, F.col("score"))
+    per_range = Bucketizer(splits=splits, inputCol="score", outputCol="b").transform(df).groupBy("g", "b").count()
+    largest = per_range.agg(F.max("count")).first()[0]
+    assert largest <= 0.01 * 33000
+    exact = metrics.roc_auc(df, ["g"]).collect()
+    assert all(0.0 <= r.auc <= 1.0 for r in exact)
