@@ -26,7 +26,7 @@ fitted from), the model fit, and one evaluation aggregate.  Only these aggregate
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,11 +59,10 @@ def _text(v) -> str:
 
 @dataclass
 class JobResult:
-    """The report of a job, plus the fitted model and the parts it was fitted on."""
+    """The report of a job and the fitted model or pipeline (every stage kept)."""
 
     report: DataFrame
     model: object = None
-    rows: list = field(default_factory=list)
 
 
 @dataclass
@@ -79,9 +78,9 @@ class Profile:
 def profile_input(df: DataFrame, columns: list[str], target: str, valid: Column) -> Profile:
     """NULL and distinct counts per column, target counts, validity: one scan.
 
-    The value histogram of the columns plus a pseudo-column holding the target
-    of valid rows (NULL for invalid rows) is reduced on the cluster to one row
-    per column and one row per target value before it is collected.
+    The value histogram of the columns, a validity flag and the target of
+    valid rows is reduced on the cluster to one row per column and one row
+    per target value before it is collected.
     """
     names = list(columns) + ["_valid", "_valid_target"]
     data = df.select(*columns, valid.cast("int").alias("_valid"), F.when(valid, F.col(target)).alias("_valid_target"))
