@@ -24,23 +24,28 @@ from contactlab.operators.sampling import class_counts, random_split, stratified
 from contactlab.sources.tables import read_table
 
 
-def balanced_naive_bayes_accuracy(
-    pairs: DataFrame,
-    seed: int = DEFAULT_SEED,
-    smoothing: float = NB_SMOOTHING_CLASS,
-    train_fraction: float = TRAIN_FRACTION,
-) -> DataFrame:
-    """(n_train, n_test, n_correct, accuracy) of balanced naive Bayes on ``pairs``."""
+def balanced_parts(
+    pairs: DataFrame, seed: int = DEFAULT_SEED, train_fraction: float = TRAIN_FRACTION
+) -> tuple[DataFrame, DataFrame]:
+    """Valid rows split at random; the train part balanced, the test part as is."""
     cols = FEATURES + [CLASS]
     split = random_split(pairs.select(*cols), [train_fraction, 1 - train_fraction], seed)
     valid = split.where(all_usable(pairs, FEATURES) & F.col(CLASS).isNotNull())
     train = valid.where(F.col("split") == "train")
     test = valid.where(F.col("split") == "test")
-
     counts = class_counts(train, CLASS)
     p = undersample_fraction(counts, 1, 0, "balanced")
-    balanced = stratified_sample(train, CLASS, {1: 1.0, 0: p}, seed)
+    return stratified_sample(train, CLASS, {1: 1.0, 0: p}, seed), test
 
+
+def balanced_naive_bayes_accuracy(
+    pairs: DataFrame,
+    seed: int = DEFAULT_SEED,
+    smoothing: float = NB_SMOOTHING_CLASS,
+    train_fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """(n_train, n_test, n_correct, accuracy) of balanced naive Bayes on ``pairs``."""
+    balanced, test = balanced_parts(pairs, seed, train_fraction)
     model = fit_scaled_naive_bayes(balanced, CLASS, FEATURES, smoothing, labels=[0, 1])
     n_train = sum(model.counts)
     scored = test.select(F.col(CLASS), model.predicted_label().alias("prediction"))

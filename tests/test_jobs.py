@@ -88,3 +88,36 @@ def test_entry_beats_majority_guess(spark, medium):
     _, invalid, _, before = class_truth(medium)
     n_valid = sum(before.values()) - invalid
     assert abs(r.n_test - 0.2 * n_valid) < 5 * (0.16 * n_valid) ** 0.5
+
+
+def test_flagship_equals_brute_force_naive_bayes(spark, small):
+    import numpy as np
+
+    from contactlab.columns import CLASS, FEATURES
+    from contactlab.sources.tables import read_table
+
+    pairs = read_table(spark, small, "pair_class")
+    train_df, test_df = contact_accuracy.balanced_parts(pairs)
+    train = np.array([[float(r[f]) for f in FEATURES] + [r[CLASS]] for r in train_df.collect()])
+    test = np.array([[float(r[f]) for f in FEATURES] + [r[CLASS]] for r in test_df.collect()])
+    x, y = train[:, :-1], train[:, -1]
+    lo, hi = x.min(axis=0), x.max(axis=0)
+    span = np.where(hi > lo, hi - lo, 1.0)
+
+    def scale(m):
+        s = np.clip((m - lo) / span, 0.0, 1.0)
+        return np.where(hi > lo, s, 0.5)
+
+    xs = scale(x)
+    log_prior, theta = [], []
+    for k in (0, 1):
+        rows = xs[y == k]
+        log_prior.append(np.log((len(rows) + 1.3) / (len(xs) + 2 * 1.3)))
+        sums = rows.sum(axis=0)
+        theta.append(np.log((sums + 1.3) / (sums.sum() + len(FEATURES) * 1.3)))
+    scores = np.array(log_prior)[None, :] + scale(test[:, :-1]) @ np.array(theta).T
+    predicted = np.where(scores[:, 1] > scores[:, 0], 1, 0)
+    expected = int((predicted == test[:, -1]).sum())
+    r = contact_accuracy.entry_contact_accuracy(spark, small).first()
+    assert (r.n_train, r.n_test) == (len(train), len(test))
+    assert r.n_correct == expected
