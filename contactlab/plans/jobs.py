@@ -46,7 +46,14 @@ from contactlab.functions.labels import band, binarize
 from contactlab.functions.predicates import all_usable
 from contactlab.operators import forest, logistic, metrics, profile
 from contactlab.operators.naive_bayes import class_feature_stats, model_from_stats
-from contactlab.operators.sampling import SAMPLE_DRAW, SPLIT_DRAW, fraction_of, split_column, with_draw
+from contactlab.operators.sampling import (
+    SAMPLE_DRAW,
+    SPLIT_DRAW,
+    fraction_of,
+    split_column,
+    undersample_fraction,
+    with_draw,
+)
 from contactlab.plans.score_feed import downsample_fractions
 from contactlab.sources.tables import read_table
 
@@ -115,6 +122,7 @@ def profile_input(df: DataFrame, columns: list[str], target: str, valid: Column)
     for extra in ("_valid", "_valid_target"):
         n_null.pop(extra, None)
         n_distinct.pop(extra, None)
+    valid_counts.pop(None, None)  # the invalid rows, counted by the flag
     return Profile(rows_in, flags.get(0, 0), n_null, n_distinct, target_counts, valid_counts)
 
 
@@ -165,21 +173,35 @@ def _report(spark: SparkSession, items: list[tuple]) -> DataFrame:
 # --------------------------------------------------------------------------- class jobs
 
 
-def _class_setup(pairs: DataFrame, seed: int, stats_features: list[str] | None = None):
+def _class_setup(
+    pairs: DataFrame,
+    seed: int,
+    stats_features: list[str] | None = None,
+    ratio: str = "share",
+    rebalance: str = "all",
+):
     """Profile, undersample and split; then per-part class counts.
 
-    With ``stats_features`` the per-part count pass also returns the
-    per-class feature statistics naive Bayes is fitted from, so the fit needs
-    no pass of its own.
+    ``ratio`` is the undersampling rule over the valid rows ("share": keep
+    non-contacts at n1/N; "balanced": at min(1, n1/n0)).  ``rebalance="all"``
+    undersamples before the split, so both parts are rebalanced;
+    ``"train"`` splits first and undersamples the train part only, so the
+    test part keeps the real class mix.  Both decide every row in the same
+    single pass.  With ``stats_features`` the per-part count pass also
+    returns the per-class feature statistics naive Bayes is fitted from, so
+    the fit needs no pass of its own.
     """
+    if rebalance not in ("all", "train"):
+        raise ValueError(f"unknown rebalance {rebalance!r}; use 'all' or 'train'")
     data = _drawn(pairs.select(*CLASS_FILE_COLUMNS), seed)
     valid = all_usable(pairs, FEATURES) & F.col(CLASS).isNotNull()
     prof = profile_input(data, CLASS_FILE_COLUMNS, CLASS, valid)
-    n1 = prof.valid_target_counts.get(1, 0)
-    n_valid = sum(prof.valid_target_counts.values())
-    p = n1 / n_valid if n_valid else 0.0
-    kept = data.where(valid).where(F.col(SAMPLE_DRAW) < fraction_of(F.col(CLASS), {1: 1.0, 0: p}, 0.0))
-    parts = _parts(kept)
+    p = undersample_fraction(prof.valid_target_counts, 1, 0, ratio)
+    sampled = F.col(SAMPLE_DRAW) < fraction_of(F.col(CLASS), {1: 1.0, 0: p}, 0.0)
+    if rebalance == "all":
+        parts = _parts(data.where(valid).where(sampled))
+    else:
+        parts = _parts(data.where(valid)).where((F.col("split") == "test") | sampled)
     stats = None
     if stats_features is None:
         counts = _part_counts(parts, CLASS)
@@ -206,9 +228,11 @@ def logistic_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_S
     return run_logistic_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
-def run_logistic_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
+def run_logistic_class(
+    pairs: DataFrame, seed: int = DEFAULT_SEED, ratio: str = "share", rebalance: str = "all"
+) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items, _ = _class_setup(pairs, seed)
+    parts, counts, items, _ = _class_setup(pairs, seed, None, ratio, rebalance)
     items.append(("n_train", "", float(sum(n for (s, _), n in counts.items() if s == "train"))))
     items.append(("n_test", "", float(sum(n for (s, _), n in counts.items() if s == "test"))))
     model = logistic.fit_logistic(parts.where(F.col("split") == "train"), CLASS, FEATURES)
@@ -225,9 +249,15 @@ def naive_bayes_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAUL
     return run_naive_bayes_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
-def run_naive_bayes_class(pairs: DataFrame, seed: int = DEFAULT_SEED, smoothing: float = NB_SMOOTHING_CLASS) -> JobResult:
+def run_naive_bayes_class(
+    pairs: DataFrame,
+    seed: int = DEFAULT_SEED,
+    smoothing: float = NB_SMOOTHING_CLASS,
+    ratio: str = "share",
+    rebalance: str = "all",
+) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items, stats = _class_setup(pairs, seed, FEATURES)
+    parts, counts, items, stats = _class_setup(pairs, seed, FEATURES, ratio, rebalance)
     items += _split_summary(counts, "class")
     train_stats = {r[CLASS]: r for r in stats if r["split"] == "train"}
     model = model_from_stats(train_stats, FEATURES, smoothing, labels=[0, 1])
@@ -254,9 +284,11 @@ def forest_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEE
     return run_forest_class(read_table(spark, data_dir, "pair_class"), seed).report
 
 
-def run_forest_class(pairs: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
+def run_forest_class(
+    pairs: DataFrame, seed: int = DEFAULT_SEED, ratio: str = "share", rebalance: str = "all"
+) -> JobResult:
     spark = pairs.sparkSession
-    parts, counts, items, _ = _class_setup(pairs, seed)
+    parts, counts, items, _ = _class_setup(pairs, seed, None, ratio, rebalance)
     items += _split_summary(counts, "class")
     train = parts.where(F.col("split") == "train")
     model = forest.fit_forest_pipeline(train, CLASS, FEATURES, seed)

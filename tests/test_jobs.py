@@ -35,6 +35,7 @@ def test_class_jobs(spark, odd, job):
     assert {d: v for (i, d), v in rep.items() if i == "class_before"} == before
     after = {d: v for (i, d), v in rep.items() if i == "class_after"}
     assert after["1"] == n1
+    assert abs(rep[("sample_fraction", "")] - n1 / (rows_in - invalid)) < 1e-12
     assert rep[("n_train", "")] + rep[("n_test", "")] == sum(after.values())
     assert ("n_null", "Class") in rep and ("n_distinct", "Class") in rep
     if ("accuracy", "") in rep:
@@ -121,3 +122,19 @@ def test_flagship_equals_brute_force_naive_bayes(spark, small):
     r = contact_accuracy.entry_contact_accuracy(spark, small).first()
     assert (r.n_train, r.n_test) == (len(train), len(test))
     assert r.n_correct == expected
+
+
+def test_class_job_rebalancing_options(spark, small):
+    from contactlab.sources.tables import read_table
+
+    pairs = read_table(spark, small, "pair_class")
+    rows_in, invalid, n1, _ = class_truth(small)
+    rep = report(jobs.run_naive_bayes_class(pairs, ratio="balanced", rebalance="train").report)
+    after = {d: v for (i, d), v in rep.items() if i == "class_after"}
+    # Contacts are all kept; only train non-contacts are thinned, so test keeps its mix.
+    assert after["1"] == n1
+    n0 = rows_in - invalid - n1
+    assert rep[("sample_fraction", "")] == min(1.0, n1 / n0)
+    assert after["0"] > n0 * rep[("sample_fraction", "")]
+    with pytest.raises(ValueError):
+        jobs.run_forest_class(pairs, rebalance="sometimes")
