@@ -1,4 +1,4 @@
-"""Run one named query: ``spark-submit -m contactlab QUERY DATA_DIR [--out PATH]``.
+"""Run one named query: ``python -m contactlab QUERY DATA_DIR [--out PATH]``.
 
 Without ``--out`` the first rows are printed; with it the result is written
 as Parquet (or CSV) to a new folder, never over an existing one.
