@@ -40,13 +40,14 @@ def fit_forest_pipeline(
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
     max_categories: int | None = FOREST_MAX_CATEGORIES,
+    n_rows: int | None = None,
 ) -> PipelineModel:
     """Fit assembler, label indexer, feature indexer, forest and decoder as one pipeline.
 
     ``max_categories=None`` treats every feature as continuous.  An input
-    without rows raises.
+    without rows raises (``n_rows``, when already counted, saves the check).
     """
-    if train.isEmpty():
+    if (n_rows == 0) if n_rows is not None else train.isEmpty():
         raise ValueError("no rows to fit the forest on")
     indexer = StringIndexer(inputCol=label, outputCol="_indexed_label", stringOrderType="frequencyDesc").fit(train)
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"), indexer]

@@ -24,13 +24,15 @@ def fit_logistic(
     max_iter: int = LOGISTIC_MAX_ITER,
     reg_param: float = LOGISTIC_REG_PARAM,
     elastic_net: float = LOGISTIC_ELASTIC_NET,
+    n_rows: int | None = None,
 ) -> PipelineModel:
     """Assemble ``features`` in order and fit binomial logistic regression on ``label``.
 
     Standardized for the penalty, with intercept.  NULL or NaN features raise,
-    and so does an input without rows.
+    and so does an input without rows (``n_rows``, when the caller already
+    counted them, saves the check).
     """
-    if df.isEmpty():
+    if (n_rows == 0) if n_rows is not None else df.isEmpty():
         raise ValueError("no rows to fit logistic regression on")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     lr = LogisticRegression(

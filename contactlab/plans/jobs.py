@@ -235,7 +235,8 @@ def run_logistic_class(
     parts, counts, items, _ = _class_setup(pairs, seed, None, ratio, rebalance)
     items.append(("n_train", "", float(sum(n for (s, _), n in counts.items() if s == "train"))))
     items.append(("n_test", "", float(sum(n for (s, _), n in counts.items() if s == "test"))))
-    model = logistic.fit_logistic(parts.where(F.col("split") == "train"), CLASS, FEATURES)
+    n_train = sum(n for (s, _), n in counts.items() if s == "train")
+    model = logistic.fit_logistic(parts.where(F.col("split") == "train"), CLASS, FEATURES, n_rows=n_train)
     lr = logistic.classifier(model)
     items += [("coefficient", f, float(w)) for f, w in zip(FEATURES, lr.coefficients.toArray())]
     items.append(("intercept", "", float(lr.intercept)))
@@ -291,7 +292,8 @@ def run_forest_class(
     parts, counts, items, _ = _class_setup(pairs, seed, None, ratio, rebalance)
     items += _split_summary(counts, "class")
     train = parts.where(F.col("split") == "train")
-    model = forest.fit_forest_pipeline(train, CLASS, FEATURES, seed)
+    n_train = sum(n for (s, _), n in counts.items() if s == "train")
+    model = forest.fit_forest_pipeline(train, CLASS, FEATURES, seed, n_rows=n_train)
     scored = model.transform(parts.where(F.col("split") == "test"))
     items += _evaluate(scored, F.col("predicted_label"), CLASS, sum(n for (s, _), n in counts.items() if s == "train"))
     items += [(k, "", float(v)) for k, v in forest.shape(model).items()]
@@ -343,7 +345,8 @@ def run_logistic_threshold(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResu
     parts, counts, items, _ = _score_setup(feed, seed, binarize(F.col(SCORE_TARGET)), "label")
     items.append(("n_train", "", float(sum(n for (s, _), n in counts.items() if s == "train"))))
     items.append(("n_test", "", float(sum(n for (s, _), n in counts.items() if s == "test"))))
-    model = logistic.fit_logistic(parts.where(F.col("split") == "train"), "label", SCORE_FEATURES)
+    n_train = sum(n for (s, _), n in counts.items() if s == "train")
+    model = logistic.fit_logistic(parts.where(F.col("split") == "train"), "label", SCORE_FEATURES, n_rows=n_train)
     lr = logistic.classifier(model)
     items += [("coefficient", f, float(w)) for f, w in zip(SCORE_FEATURES, lr.coefficients.toArray())]
     items.append(("intercept", "", float(lr.intercept)))
@@ -381,7 +384,8 @@ def run_forest_banded(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
     parts, counts, items, band_counts = _score_setup(feed, seed, band(F.col(SCORE_TARGET)), "band")
     items += _split_summary(band_counts, "band")
     train = parts.where(F.col("split") == "train")
-    model = forest.fit_forest_pipeline(train, "band", SCORE_FEATURES, seed)
+    n_train = sum(n for (s, _), n in counts.items() if s == "train")
+    model = forest.fit_forest_pipeline(train, "band", SCORE_FEATURES, seed, n_rows=n_train)
     scored = model.transform(parts.where(F.col("split") == "test"))
     items += _evaluate(scored, F.col("predicted_label"), "band", sum(n for (s, _), n in counts.items() if s == "train"))
     items += [(k, "", float(v)) for k, v in forest.shape(model).items()]
