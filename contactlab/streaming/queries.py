@@ -29,6 +29,7 @@ def run_closed(
     folders: JobFolders,
     job: Callable[[DataFrame, JobFolders], None],
     close_input: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> None:
     """Run an event-time job over the feed; with ``close_input``, close the finished feed.
 
@@ -45,7 +46,7 @@ def run_closed(
         spark.createDataFrame([], schema).write.mode("ignore").parquet(control)
 
     def stream() -> DataFrame:
-        feed = _feed_stream(spark, data_dir)
+        feed = _feed_stream(spark, data_dir, max_files_per_trigger)
         if close_input:
             feed = feed.unionByName(spark.readStream.schema(schema).parquet(control))
         return feed
@@ -68,10 +69,14 @@ def stream_score_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_hourly_counts(
-    spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True
+    spark: SparkSession,
+    data_dir: str,
+    folders: JobFolders,
+    close_input: bool = True,
+    max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Event-hour target counts, and the number of rows without an event time."""
-    run_closed(spark, data_dir, folders, feed_jobs.hourly_target_counts, close_input)
+    run_closed(spark, data_dir, folders, feed_jobs.hourly_target_counts, close_input, max_files_per_trigger)
     return feed_jobs.hourly_table(spark, folders), feed_jobs.missing_time_count(spark, folders)
 
 

@@ -127,3 +127,24 @@ def test_csv_ingest_flags_malformed_lines(spark, small, tmp_path):
     ingest_csv_folder(spark, str(watch), schema, f)
     assert ingested_table(spark, f, schema).count() == 3
     assert malformed_count(spark, f, schema).first()[0] == 2
+
+
+def test_hourly_counts_over_many_micro_batches(spark, medium, tmp_path):
+    from tests.conftest import duck_for
+
+    data = str(tmp_path / "data")
+    feed = read_table(spark, medium, "pair_score")
+    stamped = feed.withColumn("_t", F.unix_micros("landed_at"))
+    cuts = stamped.approxQuantile("_t", [0.25, 0.5, 0.75], 0.0)
+    bounds = [None] + cuts + [None]
+    # Files land one after another in arrival order, as a live feed would.
+    for lo, hi in zip(bounds, bounds[1:]):
+        part = stamped
+        if lo is not None:
+            part = part.where(F.col("_t") > lo)
+        if hi is not None:
+            part = part.where(F.col("_t") <= hi)
+        part.drop("_t").coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
+    counts, _ = streams.run_hourly_counts(spark, data, folders(), max_files_per_trigger=1)
+    want = duck_for(medium).sql(streams.STREAM_HOURLY_TARGET_COUNTS_SQL).fetchall()
+    assert bag(counts.collect()) == bag(want)
