@@ -99,9 +99,15 @@ def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contact_scoring(spark, data_dir, JobFolders(fresh_path(spark, "contact-scoring")))
 
 
-def run_null_monitor(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+def run_null_monitor(
+    spark: SparkSession,
+    data_dir: str,
+    folders: JobFolders,
+    close_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Run (or resume) the arrival-hour NULL monitor in ``folders``; its closed hours."""
-    run_closed(spark, data_dir, folders, feed_jobs.null_monitor, close_input)
+    run_closed(spark, data_dir, folders, feed_jobs.null_monitor, close_input, max_files_per_trigger)
     return feed_jobs.null_monitor_table(spark, folders)
 
 
@@ -110,9 +116,15 @@ def stream_null_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_null_monitor(spark, data_dir, JobFolders(fresh_path(spark, "null-monitor")))
 
 
-def run_late_rows(spark: SparkSession, data_dir: str, folders: JobFolders, close_input: bool = True) -> DataFrame:
+def run_late_rows(
+    spark: SparkSession,
+    data_dir: str,
+    folders: JobFolders,
+    close_input: bool = True,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Run (or resume) the late-row report in ``folders``; its closed days."""
-    run_closed(spark, data_dir, folders, feed_jobs.late_rows_daily, close_input)
+    run_closed(spark, data_dir, folders, feed_jobs.late_rows_daily, close_input, max_files_per_trigger)
     return feed_jobs.late_rows_table(spark, folders)
 
 

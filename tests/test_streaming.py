@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from contactlab.plans import models
@@ -129,15 +131,13 @@ def test_csv_ingest_flags_malformed_lines(spark, small, tmp_path):
     assert malformed_count(spark, f, schema).first()[0] == 2
 
 
-def test_hourly_counts_over_many_micro_batches(spark, medium, tmp_path):
-    from tests.conftest import duck_for
-
-    data = str(tmp_path / "data")
-    feed = read_table(spark, medium, "pair_score")
-    stamped = feed.withColumn("_t", F.unix_micros("landed_at"))
+@pytest.fixture(scope="module")
+def feed_in_files(spark, medium, tmp_path_factory):
+    """The medium feed as four files landing one after another in arrival order."""
+    data = str(tmp_path_factory.mktemp("feed-files"))
+    stamped = read_table(spark, medium, "pair_score").withColumn("_t", F.unix_micros("landed_at"))
     cuts = stamped.approxQuantile("_t", [0.25, 0.5, 0.75], 0.0)
     bounds = [None] + cuts + [None]
-    # Files land one after another in arrival order, as a live feed would.
     for lo, hi in zip(bounds, bounds[1:]):
         part = stamped
         if lo is not None:
@@ -145,6 +145,21 @@ def test_hourly_counts_over_many_micro_batches(spark, medium, tmp_path):
         if hi is not None:
             part = part.where(F.col("_t") <= hi)
         part.drop("_t").coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
-    counts, _ = streams.run_hourly_counts(spark, data, folders(), max_files_per_trigger=1)
-    want = duck_for(medium).sql(streams.STREAM_HOURLY_TARGET_COUNTS_SQL).fetchall()
-    assert bag(counts.collect()) == bag(want)
+    return data
+
+
+@pytest.mark.parametrize(
+    "run,sql",
+    [
+        (lambda s, d, f: streams.run_hourly_counts(s, d, f, max_files_per_trigger=1)[0], streams.STREAM_HOURLY_TARGET_COUNTS_SQL),
+        (lambda s, d, f: streams.run_null_monitor(s, d, f, max_files_per_trigger=1), streams.STREAM_NULL_MONITOR_SQL),
+        (lambda s, d, f: streams.run_late_rows(s, d, f, max_files_per_trigger=1), streams.STREAM_LATE_ROWS_DAILY_SQL),
+    ],
+    ids=["hourly", "null_monitor", "late_rows"],
+)
+def test_event_time_jobs_over_many_micro_batches(spark, medium, feed_in_files, run, sql):
+    from tests.conftest import duck_for
+
+    got = run(spark, feed_in_files, folders())
+    want = duck_for(medium).sql(sql).fetchall()
+    assert bag(got.collect()) == bag(want)
