@@ -163,3 +163,20 @@ def test_event_time_jobs_over_many_micro_batches(spark, medium, feed_in_files, r
     got = run(spark, feed_in_files, folders())
     want = duck_for(medium).sql(sql).fetchall()
     assert bag(got.collect()) == bag(want)
+
+
+def test_ingest_resumes_as_files_land(spark, medium, tmp_path):
+    from tests.conftest import duck_for
+
+    data = str(tmp_path / "data")
+    stamped = read_table(spark, medium, "pair_score").withColumn("_t", F.unix_micros("landed_at"))
+    cut = stamped.approxQuantile("_t", [0.5], 0.0)[0]
+    f = folders()
+    stamped.where(F.col("_t") <= cut).drop("_t").write.parquet(f"{data}/pair_score.parquet")
+    first, _ = streams.run_score_ingest(spark, data, f)
+    n_first = first.count()
+    stamped.where(F.col("_t") > cut).drop("_t").write.mode("append").parquet(f"{data}/pair_score.parquet")
+    valid, quarantine = streams.run_score_ingest(spark, data, f)
+    assert 0 < n_first < valid.count()
+    assert bag(valid.collect()) == bag(duck_for(medium).sql(streams.STREAM_SCORE_INGEST_SQL).fetchall())
+    assert valid.count() + quarantine.count() == stamped.count()
