@@ -16,6 +16,5 @@ Layout:
                  feature preparation, models, metrics, sketches.
 - ``plans``      the named queries and end-to-end jobs built from the operators.
 - ``streaming``  Structured Streaming jobs over the score feed.
+- ``catalog``    every named query by name; ``python -m contactlab`` runs one.
 """
-
-__all__ = ["columns", "runtime"]
