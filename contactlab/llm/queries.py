@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import fingerprints
+from contactlab.llm import fingerprints, packing
 from contactlab.sources.tables import read_table
 
 
@@ -21,3 +21,9 @@ def syncmer_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         "near_edited",
         "near_next",
     )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every token of every document in training sequences of at most 2048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
