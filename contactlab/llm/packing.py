@@ -10,6 +10,7 @@ gives up a piece that fills the next smaller place exactly.
 
 from __future__ import annotations
 
+import functools
 import os
 import string
 from collections.abc import Iterator
@@ -63,6 +64,12 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.lower().split()))
 
 
+@functools.lru_cache(maxsize=1)
+def _word_ids(vocabulary: str) -> WordIds:
+    """The word cache of this Python worker, kept from task to task."""
+    return WordIds(Tokenizer.from_str(vocabulary))
+
+
 def cuts(tokens: int, capacity: int = CAPACITY) -> list[int]:
     """Lengths of the pieces of a document of ``tokens`` tokens, in order."""
     whole, rest = divmod(tokens, capacity)
@@ -92,7 +99,7 @@ def token_pieces(
     end = np.array([END_OF_DOCUMENT], "<u4").tobytes()
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordIds(Tokenizer.from_str(vocabulary.value))
+        words = _word_ids(vocabulary.value)
         for batch in batches:
             ids, texts = batch.column(0).to_pylist(), utf8(batch.column(1))
             for a, b in groups(texts):

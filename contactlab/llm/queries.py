@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import fingerprints, packing
+from contactlab.llm import fingerprints, languages, packing, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -27,3 +27,26 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every token of every document in training sequences of at most 2048 tokens."""
     pieces = packing.token_pieces(read_table(spark, data_dir, "documents"))
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document, by a machine that never saw the labels of the held-out third."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    machine = toxicity.fit(toxicity.training_rows(docs, labels.where(~held_out)))
+    return toxicity.score(docs.select("doc_id", "text"), machine).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned without the held-out quarter."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    coder = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), coder).select(
+        "doc_id", "held_out", "lang_pred", "score", "ambiguous"
+    )
