@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import fingerprints, languages, packing, toxicity
+from contactlab.llm import fingerprints, languages, packing, pages, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -50,3 +50,9 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return languages.identify(docs.select("doc_id", "text", held_out.alias("held_out")), coder).select(
         "doc_id", "held_out", "lang_pred", "score", "ambiguous"
     )
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every web page."""
+    found = pages.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
