@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import fingerprints, languages, packing, pages, toxicity
+from contactlab.llm import fingerprints, languages, line_chunks, packing, pages, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -56,3 +56,9 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     found = pages.extract(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
     return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the multi-line passages that an earlier document already has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_chunks.drop_repeated_chunks(docs).select("doc_id", "n_lines", "n_removed", "text")
