@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import fingerprints, languages, line_chunks, packing, pages, toxicity
+from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -62,3 +62,8 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the multi-line passages that an earlier document already has."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_chunks.drop_repeated_chunks(docs).select("doc_id", "n_lines", "n_removed", "text")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, in its own words or with other numbers, names or units."""
+    return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
