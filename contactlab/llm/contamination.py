@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactlab.llm.texts import saved
+
 WINDOW = 8
 #: A window needs this many plain words, or it would match any text with numbers and names.
 PLAIN_WORDS = 5
@@ -28,40 +30,57 @@ UNITS = (
 ).split()
 
 
-def marked_words(text: Column) -> Column:
-    """Lower-cased words of ``text``; names, numbers and units start with the character of their type.
+def marked(text: Column) -> Column:
+    """``text`` in lower case; each name, number and unit starts with the character of its type.
 
     A name is a capitalised word that does not begin a sentence; a unit is a
     unit's word after a number.
     """
-    text = F.regexp_replace(text, "(?<=\\d)[.,](?=\\d)", "")
-    text = F.regexp_replace(text, f"(?i)(?<=\\d) ?({'|'.join(UNITS)})(?![\\p{{L}}\\d])", f" {UNIT}$1")
-    text = F.regexp_replace(text, "\\d+", f" {NUMBER}$0 ")
-    text = F.regexp_replace(text, "(?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", NAME)
-    return F.filter(F.split(F.lower(text), "[^\\p{L}\\p{M}\\p{Nd}\u0001-\u0003]+"), lambda w: w != "")
+    numbers = F.regexp_replace(text, "(\\d)[.,](?=\\d)", "$1")
+    numbers = F.regexp_replace(numbers, f"(\\d) ?((?i:{'|'.join(UNITS)}))(?![\\p{{L}}\\d])", f"$1 {UNIT}$2")
+    text = F.when(text.rlike("\\d"), F.regexp_replace(numbers, "\\d+", f" {NUMBER}$0 ")).otherwise(text)
+    return F.lower(F.regexp_replace(text, " (?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", f" {NAME}"))
 
 
 def _is_slot(word: Column) -> Column:
     return word < F.lit("\u0004")
 
 
-def _with_windows(words: DataFrame) -> DataFrame:
-    """Adds ``hashes``: one per window of the column ``words``; the outer explode keeps later steps off the raw text."""
-    templates = F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(1))).otherwise(w)))
-    return words.withColumn("templates", templates).withColumn(
-        "hashes",
-        F.when(
-            F.size("templates") >= WINDOW,
-            F.transform(
-                F.sequence(F.lit(1), F.size("templates") - (WINDOW - 1)),
-                lambda i: F.xxhash64(F.slice("templates", i, WINDOW)),
-            ),
-        ),
+def _joined_hashes(reach: int) -> Column:
+    """Hash of each element of ``hashes`` with the one ``reach`` places on."""
+    return F.transform("hashes", lambda h, i: F.xxhash64(h, F.get("hashes", i + reach)))
+
+
+def marked_words(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and the marked ``words`` of each text."""
+    return texts.select(key, marked(F.col("text")).alias("marked")).select(
+        key, F.array_remove(F.split("marked", "[^a-z\u0001-\u0003\\p{L}\\p{M}\\p{Nd}]+"), "").alias("words")
     )
 
 
-def _slots(at: str) -> Column:
-    return F.filter(F.slice("words", F.col(at) + 1, WINDOW), _is_slot)
+def windows(texts: DataFrame, key: str) -> DataFrame:
+    """``key``, place ``at`` and ``hash`` of each window of ``WINDOW`` template words.
+
+    Hashes of one, two, four and eight words build on each other.  The outer
+    form of explode keeps the optimizer from testing the hashes on the raw text.
+    """
+    template = F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(1))).otherwise(w)))
+    rows = marked_words(texts, key).select(key, template.alias("hashes"))
+    for reach in (1, 2, 4):
+        rows = rows.select(key, _joined_hashes(reach).alias("hashes"))
+    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
+    return rows.select(key, F.posexplode_outer(whole).alias("at", "hash")).where("hash IS NOT NULL")
+
+
+def slots(texts: DataFrame, key: str) -> DataFrame:
+    """``key`` and the place and value of every placeholder of each text, as the array ``slots``."""
+    placed = F.transform("words", lambda w, i: F.struct(i.alias("at"), w.alias("value")))
+    return marked_words(texts, key).select(key, F.filter(placed, lambda s: _is_slot(s["value"])).alias("slots"))
+
+
+def _slots_in_window(at: str) -> Column:
+    inside = F.filter("slots", lambda s: (s["at"] >= F.col(at)) & (s["at"] < F.col(at) + WINDOW))
+    return F.coalesce(F.transform(inside, lambda s: s["value"]), F.array().cast("array<string>"))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> DataFrame:
@@ -77,28 +96,24 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     which could not be told from chance.  Rows repeated in either table count
     once.  Items with one text are all reported.
     """
-    items = _with_windows(
-        benchmark.where("item_id IS NOT NULL AND text IS NOT NULL")
-        .select("item_id", marked_words(F.col("text")).alias("words"))
-        .distinct()
-    )
+    items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     item_windows = (
-        items.select("item_id", "words", F.posexplode_outer("hashes").alias("item_at", "hash"))
-        .where("hash IS NOT NULL")
-        .select("item_id", "item_at", "hash", _slots("item_at").alias("item_slots"))
+        windows(items, "item_id")
+        .withColumnRenamed("at", "item_at")
+        .join(slots(items, "item_id"), "item_id")
+        .select("item_id", "item_at", "hash", _slots_in_window("item_at").alias("item_slots"))
         .where(F.size("item_slots") <= WINDOW - PLAIN_WORDS)
     )
     totals = item_windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     few = item_windows.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS
-    wanted = F.broadcast(item_windows) if few else item_windows
-
-    words = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", marked_words(F.col("text")).alias("words"))
-    placed = _with_windows(words).select("doc_id", "words", F.posexplode_outer("hashes").alias("doc_at", "hash"))
-    if not few:  # what travels per window is then its slots, not the document
-        placed = placed.select("doc_id", "doc_at", "hash", _slots("doc_at").alias("doc_slots"))
-    matched = placed.join(wanted, "hash")
-    if few:
-        matched = matched.withColumn("doc_slots", _slots("doc_at"))
+    texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
+    places = windows(texts, "doc_id").withColumnRenamed("at", "doc_at")
+    hits = saved(places.join(F.broadcast(item_windows) if few else item_windows, "hash").drop("hash"), "benchmark-hits")
+    # only documents that match where the item has placeholders are read again for their own values
+    to_read = hits.where(F.size("item_slots") > 0).select("doc_id").distinct()
+    matched = hits.join(slots(texts.join(to_read, "doc_id", "left_semi"), "doc_id"), "doc_id", "left").select(
+        "doc_id", "item_id", "doc_at", "item_at", "item_slots", _slots_in_window("doc_at").alias("doc_slots")
+    )
     pairs = F.transform("item_slots", lambda w, i: F.struct(w.alias("item"), F.get("doc_slots", i).alias("doc")))
     # a copy of an item keeps one distance between its places there and in the document
     copies = (
