@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, toxicity
+from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, passage_graph, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -67,3 +67,9 @@ def repeated_line_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, in its own words or with other numbers, names or units."""
     return contamination.find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 50-word passages that an earlier document has."""
+    kept = passage_graph.drop_repeated_passages(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
