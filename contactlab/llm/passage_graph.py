@@ -31,7 +31,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows that start one word apart.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
-    every = saved(path_rows(known, word_symbols, length, ANCHOR_WORDS), "word-paths")
+    every = saved(path_rows(known, word_symbols, length, ANCHOR_WORDS).drop("reach"), "word-paths")
     shared = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     candidates = every.join(shared.select("anchor"), "anchor")
     firsts = candidates.groupBy("anchor", "path").agg(F.min("doc_id").alias("first_doc"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, passage_graph, toxicity
+from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, passage_graph, suffix_groups, toxicity
 from contactlab.sources.tables import read_table
 
 
@@ -73,3 +73,9 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 50-word passages that an earlier document has."""
     kept = passage_graph.drop_repeated_passages(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What stays of every document without the 400-byte strings that occur anywhere else."""
+    kept = suffix_groups.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

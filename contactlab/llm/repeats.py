@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from contactlab.llm.texts import WordHashes, groups, utf8
 from contactlab.llm.windows import mix, paths
 
-PATHS_SCHEMA = "doc_id long, start int, count int, anchor long, path long"
-SPANS = pa.list_(pa.struct([("start", pa.int32()), ("count", pa.int32())]))
+PATHS_SCHEMA = "doc_id long, start int, count int, reach int, anchor long, path long"
 
 _WORDS = WordHashes()
 _BYTES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -51,10 +50,11 @@ def path_rows(docs: DataFrame, symbols: Symbols, length: int, gram: int) -> Data
                         pa.array(ids[a:b][found.doc], pa.int64()),
                         pa.array(found.start.astype(np.int32)),
                         pa.array(found.count.astype(np.int32)),
+                        pa.array(found.reach.astype(np.int32)),
                         signed(found.anchor),
-                        signed(found.hash_a),
+                        signed(found.path),
                     ],
-                    names=["doc_id", "start", "count", "anchor", "path"],
+                    names=["doc_id", "start", "count", "reach", "anchor", "path"],
                 )
 
     return docs.select("doc_id", "text").mapInArrow(cut, PATHS_SCHEMA)

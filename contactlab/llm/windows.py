@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD1342543DE82EF95))
+BASE = np.uint64(0x9E3779B97F4A7C15)
 LOW_32 = np.uint64(0xFFFFFFFF)
 HIGH_32 = np.uint64(0xFFFFFFFF00000000)
 
@@ -51,14 +51,14 @@ class _Powers:
         return self.up[:n], self.down[:n]
 
 
-_POWERS = tuple(_Powers(b) for b in BASES)
+_POWERS = _Powers(BASE)
 
 
 class SpanHasher:
-    """Hashes of arbitrary spans of one stream; ``which`` picks one of two independent hashes."""
+    """Hashes of arbitrary spans of one stream."""
 
-    def __init__(self, symbols: np.ndarray, which: int = 0):
-        up, self._down = _POWERS[which].to(len(symbols) + 1)
+    def __init__(self, symbols: np.ndarray):
+        up, self._down = _POWERS.to(len(symbols) + 1)
         self._sums = np.zeros(len(symbols) + 1, np.uint64)
         np.cumsum(symbols * up[:-1], out=self._sums[1:])
 
@@ -80,15 +80,16 @@ def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
 
 
 class Paths(NamedTuple):
-    """One row per path: its document's index in the stream, first window and number of windows
-    (both in symbols from the document's start), and the hashes of its anchor and of all it spans."""
+    """One row per path: its document's index in the stream, first window (in symbols from the
+    document's start), number of windows, distance from its start to its anchor, and the hashes of
+    its anchor and of all it spans."""
 
     doc: np.ndarray
     start: np.ndarray
     count: np.ndarray
+    reach: np.ndarray
     anchor: np.ndarray
-    hash_a: np.ndarray
-    hash_b: np.ndarray
+    path: np.ndarray
 
 
 def paths(symbols: np.ndarray, doc_starts: np.ndarray, length: int, gram: int) -> Paths:
@@ -100,9 +101,9 @@ def paths(symbols: np.ndarray, doc_starts: np.ndarray, length: int, gram: int) -
     n = len(symbols)
     if n < length:
         none = np.zeros(0, np.int64)
-        return Paths(none, none, none, *(none.astype(np.uint64),) * 3)
-    first, second = SpanHasher(symbols), SpanHasher(symbols, 1)
-    keys = first.every(gram)
+        return Paths(none, none, none, none, *(none.astype(np.uint64),) * 2)
+    hasher = SpanHasher(symbols)
+    keys = hasher.every(gram)
     keys ^= keys >> np.uint64(29)
     keys *= np.uint64(0xBF58476D1CE4E5B9)
     keys &= HIGH_32
@@ -122,8 +123,8 @@ def paths(symbols: np.ndarray, doc_starts: np.ndarray, length: int, gram: int) -
     doc = np.searchsorted(doc_starts, starts, side="right") - 1
     ends = np.minimum(np.append(starts[1:], n), doc_starts[doc + 1] - length + 1)
     spelled = ends - 1 + length
-    anchors = first.spans(at[starts], at[starts] + gram)
-    return Paths(doc, starts - doc_starts[doc], ends - starts, anchors, first.spans(starts, spelled), second.spans(starts, spelled))
+    anchors = hasher.spans(at[starts], at[starts] + gram)
+    return Paths(doc, starts - doc_starts[doc], ends - starts, at[starts] - starts, anchors, hasher.spans(starts, spelled))
 
 
 def covered(doc_length: int, starts: np.ndarray, stops: np.ndarray, length: int) -> Iterator[tuple[int, int]]:
