@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contactlab.llm import contamination, fingerprints, languages, line_chunks, packing, pages, passage_graph, suffix_groups, toxicity
+from contactlab.llm import (
+    contamination,
+    fingerprints,
+    languages,
+    line_chunks,
+    near_duplicates,
+    packing,
+    pages,
+    passage_graph,
+    suffix_groups,
+    toxicity,
+)
 from contactlab.sources.tables import read_table
 
 
@@ -29,14 +40,22 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def _label_held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+
+
+def labels_to_learn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the third that is held out for measuring accuracy."""
+    return read_table(spark, data_dir, "labels").where(~_label_held_out())
+
+
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of every document, by a machine that never saw the labels of the held-out third."""
-    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
-    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    machine = toxicity.fit(toxicity.training_rows(docs, labels.where(~held_out)))
+    docs = read_table(spark, data_dir, "documents")
+    machine = toxicity.fit(toxicity.training_rows(docs, labels_to_learn(spark, data_dir)))
     return toxicity.score(docs.select("doc_id", "text"), machine).select(
         "doc_id",
-        held_out.alias("held_out"),
+        _label_held_out().alias("held_out"),
         "score",
         (F.col("score") >= toxicity.REJECT_AT).cast("int").alias("predicted"),
     )
@@ -79,3 +98,8 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document without the 400-byte strings that occur anywhere else."""
     kept = suffix_groups.drop_repeated_bytes(read_table(spark, data_dir, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near duplicates of every document, named by its smallest id."""
+    return near_duplicates.duplicate_groups(read_table(spark, data_dir, "documents"))
