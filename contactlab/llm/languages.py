@@ -19,9 +19,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlab.llm.texts import groups, utf8
+from contactlab.llm.texts import groups, letter_words, utf8
 
-SIZES = (1, 2, 3)
+SIZES = (2, 3)
 MAX_ROWS_PER_LANGUAGE = 5_000
 MIN_COUNT = 5
 MAX_GRAMS = 60_000
@@ -89,7 +89,7 @@ def fit(
             for a, b in groups(texts):
                 words: dict[tuple[int, bytes], int] = {}
                 for text, lang in zip(texts[a:b], langs[a:b], strict=True):
-                    for word in text.split():
+                    for word in letter_words(text):
                         words[lang, word] = words.get((lang, word), 0) + 1
                 counts: dict[tuple[str, int], int] = {}
                 for (lang, word), n in words.items():
@@ -127,7 +127,7 @@ def fit(
 class _WordAnswers(dict):
     """Row in ``answers`` of each word: its n-grams' summed weights per position, then their number."""
 
-    def __init__(self, coder: Coder, limit: int = 300_000):
+    def __init__(self, coder: Coder, limit: int = 600_000):
         super().__init__()
         self.coder, self.limit = coder, limit
         self.answers = np.zeros((1024, coder.weights.shape[1] + 1), np.float32)
@@ -142,14 +142,14 @@ class _WordAnswers(dict):
         at, self.used = self.used, self.used + 1
         found = grams_of(word.decode())
         rows = [i for i in map(self.coder.grams.get, found) if i]
-        self.answers[at, :-1] = self.coder.weights[rows].sum(0)
+        self.answers[at, :-1] = np.add.reduce(self.coder.weights[rows], 0)
         self.answers[at, -1] = len(found)
         self[word] = at
         return at
 
     def total(self, text: bytes) -> np.ndarray:
         """Summed answers over all words of a text, a bounded number of words at a time."""
-        words, total = text.split(), np.zeros(self.answers.shape[1])
+        words, total = letter_words(text), np.zeros(self.answers.shape[1])
         for i in range(0, len(words), 100_000):
             if self.used + 100_000 > self.limit:
                 self.clear()

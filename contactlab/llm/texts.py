@@ -32,6 +32,14 @@ def utf8(column: pa.Array) -> list[bytes]:
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
 
 
+_LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c >= 128 else 32 for c in range(256))
+
+
+def letter_words(text: bytes) -> list[bytes]:
+    """Runs of letters in lower case, as far as ASCII tells; other characters are left for the reader."""
+    return text.translate(_LETTERS).split()
+
+
 class WordHashes(dict):
     """64-bit hash of each word seen, computed once per distinct word; forgets all beyond ``limit`` words."""
 

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contactlab.llm.texts import groups, utf8
+from contactlab.llm.texts import groups, letter_words, utf8
 
 BUCKETS = 1 << 24
 PREFIXES = (3, 4, 5, 6, 7)
@@ -76,7 +76,7 @@ class _KnownTerms(dict):
 
     def counts(self, text: bytes) -> dict[int, int]:
         """How often the text has each known term."""
-        words = text.split()
+        words = letter_words(text)
         found: dict[int, int] = {}
         for code in filter(None, map(self.__getitem__, words)):
             for term in self.sets[code]:
@@ -106,7 +106,7 @@ def fit(labelled: DataFrame, max_terms: int = MAX_TERMS, text_column: str = "tex
             for a, b in groups(texts):
                 own = []
                 for text, label in zip(texts[a:b], labels[a:b], strict=True):
-                    words = text.split()
+                    words = letter_words(text)
                     found = {t for w in set(words) for t in terms_of(w)} | {length_term(len(words))}
                     own.append(np.fromiter(found, np.int64, len(found)) * 2 + label)
                 term, n = np.unique(np.concatenate(own), return_counts=True)
