@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from contactlab.llm.texts import saved
+
 #: One boundary in so many lines, on average.
 LINES_PER_CHUNK = 3
 
@@ -59,7 +61,7 @@ def repeated_chunks(docs: DataFrame) -> DataFrame:
         .where("n > 1")
         .select("hash", "first")
     )
-    repeated = hashed.join(firsts, "hash")
+    repeated = saved(hashed.join(firsts, "hash"), "repeated-chunks")
     is_first = F.struct("doc_id", "chunk") == F.col("first")
     first_texts = repeated.where(is_first).groupBy("hash").agg(F.first("chunk_text").alias("first_text"))
     return (
