@@ -29,7 +29,7 @@ REGISTERS = 128
 #: Registers per band: 32 bands miss a pair of similarity 0.8 once in ten million times.
 BAND = 4
 #: Documents of each bucket that are compared with the rest of it at once, after the first.
-LEADERS = 32
+LEADERS = 8
 _EVENT, _REGISTER, _LAYER = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -169,7 +169,8 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
     In each bucket of equal bands, documents are compared with a leader, then
     with further leaders, until the bucket is one group or every document has
-    led.  Comparisons within a group that is already known are left out, so a
+    led.  The leader is the document that shares most buckets with most others,
+    so the original of many edited copies comes first.  Comparisons within a group that is already known are left out, so a
     bucket of n copies costs n comparisons, and no link between groups is lost.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
@@ -179,13 +180,15 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     copies = saved(worded.select("doc_id", "words").join(firsts, "words").select("doc_id", "first"), "copies")
     distinct = worded.join(copies.where("doc_id = first").select("doc_id").distinct(), "doc_id", "left_semi")
     placed = distinct.select("doc_id", F.explode_outer("bands").alias("bucket"))
-    crowded = placed.groupBy("bucket").agg((F.min("doc_id") < F.max("doc_id")).alias("crowded")).where("crowded")
-    members = saved(placed.join(crowded.select("bucket"), "bucket").distinct(), "buckets")
+    crowded = placed.groupBy("bucket").agg(F.count("*").alias("n"), (F.min("doc_id") < F.max("doc_id")).alias("crowded"))
+    members = saved(placed.join(crowded.where("crowded").select("bucket", "n"), "bucket").distinct(), "crowded-buckets")
+    company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    members = saved(members.join(company, "doc_id").select("bucket", "doc_id", "company"), "buckets")
     texts = known.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bag = saved(texts.mapInArrow(_bag_column, "doc_id long, bag binary"), "bags")
 
     links = groups_so_far = None
-    led = members.limit(0)
+    led = members.select("bucket", "doc_id").limit(0)
     while True:
         now = members.withColumn("group_id", F.col("doc_id"))
         if groups_so_far is not None:
@@ -196,7 +199,7 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
         leaders = saved(
             now.join(led, ["bucket", "doc_id"], "left_anti")
             .groupBy("bucket", slot.alias("slot"))
-            .agg(F.min(F.struct("doc_id", "group_id")).alias("leader"))
+            .agg(F.max(F.struct("company", "doc_id", "group_id")).alias("leader"))
             .select("bucket", "leader"),
             "leaders",
         )
