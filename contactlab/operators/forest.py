@@ -53,7 +53,12 @@ def fit_forest_pipeline(
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"), indexer]
     feature_col = "_features"
     if max_categories:
-        stages.append(VectorIndexer(inputCol="_features", outputCol="_indexed_features", maxCategories=max_categories))
+        # a category first seen when scoring gets an index of its own instead of failing the job
+        stages.append(
+            VectorIndexer(
+                inputCol="_features", outputCol="_indexed_features", maxCategories=max_categories, handleInvalid="keep"
+            )
+        )
         feature_col = "_indexed_features"
     stages.append(forest_estimator("_indexed_label", feature_col, seed, trees, depth))
     stages.append(IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels))

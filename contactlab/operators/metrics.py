@@ -210,7 +210,7 @@ def roc_auc(df: DataFrame, group: list, score: str = "score", label: str = "labe
     """
     pts = roc_points(df, group, score, label)
     # Negatives strictly below a score are n_neg - fp; ties at the score count half.
-    pairs = F.col("pos") * (F.col("n_neg") - F.col("fp") + F.col("neg") / F.lit(2.0))
+    pairs = F.col("pos").cast("double") * (F.col("n_neg") - F.col("fp") + F.col("neg") / F.lit(2.0))
     agg = pts.groupBy(*group).agg(
         F.first("n_pos").alias("n_pos"), F.first("n_neg").alias("n_neg"), F.sum(pairs).alias("wins")
     )
@@ -218,7 +218,7 @@ def roc_auc(df: DataFrame, group: list, score: str = "score", label: str = "labe
         *group,
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .cast("double")
         .alias("auc"),
     )
@@ -242,13 +242,13 @@ def binned_auc(df: DataFrame, group: list, score: str = "score", label: str = "l
     agg = with_below.groupBy(*group).agg(
         F.sum("pos").cast("bigint").alias("n_pos"),
         F.sum("neg").cast("bigint").alias("n_neg"),
-        F.sum(F.col("pos") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("wins"),
+        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("wins"),
     )
     return agg.select(
         *group,
         "n_pos",
         "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos") * F.col("n_neg")))
+        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
         .cast("double")
         .alias("auc_estimate"),
     )

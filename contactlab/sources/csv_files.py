@@ -50,10 +50,6 @@ class CsvRead:
     named_schema: T.StructType
     with_flags: DataFrame
 
-    def malformed_count(self) -> DataFrame:
-        """Lines whose field count or numbers did not parse (fields set NULL)."""
-        return self.with_flags.agg(F.count_if(F.col(MALFORMED)).alias("n_malformed"))
-
 
 def read_headerless_csv(
     spark: SparkSession,
@@ -87,6 +83,11 @@ def read_headerless_csv(
     return CsvRead(rows=rows, raw_schema=raw, named_schema=rows.schema, with_flags=with_flags)
 
 
+def _inferred_name(kind: T.DataType) -> str:
+    """Whole numbers beyond bigint are inferred as decimals and fit a double; all else that is no number is text."""
+    return "double" if isinstance(kind, T.DecimalType) else _TYPE_NAMES.get(type(kind), "string")
+
+
 def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     """Type every column of a headerless CSV with one full scan.
 
@@ -106,7 +107,7 @@ def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
         .schema
     )
     rows = [
-        (i, f.name, _TYPE_NAMES.get(type(f.dataType), f.dataType.simpleString()))
+        (i, f.name, _inferred_name(f.dataType))
         for i, f in enumerate(inferred.fields)
     ]
     return spark.createDataFrame(rows, "position int, name string, type string")

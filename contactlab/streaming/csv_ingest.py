@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from contactlab.sources.csv_files import MALFORMED
 
-from contactlab.streaming.sinks import JobFolders, finish
+from contactlab.streaming.sinks import JobFolders, finish, read_output
 
 
 def ingest_csv_folder(
@@ -55,10 +55,7 @@ def ingest_csv_folder(
 
 def _committed(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:
     full = T.StructType(list(schema.fields) + [T.StructField("well_formed", T.BooleanType())])
-    try:
-        return spark.read.schema(full).parquet(folders.output("table"))
-    except Exception:
-        return spark.createDataFrame([], full)
+    return read_output(spark, folders.output("table"), full)
 
 
 def ingested_table(spark: SparkSession, folders: JobFolders, schema: T.StructType) -> DataFrame:

@@ -4,23 +4,27 @@ The feed is read as a file stream in arrival order.  ``once=True`` processes
 everything that has landed and stops (``availableNow``); a long-running
 deployment passes ``once=False`` for a processing-time trigger instead.
 
-Every output is a file sink in append mode: Spark's sink log commits each
-micro-batch exactly once, and nothing already written is ever rewritten or
-removed.  Aggregating jobs use an event-time watermark, so their state holds
-only the windows that can still change.
+Outputs are only ever appended to, and each micro-batch counts exactly once.
+Event-hour counts use a watermark and write an hour when it is final; the
+monitors write the counts of each micro-batch and add them up when read, so
+they keep every row however late it lands.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
 
 from contactlab.columns import FEATURES, PAIR_KEY, SCORE_TARGET
 from contactlab.functions.calendar import seconds_between, utc_date
 from contactlab.functions.predicates import all_usable, first_failure, usable
 from contactlab.operators.naive_bayes import NaiveBayesModel
-from contactlab.streaming.sinks import JobFolders, finish
+from contactlab.streaming.sinks import JobFolders, finish, read_output
 
 # Time past any real one; a row carrying it closes the event-time windows of a
 # replayed, finished feed and is never counted.
@@ -78,20 +82,12 @@ def ingested(spark: SparkSession, folders: JobFolders, feed_schema: T.StructType
     schema = T.StructType(
         list(feed_schema.fields) + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
     )
-    checked = _read(spark, folders.output("checked"), schema)
+    checked = read_output(spark, folders.output("checked"), schema)
     valid = checked.where(F.col("outcome") == "valid").select(*feed_schema.fieldNames())
     quarantine = checked.where(F.col("outcome") == "quarantine").select(*feed_schema.fieldNames(), "reason")
     return valid, quarantine
 
 
-def _read(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A file sink's committed rows (through its log), or none before the first batch."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], schema)
-
-
 # --------------------------------------------------------------------------- event-hour counts
 
 
@@ -157,7 +153,7 @@ PREDICTION_SCHEMA = T.StructType(
 def predictions(spark: SparkSession, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
     """Scored rows, and the count of rows left unscored."""
     schema = T.StructType(list(PREDICTION_SCHEMA.fields) + [T.StructField("outcome", T.StringType())])
-    out = _read(spark, folders.output("scored"), schema)
+    out = read_output(spark, folders.output("scored"), schema)
     scored = out.where(F.col("outcome") == "scored").select(*PREDICTION_SCHEMA.fieldNames())
     skipped = out.where(F.col("outcome") == "skipped").agg(F.count(F.lit(1)).alias("n_skipped"))
     return scored, skipped
@@ -166,49 +162,60 @@ def predictions(spark: SparkSession, folders: JobFolders) -> tuple[DataFrame, Da
 # --------------------------------------------------------------------------- monitors
 
 
-def null_monitor(feed: DataFrame, folders: JobFolders, lateness: str = "1 hour", once: bool = True) -> list:
-    """Per arrival hour: rows, rows missing a feature, missing target, missing event time.
+def _count_batches(
+    feed: DataFrame, folders: JobFolders, name: str, counts: Callable[[DataFrame], DataFrame], once: bool
+) -> StreamingQuery:
+    """Append each micro-batch's own counts; readers add them up, so no row is ever too late.
 
-    Rows arrive in ``landed_at`` order, so a short watermark on the arrival
-    time closes each hour soon after it ends.
+    A batch that is run again after a failure is written once more under a new
+    attempt, and readers take one attempt of each batch.
     """
-    monitored = (
-        feed.withWatermark("landed_at", lateness)
-        .where(F.col("landed_at") < _end())
-        .groupBy(F.window("landed_at", "1 hour").alias("w"))
-        .agg(
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        marked = counts(batch).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)})
+        marked.write.mode("append").parquet(folders.output(name))
+
+    writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", folders.checkpoint(name))
+    writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _batch_counts(spark: SparkSession, folders: JobFolders, name: str, schema: T.StructType) -> DataFrame:
+    marks = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    written = read_output(spark, folders.output(name), T.StructType(list(schema.fields) + marks))
+    chosen = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    return written.join(chosen, ["batch_id", "attempt"]).select(*schema.fieldNames())
+
+
+def null_monitor(feed: DataFrame, folders: JobFolders, once: bool = True) -> list:
+    """Per arrival hour: rows, rows missing a feature, missing target, missing event time."""
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(F.window("landed_at", "1 hour").start.alias("arrival_hour")).agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_if(~all_usable(feed, FEATURES)).alias("n_incomplete"),
+            F.count_if(~all_usable(batch, FEATURES)).alias("n_incomplete"),
             F.count_if(F.col(SCORE_TARGET).isNull()).alias("n_no_target"),
             F.count_if(F.col("computed_at").isNull()).alias("n_no_event_time"),
         )
-        .select(F.col("w.start").alias("arrival_hour"), "n_rows", "n_incomplete", "n_no_target", "n_no_event_time")
-    )
-    return finish([_append(monitored, folders, "null_monitor", once)], once)
+
+    return finish([_count_batches(feed, folders, "null_monitor", counts, once)], once)
 
 
-def late_rows_daily(
-    feed: DataFrame, folders: JobFolders, late_after_seconds: int = 3600, lateness: str = "4 days", once: bool = True
-) -> list:
+def late_rows_daily(feed: DataFrame, folders: JobFolders, late_after_seconds: int = 3600, once: bool = True) -> list:
     """Per event day: rows, rows landing more than an hour late, and the worst delay.
 
-    Days are closed by a watermark on the event time; rows without an event
-    time go, as their pair key, to ``no_event_time`` and form the NULL day.
+    Rows without an event time form the NULL day.
     """
     delay = seconds_between(F.col("landed_at"), F.col("computed_at"))
-    daily = (
-        feed.withWatermark("computed_at", lateness)
-        .where(F.col("computed_at") < _end())
-        .groupBy(F.window("computed_at", "1 day").alias("w"))
-        .agg(
+
+    def counts(batch: DataFrame) -> DataFrame:
+        return batch.groupBy(utc_date(F.col("computed_at")).alias("day")).agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_if(delay > F.lit(late_after_seconds)).alias("n_late"),
-            F.max(delay).alias("max_delay_seconds"),
+            F.max(delay).cast("bigint").alias("max_delay_seconds"),
         )
-        .select(utc_date(F.col("w.start")).alias("day"), "n_rows", "n_late", "max_delay_seconds")
-    )
-    missing = feed.where(F.col("computed_at").isNull()).select(*PAIR_KEY, "landed_at")
-    return finish([_append(daily, folders, "late_rows", once), _append(missing, folders, "no_event_time", once)], once)
+
+    return finish([_count_batches(feed, folders, "late_rows", counts, once)], once)
 
 
 MISSING_TIME_SCHEMA = T.StructType(
@@ -242,26 +249,23 @@ NULL_MONITOR_SCHEMA = T.StructType(
 
 def missing_time_count(spark: SparkSession, folders: JobFolders) -> DataFrame:
     """Rows without an event time seen so far."""
-    missing = _read(spark, folders.output("no_event_time"), MISSING_TIME_SCHEMA)
+    missing = read_output(spark, folders.output("no_event_time"), MISSING_TIME_SCHEMA)
     return missing.agg(F.count(F.lit(1)).alias("n_no_event_time"))
 
 
 def hourly_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
-    return _read(spark, folders.output("hourly"), HOURLY_SCHEMA)
+    return read_output(spark, folders.output("hourly"), HOURLY_SCHEMA)
 
 
 def null_monitor_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
-    return _read(spark, folders.output("null_monitor"), NULL_MONITOR_SCHEMA)
+    """Totals of each arrival hour over all batches so far."""
+    counts = _batch_counts(spark, folders, "null_monitor", NULL_MONITOR_SCHEMA)
+    return counts.groupBy("arrival_hour").agg(*[F.sum(c).alias(c) for c in NULL_MONITOR_SCHEMA.fieldNames()[1:]])
 
 
 def late_rows_table(spark: SparkSession, folders: JobFolders) -> DataFrame:
-    """Closed event days, plus one row for the rows without an event time."""
-    days = _read(spark, folders.output("late_rows"), LATE_ROWS_SCHEMA)
-    missing = _read(spark, folders.output("no_event_time"), MISSING_TIME_SCHEMA)
-    null_day = missing.agg(
-        F.lit(None).cast("date").alias("day"),
-        F.count(F.lit(1)).alias("n_rows"),
-        F.lit(0).cast("bigint").alias("n_late"),
-        F.lit(None).cast("bigint").alias("max_delay_seconds"),
-    ).where(F.col("n_rows") > 0)
-    return days.unionByName(null_day)
+    """Totals of each event day over all batches so far; the NULL day has the rows without an event time."""
+    counts = _batch_counts(spark, folders, "late_rows", LATE_ROWS_SCHEMA)
+    return counts.groupBy("day").agg(
+        F.sum("n_rows").alias("n_rows"), F.sum("n_late").alias("n_late"), F.max("max_delay_seconds").alias("max_delay_seconds")
+    )

@@ -10,12 +10,15 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_naive_bayes
 from contactlab.runtime import fresh_path
-from contactlab.sources.tables import stream_table, table_schema
+from contactlab.sources.tables import read_table, stream_table, table_schema
 from contactlab.streaming import feed_jobs
-from contactlab.streaming.sinks import JobFolders
+from contactlab.streaming.sinks import JobFolders, read_output
+
+CLOSED_SCHEMA = StructType([StructField("file", StringType())])
 
 
 def _feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -39,22 +42,30 @@ def run_closed(
     watermark then passes every window and the last ones are written.  The
     closing row itself is never counted.  A live feed runs with
     ``close_input=False``.
+
+    Rows that land after the closing row would be dropped as late, so a closed
+    job accepts no new files: running it again then raises.
     """
     schema = table_schema(spark, data_dir, "pair_score")
     control = folders.output("control")
-    if close_input:
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(control)
+    files = sorted(read_table(spark, data_dir, "pair_score").inputFiles())
+    closed = read_output(spark, folders.output("closed"), CLOSED_SCHEMA)
+    if not closed.isEmpty():
+        new = spark.createDataFrame([(f,) for f in files], CLOSED_SCHEMA).join(closed, "file", "left_anti")
+        if not new.isEmpty():
+            raise ValueError(f"{folders.root} was closed and takes no new files; start a new job folder")
+        return
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(control)
 
     def stream() -> DataFrame:
         feed = _feed_stream(spark, data_dir, max_files_per_trigger)
-        if close_input:
-            feed = feed.unionByName(spark.readStream.schema(schema).parquet(control))
-        return feed
+        return feed.unionByName(spark.readStream.schema(schema).parquet(control))
 
     job(stream(), folders)
     if close_input:
         feed_jobs.closing_rows(spark, schema).write.mode("append").parquet(control)
         job(stream(), folders)
+        spark.createDataFrame([(f,) for f in files], CLOSED_SCHEMA).write.parquet(folders.output("closed"))
 
 
 def run_score_ingest(spark: SparkSession, data_dir: str, folders: JobFolders) -> tuple[DataFrame, DataFrame]:
@@ -72,17 +83,20 @@ def run_hourly_counts(
     spark: SparkSession,
     data_dir: str,
     folders: JobFolders,
-    close_input: bool = True,
+    close_input: bool = False,
     max_files_per_trigger: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
-    """Event-hour target counts, and the number of rows without an event time."""
+    """Event-hour target counts, and the number of rows without an event time.
+
+    ``close_input`` ends the feed for good and writes its last hours too.
+    """
     run_closed(spark, data_dir, folders, feed_jobs.hourly_target_counts, close_input, max_files_per_trigger)
     return feed_jobs.hourly_table(spark, folders), feed_jobs.missing_time_count(spark, folders)
 
 
 def stream_hourly_target_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per event hour and target value, each hour emitted once it is final."""
-    counts, _ = run_hourly_counts(spark, data_dir, JobFolders(fresh_path(spark, "hourly-counts")))
+    counts, _ = run_hourly_counts(spark, data_dir, JobFolders(fresh_path(spark, "hourly-counts")), close_input=True)
     return counts
 
 
@@ -103,11 +117,10 @@ def run_null_monitor(
     spark: SparkSession,
     data_dir: str,
     folders: JobFolders,
-    close_input: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run (or resume) the arrival-hour NULL monitor in ``folders``; its closed hours."""
-    run_closed(spark, data_dir, folders, feed_jobs.null_monitor, close_input, max_files_per_trigger)
+    """Run (or resume) the arrival-hour NULL monitor in ``folders``; all hours so far."""
+    feed_jobs.null_monitor(_feed_stream(spark, data_dir, max_files_per_trigger), folders)
     return feed_jobs.null_monitor_table(spark, folders)
 
 
@@ -120,11 +133,10 @@ def run_late_rows(
     spark: SparkSession,
     data_dir: str,
     folders: JobFolders,
-    close_input: bool = True,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Run (or resume) the late-row report in ``folders``; its closed days."""
-    run_closed(spark, data_dir, folders, feed_jobs.late_rows_daily, close_input, max_files_per_trigger)
+    """Run (or resume) the late-row report in ``folders``; all days so far."""
+    feed_jobs.late_rows_daily(_feed_stream(spark, data_dir, max_files_per_trigger), folders)
     return feed_jobs.late_rows_table(spark, folders)
 
 

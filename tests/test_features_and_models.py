@@ -114,3 +114,14 @@ def test_logistic_weights_follow_the_l1_bar(spark, medium):
             assert abs(weights[f]) < 1e-6, f
     hist = [r.objective for r in models.logistic_objective_history(spark, medium).orderBy("iteration").collect()]
     assert hist[-1] <= hist[0]
+
+
+def test_forest_scores_a_category_it_never_saw(spark):
+    from contactlab.operators.forest import fit_forest_pipeline
+
+    train = spark.createDataFrame([(i % 3 > 0, float(i % 3 > 0)) for i in range(60)], "flag boolean, x double")
+    train = train.select("x", F.col("flag").cast("int").alias("y"))
+    model = fit_forest_pipeline(train, "y", ["x"])
+    test = spark.createDataFrame([(0.0, 0), (1.0, 1), (7.0, 1)], "x double, y int")
+    found = {r.x: r.predicted_label for r in model.transform(test).collect()}
+    assert found[0.0] == "0" and found[1.0] == "1" and found[7.0] in ("0", "1")

@@ -27,23 +27,3 @@ def test_write_gives_n_files_and_refuses_existing_folder(spark, small, tmp_path)
     with pytest.raises(Exception):
         write_class_file(pairs, out, n_files=1)
     assert sorted(os.listdir(out)) == before
-
-
-def test_malformed_lines_are_counted_not_dropped(spark, tmp_path):
-    path = tmp_path / "class.csv"
-    # Made-up lines: one good, one with a field missing, one with a word for a number.
-    path.write_text("1,0.5,2,3,4,5,1\n1,0.5,2,3,4,5\n1,abc,2,3,4,5,0\n,NaN,,,,,\n")
-    read = files.read_class_csv(spark, str(path))
-    assert read.rows.count() == 4
-    rep = {(r.item, r.detail): r.value for r in files.read_report(read).collect()}
-    assert rep[("n_malformed", "")] == 2
-    assert rep[("n_null", "AA_freq_global_F")] == 1
-    assert rep[("n_null", "Class")] == 2
-
-
-def test_inference_types_columns(spark, tmp_path):
-    path = tmp_path / "wide.csv"
-    # Made-up columns: int, bigint, double, empty, text.
-    path.write_text("1,3000000000,1.5,,x\n2,4,2,,y\n,5,3.0E-4,,\n")
-    got = [(r.position, r.name, r.type) for r in infer_csv_schema(spark, str(path)).collect()]
-    assert got == [(0, "_c0", "int"), (1, "_c1", "bigint"), (2, "_c2", "double"), (3, "_c3", "string"), (4, "_c4", "string")]

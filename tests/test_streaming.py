@@ -36,14 +36,14 @@ def test_ingest_splits_valid_and_quarantine_and_resumes(spark, odd):
 
 def test_hourly_counts_exact_and_restart_stable(spark, odd):
     f = folders()
-    counts, missing = streams.run_hourly_counts(spark, odd, f)
+    counts, missing = streams.run_hourly_counts(spark, odd, f, close_input=True)
     first = bag(counts.collect())
     feed = read_table(spark, odd, "pair_score")
     assert missing.first()["n_no_event_time"] == feed.where(F.col("computed_at").isNull()).count()
     assert sum(r[2] for r in first) == feed.where(F.col("computed_at").isNotNull()).count()
     keys = [(r[0], r[1]) for r in first]
     assert len(keys) == len(set(keys))
-    counts2, _ = streams.run_hourly_counts(spark, odd, f)
+    counts2, _ = streams.run_hourly_counts(spark, odd, f, close_input=True)
     assert bag(counts2.collect()) == first
 
 
@@ -151,7 +151,7 @@ def feed_in_files(spark, medium, tmp_path_factory):
 @pytest.mark.parametrize(
     "run,sql",
     [
-        (lambda s, d, f: streams.run_hourly_counts(s, d, f, max_files_per_trigger=1)[0], streams.STREAM_HOURLY_TARGET_COUNTS_SQL),
+        (lambda s, d, f: streams.run_hourly_counts(s, d, f, True, 1)[0], streams.STREAM_HOURLY_TARGET_COUNTS_SQL),
         (lambda s, d, f: streams.run_null_monitor(s, d, f, max_files_per_trigger=1), streams.STREAM_NULL_MONITOR_SQL),
         (lambda s, d, f: streams.run_late_rows(s, d, f, max_files_per_trigger=1), streams.STREAM_LATE_ROWS_DAILY_SQL),
     ],
@@ -180,3 +180,40 @@ def test_ingest_resumes_as_files_land(spark, medium, tmp_path):
     assert 0 < n_first < valid.count()
     assert bag(valid.collect()) == bag(duck_for(medium).sql(streams.STREAM_SCORE_INGEST_SQL).fetchall())
     assert valid.count() + quarantine.count() == stamped.count()
+
+
+def _halves(spark, folder):
+    """The feed cut in two, the later half first, and a quarter of it landing 200 days late."""
+    feed = read_table(spark, folder, "pair_score")
+    draw = F.pmod(F.xxhash64(*feed.columns), F.lit(4))
+    late = F.when(draw == 0, F.col("landed_at") + F.expr("INTERVAL 200 DAYS")).otherwise(F.col("landed_at"))
+    return feed.where(draw < 2).withColumn("landed_at", late), feed.where(draw >= 2)
+
+
+def test_monitors_keep_rows_that_land_late_or_after_a_stop(spark, small, tmp_path):
+    data, n = str(tmp_path / "data"), read_table(spark, small, "pair_score").count()
+    first, second = _halves(spark, small)
+    f, g = folders(), folders()
+    for part in (first, second):
+        part.coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
+        hours, days = streams.run_null_monitor(spark, data, f), streams.run_late_rows(spark, data, g)
+    assert hours.agg(F.sum("n_rows")).first()[0] == n
+    assert days.agg(F.sum("n_rows")).first()[0] == n
+    assert days.agg(F.max("max_delay_seconds")).first()[0] >= 200 * 86400
+
+
+def test_hourly_counts_resume_and_refuse_files_after_closing(spark, small, tmp_path):
+    data, feed = str(tmp_path / "data"), read_table(spark, small, "pair_score")
+    timed = feed.where(F.col("computed_at").isNotNull()).count()
+    half = F.pmod(F.xxhash64(*feed.columns), F.lit(2))
+    f = folders()
+    cut = feed.select(F.unix_micros("landed_at").alias("t")).approxQuantile("t", [0.5], 0.0)[0]
+    early = F.unix_micros("landed_at") <= cut
+    feed.where(early).coalesce(1).write.parquet(f"{data}/pair_score.parquet")
+    streams.run_hourly_counts(spark, data, f)
+    feed.where(~early).coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
+    counts, _ = streams.run_hourly_counts(spark, data, f, close_input=True)
+    assert counts.agg(F.sum("n_rows")).first()[0] == timed
+    feed.where(half == 0).coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
+    with pytest.raises(ValueError, match="closed"):
+        streams.run_hourly_counts(spark, data, f)
