@@ -16,7 +16,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contactlab.llm.repeats import signed, word_symbols
@@ -28,8 +28,6 @@ SIMILARITY = 0.8
 REGISTERS = 128
 #: Registers per band: 32 bands miss a pair of similarity 0.8 once in ten million times.
 BAND = 4
-#: Documents of each bucket that are compared with the rest of it at once, after the first.
-LEADERS = 8
 _EVENT, _REGISTER, _LAYER = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
 
@@ -136,6 +134,44 @@ def _similar(least: float):
     return similar
 
 
+def _alike(pairs: DataFrame, bag: DataFrame, similarity: float) -> DataFrame:
+    """The distinct pairs ``a``, ``b`` whose whole bags are similar enough."""
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    one = bag.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
+    other = bag.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b"))
+    return pairs.join(other, "b").join(one, "a").where(_similar(similarity)("bag_a", "bag_b")).select("a", "b")
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for doc_id, group_id, own in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            numbers = np.frombuffer(own, np.uint32).astype(np.int64)
+            same = [np.full(len(numbers), x) for x in (doc_id, group_id, len(numbers))]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (*same, numbers)], names=["doc_id", "group_id", "size", "number"])
+
+
+def _sharing_rare_shingles(docs: DataFrame, bag: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` of different groups that share one of the rarest shingles of both.
+
+    Two bags of similarity s differ in at most a share 1 - s of either, so with
+    all shingles in one order, rarest first, the first (1 - s) * size + 1 of
+    each must have one in common.  Per shingle, only documents outside its
+    commonest group look for partners.
+    """
+    every = docs.join(bag, "doc_id").select("doc_id", "group_id", "bag")
+    every = saved(every.mapInArrow(_numbers, "doc_id long, group_id long, size long, number long"), "shingles")
+    often = every.groupBy("number").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "number"))
+    rarest = every.join(often, "number").withColumn("rank", rank)
+    rarest = rarest.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1).where("n > 1")
+    rarest = saved(rarest.select("doc_id", "group_id", "number"), "rarest-shingles")
+    sizes = rarest.groupBy("number", "group_id").agg(F.count("*").alias("n"))
+    main = sizes.groupBy("number").agg(F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"))
+    looking = rarest.join(main.where("groups > 1"), "number").where("group_id <> main.group_id")
+    looking = looking.select("number", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"))
+    return looking.join(rarest, "number").where("group_a <> group_id").select("a", F.col("doc_id").alias("b"))
+
+
 def components(edges: DataFrame) -> DataFrame:
     """``doc_id`` and smallest connected id ``group_id`` of every document in the columns ``a`` and ``b``.
 
@@ -167,11 +203,12 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     its own.  Texts with the same words (ASCII case and white space aside) are
     grouped at once, and only the first of them is compared with other texts.
 
-    In each bucket of equal bands, documents are compared with a leader, then
-    with further leaders, until the bucket is one group or every document has
-    led.  The leader is the document that shares most buckets with most others,
-    so the original of many edited copies comes first.  Comparisons within a group that is already known are left out, so a
-    bucket of n copies costs n comparisons, and no link between groups is lost.
+    In each bucket of equal bands all documents are compared with the one that
+    shares most buckets with most others, so the original of many edited copies
+    gathers them at once.  Documents of one bucket that are still apart are
+    compared when they share one of their rarest shingles, which any two texts
+    of the required similarity do.  So no link between groups is lost, and a
+    group of n copies costs about n comparisons.
     """
     known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     sketched = saved(known.mapInArrow(_sketch, "doc_id long, words binary, bands array<long>"), "signatures")
@@ -187,43 +224,19 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
     texts = known.join(members.select("doc_id").distinct(), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     bag = saved(texts.mapInArrow(_bag_column, "doc_id long, bag binary"), "bags")
 
-    links = groups_so_far = None
-    led = members.select("bucket", "doc_id").limit(0)
-    while True:
-        now = members.withColumn("group_id", F.col("doc_id"))
-        if groups_so_far is not None:
-            now = members.join(groups_so_far, "doc_id", "left").withColumn("group_id", F.coalesce("group_id", "doc_id"))
-        undone = now.groupBy("bucket").agg((F.min("group_id") < F.max("group_id")).alias("undone")).where("undone")
-        now = saved(now.join(undone.select("bucket"), "bucket"), "open-buckets")
-        slot = F.pmod(F.xxhash64("doc_id"), F.lit(1 if links is None else LEADERS))
-        leaders = saved(
-            now.join(led, ["bucket", "doc_id"], "left_anti")
-            .groupBy("bucket", slot.alias("slot"))
-            .agg(F.max(F.struct("company", "doc_id", "group_id")).alias("leader"))
-            .select("bucket", "leader"),
-            "leaders",
-        )
-        pairs = (
-            now.join(leaders, "bucket")
-            .where("group_id <> leader.group_id")
-            .select(F.least("doc_id", "leader.doc_id").alias("a"), F.greatest("doc_id", "leader.doc_id").alias("b"))
-            .distinct()
-        )
-        other = bag.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a"))
-        compared = pairs.join(bag.withColumnRenamed("doc_id", "b"), "b").join(other, "a")
-        found = saved(compared.where(_similar(similarity)("bag_a", "bag")).select("a", "b"), "similar")
-        links = found if links is None else links.union(found)
-        if leaders.isEmpty():
-            break
-        led = led.union(leaders.select("bucket", "leader.doc_id"))
-        if not found.isEmpty():
-            groups_so_far = components(links)
-    grouped = copies
-    if groups_so_far is not None:
-        nearest = groups_so_far.select(F.col("doc_id").alias("first"), "group_id")
-        grouped = copies.join(nearest, "first", "left").select("doc_id", F.coalesce("group_id", "first").alias("group_id"))
-    else:
-        grouped = copies.withColumnRenamed("first", "group_id")
+    # first the best-connected document of each bucket with all others there
+    leaders = members.groupBy("bucket").agg(F.max(F.struct("company", "doc_id")).alias("leader"))
+    led = members.join(leaders, "bucket").select(F.col("doc_id").alias("a"), F.col("leader.doc_id").alias("b"))
+    links = saved(_alike(led.where("a <> b"), bag, similarity), "similar")
+    groups_so_far = components(links)
+    # then what is still apart in a bucket
+    now = members.join(groups_so_far, "doc_id", "left").select("bucket", "doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
+    apart = now.groupBy("bucket").agg((F.min("group_id") < F.max("group_id")).alias("apart")).where("apart")
+    waiting = saved(now.join(apart, "bucket", "left_semi").select("doc_id", "group_id").distinct(), "apart")
+    more = saved(_alike(_sharing_rare_shingles(waiting, bag, similarity), bag, similarity), "similar")
+    groups_so_far = components(links.union(more))
+    nearest = groups_so_far.select(F.col("doc_id").alias("first"), "group_id")
+    grouped = copies.join(nearest, "first", "left").select("doc_id", F.coalesce("group_id", "first").alias("group_id"))
     alone = docs.select("doc_id").join(grouped.distinct(), "doc_id", "left")
     return alone.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
