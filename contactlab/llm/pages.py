@@ -30,7 +30,7 @@ BLOCKS = {
     "dl", "dt", "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header",
     "hgroup", "hr", "html", "li", "main", "menu", "nav", "ol", "p", "pre", "section", "summary", "table", "tbody",
     "tfoot", "thead", "tr", "ul",
-}
+}
 #: What each of these ends when it starts while one of them is open, up to the given containers.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu", "dir"}),

@@ -37,7 +37,7 @@ def odd_docs(spark):
     texts = [
         base, base, " ".join(near), f"{words(3, 40)} {shared} {words(4, 30)}", f"{shared}\n{words(5, 90)}",
         "ha " * 400, "ha " * 300, "", None, "Re.", "é" * 500, words(6, 120) + "\n" + shared, " \t\n ",
-    ]
+    ]
     rows = [(i * 3, t, "x", None) for i, t in enumerate(texts)]
     return spark.createDataFrame([*rows, (None, base, None, None)], DOCS).cache()
 
