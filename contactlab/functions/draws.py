@@ -1,10 +1,10 @@
 """Seeded uniform draws for sampling and splitting.
 
-Each draw is Spark's ``rand(seed)``: one independent uniform number per row,
-computed inside the scan's code-generated stage.  It is repeatable for the
-same input, partitioning and seed, and a task that is re-run after an executor
-loss draws the same numbers again.  Draws are attached right after the scan,
-before any shuffle, so every action over the same plan sees the same values.
+A row read from Parquet gets its draw from its place: the file's path and the
+row's number there.  So every pass over the files draws the same numbers, also
+when executors come or go between passes and Spark cuts the files into other
+tasks.  Rows from other sources get Spark's ``rand(seed)``, which repeats only
+while the tasks stay the same.  Draws are attached before any shuffle.
 Different purposes (sampling, splitting) use different derived seeds, so their
 draws are independent of each other.
 """
@@ -13,7 +13,8 @@ from __future__ import annotations
 
 import zlib
 
-from pyspark.sql import Column
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -22,8 +23,14 @@ def derived_seed(seed: int, purpose: str) -> int:
     return (zlib.crc32(purpose.encode()) * 1_000_003 + seed * 7_919) % (2**63 - 1)
 
 
-def uniform(seed: int, purpose: str) -> Column:
-    return F.rand(derived_seed(seed, purpose))
+def uniform(df: DataFrame, seed: int, purpose: str) -> Column:
+    """A uniform draw in [0, 1) for each row of ``df``."""
+    place = ["_metadata.file_path", "_metadata.row_index"]
+    try:
+        df.select(*place)
+    except AnalysisException:  # not read from Parquet files, or already aggregated or joined
+        return F.rand(derived_seed(seed, purpose))
+    return keyed_uniform(place, seed, purpose)
 
 
 def keyed_uniform(key: list[str], seed: int, purpose: str) -> Column:

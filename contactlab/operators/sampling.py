@@ -22,11 +22,11 @@ SPLIT_DRAW = "_split_u"
 def with_draw(df: DataFrame, name: str, seed: int, purpose: str, key: list[str] | None = None) -> DataFrame:
     """Attach a seeded uniform draw.
 
-    Without ``key`` the draw is ``rand``, to be attached directly on the
-    scanned input.  With a unique ``key`` it is a hash of the key, identical
+    Without ``key`` the draw follows from the row's place in its file (see
+    ``functions.draws``), to be attached before any shuffle.  With a unique ``key`` it is a hash of the key, identical
     under any partitioning.
     """
-    return df.withColumn(name, keyed_uniform(key, seed, purpose) if key else uniform(seed, purpose))
+    return df.withColumn(name, keyed_uniform(key, seed, purpose) if key else uniform(df, seed, purpose))
 
 
 def fraction_of(column: Column, fractions: dict, default: float = 0.0) -> Column:

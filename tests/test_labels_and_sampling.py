@@ -115,3 +115,21 @@ def test_summary_stats_by_split(spark):
     df = spark.createDataFrame([("train", 1.0), ("train", 3.0), ("test", 5.0)], "split string, x double")
     got = {r.split: (r.n, r.mean, r.min, r.max) for r in profile.summary_stats(df, ["x"], by=["split"]).collect()}
     assert got == {"train": (2, 2.0, 1.0, 3.0), "test": (1, 5.0, 5.0, 5.0)}
+
+
+def test_split_does_not_depend_on_how_files_are_cut_into_tasks(spark, tmp_path):
+    path = str(tmp_path / "rows")
+    spark.range(4000).repartition(6).write.parquet(path)
+
+    def train() -> set:
+        rows = random_split(spark.read.parquet(path), [0.8, 0.2], seed=5)
+        return {r.id for r in rows.where("split = 'train'").collect()}
+
+    whole = train()
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2k")
+    try:
+        cut = train()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert whole == cut
+    assert abs(len(whole) - 3200) < 130
