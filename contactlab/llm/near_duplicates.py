@@ -155,7 +155,9 @@ def _sharing_rare_shingles(docs: DataFrame, bag: DataFrame, similarity: float) -
 
     Two bags of similarity s differ in at most a share 1 - s of either, so with
     all shingles in one order, rarest first, the first (1 - s) * size + 1 of
-    each must have one in common.  Per shingle, only documents outside its
+    each must have one in common.  What follows the first common one bounds how
+    much the two can share in all; pairs that stay under the required overlap
+    are left out by the join itself.  Per shingle, only documents outside its
     commonest group look for partners.
     """
     every = docs.join(bag, "doc_id").select("doc_id", "group_id", "bag")
@@ -164,12 +166,16 @@ def _sharing_rare_shingles(docs: DataFrame, bag: DataFrame, similarity: float) -
     rank = F.row_number().over(Window.partitionBy("doc_id").orderBy("n", "number"))
     rarest = every.join(often, "number").withColumn("rank", rank)
     rarest = rarest.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1).where("n > 1")
-    rarest = saved(rarest.select("doc_id", "group_id", "number"), "rarest-shingles")
+    left = F.col("size") - F.col("rank") + 1  # shingles from this one on
+    rarest = saved(rarest.select("doc_id", "group_id", "number", "size", left.alias("left")), "rarest-shingles")
     sizes = rarest.groupBy("number", "group_id").agg(F.count("*").alias("n"))
     main = sizes.groupBy("number").agg(F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"))
     looking = rarest.join(main.where("groups > 1"), "number").where("group_id <> main.group_id")
-    looking = looking.select("number", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"))
-    return looking.join(rarest, "number").where("group_a <> group_id").select("a", F.col("doc_id").alias("b"))
+    looking = looking.select(
+        "number", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a")
+    )
+    enough = F.least("left", "left_a") * (1 + similarity) >= (F.col("size") + F.col("size_a")) * (similarity - 1e-9)
+    return looking.join(rarest, "number").where((F.col("group_a") != F.col("group_id")) & enough).select("a", F.col("doc_id").alias("b"))
 
 
 def components(edges: DataFrame) -> DataFrame:
