@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ FACTORS = 4
 REJECT_AT = 0.7
 MAX_TERMS = 4000
 MAX_TRAINING_ROWS = 20_000
+#: Texts per training step.
+BATCH_ROWS = 2048
 LETTERS = re.compile(r"[^\W\d_]+")
 
 
@@ -139,49 +142,63 @@ def fit(labelled: DataFrame, max_terms: int = MAX_TERMS, text_column: str = "tex
     def known_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _KnownTerms(terms)
         for batch in batches:
-            found = [known.counts(x) for x in utf8(batch.column(0))]
+            found = [sorted(known.counts(x).items()) for x in utf8(batch.column(0))]
+            pairs = [np.array(x, np.int32).reshape(-1, 2) for x in found]
+            keys = [xxhash.xxh3_64_intdigest(x.tobytes()) >> 1 for x in pairs]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([list(x) for x in found], pa.list_(pa.int32())), pa.array([list(x.values()) for x in found], pa.list_(pa.int32())), batch.column(1)],
-                names=["terms", "counts", "label"],
+                [
+                    pa.array(keys, pa.int64()),
+                    pa.array([x[:, 0] for x in pairs], pa.list_(pa.int32())),
+                    pa.array([x[:, 1] for x in pairs], pa.list_(pa.int32())),
+                    batch.column(1),
+                ],
+                names=["key", "terms", "counts", "label"],
             )
 
-    seen = rows.mapInArrow(known_terms, "terms array<int>, counts array<int>, label int").collect()
-    return Machine(terms, *_train([(r.terms, r.counts, r.label) for r in seen], len(terms) + 1))
+    seen = rows.mapInArrow(known_terms, "key long, terms array<int>, counts array<int>, label int").toArrow().sort_by("key")
+    parts = max(1, -(-len(seen) // BATCH_ROWS))
+    return Machine(terms, *_train([seen.take(np.arange(i, len(seen), parts)) for i in range(parts)], len(terms) + 1))
 
 
 def _values(counts: np.ndarray) -> np.ndarray:
     return np.log2(1.0 + counts)
 
 
-def _train(rows: list[tuple[list[int], list[int], int]], size: int, steps: int = 400) -> tuple[float, np.ndarray, np.ndarray]:
-    """Full-batch Adam on the logistic loss with L2 penalties."""
-    rows = sorted(rows)
-    row = np.repeat(np.arange(len(rows)), [len(r[0]) for r in rows])
-    term = np.array([t for r in rows for t in r[0]], np.int64)
-    x = _values(np.array([c for r in rows for c in r[1]], np.float64))
-    y = np.array([r[2] for r in rows], np.float64)
-    params = np.zeros((size, 1 + FACTORS))
-    params[1:, 1:] = np.random.default_rng(7).normal(0, 0.05, (size - 1, FACTORS))
-    bias, first, second = np.log(y.mean() / (1 - y.mean())), np.zeros_like(params), np.zeros_like(params)
+def _entries(texts: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text and term of each entry with its value, and the texts' labels."""
+    own, counts = (texts[c].combine_chunks() for c in ("terms", "counts"))
+    row = np.repeat(np.arange(len(own)), pc.list_value_length(own).to_numpy(zero_copy_only=False))
+    return row, own.flatten().to_numpy().astype(np.int64), _values(counts.flatten().to_numpy()), texts["label"].to_numpy()
+
+
+def _train(batches: list[pa.Table], size: int, steps: int = 400) -> tuple[float, np.ndarray, np.ndarray]:
+    """Adam on the logistic loss with L2 penalties, one batch of texts a step, in turn.
+
+    One factor at a time is spread over the entries of a batch, so memory stays
+    at a few numbers per entry.
+    """
+    batches = [_entries(b) for b in batches]
+    share = np.concatenate([b[3] for b in batches]).mean()
+    params = np.zeros((1 + FACTORS, size))
+    params[1:, 1:] = np.random.default_rng(7).normal(0, 0.05, (size - 1, FACTORS)).T
+    bias, first, second = np.log(share / (1 - share)), np.zeros_like(params), np.zeros_like(params)
     for step in range(1, steps + 1):
-        vx = params[term, 1:] * x[:, None]
-        total = np.stack([np.bincount(row, vx[:, f], len(rows)) for f in range(FACTORS)], 1)
-        squares = np.bincount(row, (vx * vx).sum(1), len(rows))
-        margin = bias + np.bincount(row, params[term, 0] * x, len(rows)) + 0.5 * ((total**2).sum(1) - squares)
+        row, term, x, y = batches[step % len(batches)]
+        n = len(y)
+        own = params[0][term] - 0.5 * (params[1:] ** 2).sum(0)[term] * x  # a term's pair with itself does not count
+        totals = [np.bincount(row, p[term] * x, n) for p in params[1:]]
+        margin = bias + np.bincount(row, own * x, n) + 0.5 * sum(t * t for t in totals)
         slope = 1 / (1 + np.exp(-np.clip(margin, -30, 30))) - y
         each = slope[row] * x
-        grad = np.empty_like(params)
-        grad[:, 0] = np.bincount(term, each, size)
-        pull = each[:, None] * (total[row] - vx)
-        for f in range(FACTORS):
-            grad[:, 1 + f] = np.bincount(term, pull[:, f], size)
-        grad = grad / len(rows) + 1e-4 * params
+        itself = np.bincount(term, each * x, size)
+        pulls = (np.bincount(term, each * t[row], size) - itself * p for t, p in zip(totals, params[1:], strict=True))
+        grad = np.stack([np.bincount(term, each, size), *pulls]) / n + 1e-4 * params
         first += 0.1 * (grad - first)
         second += 0.001 * (grad * grad - second)
         params -= 0.05 * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
         bias -= 0.5 * slope.mean()
-    params[0] = 0
-    return float(bias), params[:, 0].copy(), params[:, 1:].copy()
+    params[:, 0] = 0
+    return float(bias), params[0].copy(), params[1:].T.copy()
 
 
 def score(docs: DataFrame, machine: Machine, text_column: str = "text") -> DataFrame:
