@@ -1,10 +1,10 @@
 """Removal of multi-line passages that repeat across documents.
 
-Each document's lines are cut into chunks where a rolling hash over two
-neighbouring lines says so.  Lines added or removed elsewhere do not move these
-boundaries, so a passage shared by two documents falls into equal chunks in
-both.  Everything here is DataFrame expressions; texts are compared byte by
-byte before anything is removed.
+A hash rolls over each two neighbouring lines of a document.  Two lines that
+follow each other in an earlier place too are repeated, and a run of such pairs
+is a repeated passage, which goes from its first line to its last.  Everything
+here is DataFrame expressions; texts are compared byte by byte before anything
+is removed.
 """
 
 from __future__ import annotations
@@ -14,90 +14,86 @@ from pyspark.sql import functions as F
 
 from contactlab.llm.texts import saved
 
-#: One boundary in so many lines, on average.
-LINES_PER_CHUNK = 3
-
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
 
 
-def chunk_ends(lines: Column, lines_per_chunk: int = LINES_PER_CHUNK) -> Column:
-    """Number of lines up to and including each chunk's last line."""
-    return F.filter(
-        F.sequence(F.lit(1), F.size(lines)),
-        lambda i: (i == F.size(lines))
-        | (F.pmod(F.xxhash64(F.get(lines, i - 2), F.get(lines, i - 1)), F.lit(lines_per_chunk)) == 0),
-    )
-
+def line_pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``next`` (places from 0) and ``hash`` of each two neighbouring lines of ``text``.
 
-def chunks(docs: DataFrame) -> DataFrame:
-    """One row per chunk of the columns ``doc_id`` and ``text``: ``chunk`` (from 0), ``n_lines`` and ``chunk_text``."""
-    cut = docs.select("doc_id", lines_of(F.col("text")).alias("lines")).select(
-        "doc_id", "lines", chunk_ends(F.col("lines")).alias("ends")
-    )
-    start = F.coalesce(F.get("ends", F.col("chunk") - 1), F.lit(0))
-    # the outer form keeps the optimizer from testing the size of "ends" on the raw text, once per line
-    placed = cut.select("doc_id", "lines", "ends", F.posexplode_outer("ends").alias("chunk", "end")).where("end IS NOT NULL")
-    return placed.select(
-        "doc_id",
-        "chunk",
-        (F.col("end") - start).alias("n_lines"),
-        F.array_join(F.slice("lines", start + 1, F.col("end") - start), "\n").alias("chunk_text"),
+    Blank lines are passed over: they would make a passage of any single line
+    that has one beside it.
+    """
+    filled = F.filter(F.sequence(F.lit(0), F.size("lines") - 1), lambda i: F.get("lines", i).rlike("\\S"))
+    pairs = F.transform(
+        "filled",
+        lambda line, i: F.struct(
+            line.alias("line"),
+            F.get("filled", i + 1).alias("next"),
+            F.xxhash64(F.get("lines", line), F.get("lines", F.get("filled", i + 1))).alias("hash"),
+        ),
     )
+    cut = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", lines_of(F.col("text")).alias("lines"))
+    # the outer form keeps the optimizer from testing the size of the array on the raw text
+    placed = cut.select("doc_id", "lines", filled.alias("filled")).select("doc_id", F.explode_outer(pairs).alias("pair"))
+    return placed.select("doc_id", "pair.*").where("next IS NOT NULL")
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``chunk`` of every multi-line chunk whose bytes occur in an earlier place.
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``line`` and ``next`` of every two neighbouring lines whose bytes occur in an earlier place.
 
-    Places are ordered by ``doc_id``, then by position; the first one stays.
-    Hashes alone are grouped first; only chunks with a repeated hash travel
-    with their texts, each to be compared with the first text of that hash.
+    Places are ordered by ``doc_id``, then by position; the first one stays, so
+    a pair that shares a line with it does not count.  Hashes alone are grouped
+    first; only pairs with a repeated hash travel with their texts, each to be
+    compared with the first text of that hash.
     """
-    hashed = chunks(docs.where(F.col("doc_id").isNotNull())).where("n_lines > 1").withColumn("hash", F.xxhash64("chunk_text"))
+    hashed = line_pairs(docs)
     firsts = (
         hashed.groupBy("hash")
-        .agg(F.min(F.struct("doc_id", "chunk")).alias("first"), F.count("*").alias("n"))
+        .agg(F.min(F.struct("doc_id", "line", "next")).alias("first"), F.count("*").alias("n"))
         .where("n > 1")
         .select("hash", "first")
     )
-    repeated = saved(hashed.join(firsts, "hash"), "repeated-chunks")
-    is_first = F.struct("doc_id", "chunk") == F.col("first")
-    first_texts = repeated.where(is_first).groupBy("hash").agg(F.first("chunk_text").alias("first_text"))
+    by_doc = hashed.join(firsts, "hash").groupBy("doc_id").agg(F.collect_set(F.struct("line", "next", "hash", "first")).alias("pairs"))
+    read = docs.join(by_doc, "doc_id").select("doc_id", "pairs", lines_of(F.col("text")).alias("lines"))
+    with_texts = F.transform(
+        "pairs", lambda p: F.struct(p.alias("pair"), F.concat_ws("\n", F.get("lines", p["line"]), F.get("lines", p["next"])).alias("both"))
+    )
+    rows = read.select("doc_id", F.explode_outer(with_texts).alias("row")).select("doc_id", "row.pair.*", "row.both")
+    repeated = saved(rows, "repeated-lines")
+    in_first_doc = F.col("doc_id") == F.col("first.doc_id")
+    first_texts = repeated.where(in_first_doc & (F.col("line") == F.col("first.line"))).groupBy("hash").agg(F.first("both").alias("first_both"))
     return (
-        repeated.where(~is_first)
+        repeated.where(~(in_first_doc & (F.col("line") <= F.col("first.next"))))
         .join(first_texts, "hash")
-        .where(F.col("chunk_text") == F.col("first_text"))
-        .select("doc_id", "chunk")
+        .where(F.col("both") == F.col("first_both"))
+        .select("doc_id", "line", "next")
     )
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` without the repeated multi-line chunks of ``text``, and the counts ``n_lines`` and ``n_removed``.
-
-    Every document is kept, if need be with an empty text; a NULL text stays
-    NULL and has no lines.  Documents without an id are neither compared nor
-    changed, and rows with one id count as one document.  Other columns are
-    kept; columns already named ``n_lines`` or ``n_removed`` are replaced.
+    """``docs`` without the repeated multi-line passages of ``text``, and the counts ``n_lines`` and ``n_removed``.
+
+    A passage is two or more lines, each two neighbours of which occur in an
+    earlier place; a single repeated line stays.  Every document is kept, if
+    need be with an empty text; a NULL text stays NULL and has no lines.
+    Documents without an id are neither compared nor changed, and rows with one
+    id count as one document.  Other columns are kept; columns already named
+    ``n_lines`` or ``n_removed`` are replaced.
     """
-    found = repeated_chunks(docs.select("doc_id", "text"))
-    per_doc = found.groupBy("doc_id").agg(F.collect_set("chunk").alias("dropped"))
+    found = repeated_pairs(docs.select("doc_id", "text"))
+    per_doc = found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("line", "next"))).alias("dropped"))
     cut = (
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
         .join(per_doc, F.col("row.doc_id") == F.col("doc_id"), "left")
         .select("row", "dropped", lines_of(F.col("row.text")).alias("lines"))
-        .select("row", "dropped", "lines", chunk_ends(F.when(F.col("dropped").isNotNull(), F.col("lines"))).alias("ends"))
-    )
-    spans = F.filter(
-        F.transform("ends", lambda end, i: F.struct(F.coalesce(F.get("ends", i - 1), F.lit(0)).alias("start"), end.alias("end"))),
-        lambda _, i: ~F.array_contains("dropped", i),
     )
-    kept = cut.select("row", "lines", "dropped", spans.alias("spans")).select(
+    left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
+    kept = cut.select(
         "row",
         F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"),
-        F.when(F.col("dropped").isNull(), F.col("lines"))
-        .otherwise(F.flatten(F.transform("spans", lambda s: F.slice("lines", s["start"] + 1, s["end"] - s["start"]))))
-        .alias("kept"),
+        F.when(F.col("dropped").isNull(), F.col("lines")).otherwise(F.transform(left, lambda i: F.get("lines", i))).alias("kept"),
     )
     others = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
     return kept.select(

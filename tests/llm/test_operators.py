@@ -103,6 +103,18 @@ def test_repeated_line_chunks_go_and_all_else_stays(spark):
     assert got[2].hash == "x" and len(got[2].text.split("\n")) == got[2].n_lines - got[2].n_removed
 
 
+def test_every_run_of_repeated_lines_goes(spark):
+    a, b, c, d, e = (words(i, 12) for i in range(50, 55))
+    texts = [
+        f"{a}\n{b}\n{c}\n{d}", f"new\n{b}\n{c}\nown", f"{a}\nother\n{d}", f"{c}\n\n{d}\nown", f"{e}\n\nx", f"y\n\n{e}\n\nz",
+        "ha\nha\nha", "\n".join(["ho"] * 5), f"{a}\n{b}\n{c}\n{d}",
+    ]
+    want = [texts[0], "new\nown", texts[2], "own", texts[4], texts[5], texts[6], "ho\nho", ""]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == want
+
+
 def test_leaks_with_changed_values_need_consistent_ones(spark):
     item = "A train leaves {a} at {n} pm and travels {m} km to reach Paris, how fast was the train from {b} moving on average?"
     texts = [
