@@ -4,7 +4,9 @@ Numbers, names and units become typed placeholders, so a question and its
 re-parameterised copies share one template.  Windows of ``WINDOW`` template
 words of the corpus are joined with those of the benchmark by hash.  A match
 counts only if the changed values are consistent: wherever the item repeats a
-value, the document must repeat its own value too.  DataFrame expressions only.
+value, the document must repeat its own value too.  Windows made mostly of such
+values, and items shorter than a window, match word for word.  DataFrame
+expressions only.
 """
 
 from __future__ import annotations
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from contactlab.llm.texts import saved
 
 WINDOW = 8
-#: A window needs this many plain words, or it would match any text with numbers and names.
+#: A window with fewer plain words matches word for word only, or it would match any text with numbers and names.
 PLAIN_WORDS = 5
 #: Share of an item's windows that must be found in a document.
 SHARE = 0.5
@@ -58,18 +60,48 @@ def marked_words(texts: DataFrame, key: str) -> DataFrame:
     )
 
 
+def _exact_hash(start: Column, length: int | Column) -> Column:
+    """Hash of ``length`` of the ``words`` from place ``start`` on, values included and types left out."""
+    return F.xxhash64(F.translate(F.array_join(F.slice("words", start + 1, length), " "), NAME + NUMBER + UNIT, ""))
+
+
 def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, place ``at`` and ``hash`` of each window of ``WINDOW`` template words.
+    """``key``, place ``at`` and ``hash`` of each window of ``WINDOW`` words.
 
-    Hashes of one, two, four and eight words build on each other.  The outer
-    form of explode keeps the optimizer from testing the hashes on the raw text.
+    The hash is that of the template, or of the words themselves where fewer
+    than ``PLAIN_WORDS`` are plain.  Template hashes of one, two, four and eight
+    words build on each other.  The outer form of explode keeps the optimizer
+    from testing the hashes on the raw text.
     """
     template = F.transform("words", lambda w: F.xxhash64(F.when(_is_slot(w), F.left(w, F.lit(1))).otherwise(w)))
-    rows = marked_words(texts, key).select(key, template.alias("hashes"))
+    places = F.filter(F.transform("words", lambda w, i: F.when(_is_slot(w), i)), lambda i: i.isNotNull())
+    rows = marked_words(texts, key).select(key, "words", template.alias("hashes"), places.alias("places"))
     for reach in (1, 2, 4):
-        rows = rows.select(key, _joined_hashes(reach).alias("hashes"))
-    whole = F.slice("hashes", 1, F.greatest(F.size("hashes") - (WINDOW - 1), F.lit(0)))
-    return rows.select(key, F.posexplode_outer(whole).alias("at", "hash")).where("hash IS NOT NULL")
+        rows = rows.select(key, "words", "places", _joined_hashes(reach).alias("hashes"))
+    # a window has too many placeholders if it holds one and the next but ``more``
+    more = WINDOW - PLAIN_WORDS
+    ranges = F.transform("places", lambda p, k: F.struct((F.get("places", k + more) - WINDOW + 1).alias("from"), p.alias("to")))
+    dense = F.filter(ranges, lambda x: x["from"] <= x["to"])
+    exact = F.array_distinct(F.flatten(F.transform(dense, lambda x: F.sequence(F.greatest(x["from"], F.lit(0)), x["to"]))))
+    last = F.size("hashes") - WINDOW
+    rows = rows.select(key, "words", "hashes", F.filter(exact, lambda at: at <= last).alias("exact"))
+    plain = F.array_except(F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>")), "exact")
+    found = F.concat(
+        F.transform(plain, lambda at: F.struct(at.alias("at"), F.get("hashes", at).alias("hash"))),
+        F.transform("exact", lambda at: F.struct(at.alias("at"), _exact_hash(at, WINDOW).alias("hash"))),
+    )
+    return rows.select(key, F.explode_outer(found).alias("window")).select(key, "window.*").where("hash IS NOT NULL")
+
+
+def short_windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
+    """``key``, place ``at`` and ``hash`` of each run of words of the given lengths."""
+    def runs(n: int) -> Column:
+        return F.transform(
+            "words", lambda _, at: F.when(at <= F.size("words") - n, F.struct(at.alias("at"), _exact_hash(at, n).alias("hash")))
+        )
+
+    rows = marked_words(texts, key).select(key, F.explode_outer(F.concat(*map(runs, lengths))).alias("window"))
+    return rows.select(key, "window.*").where("hash IS NOT NULL")
 
 
 def slots(texts: DataFrame, key: str) -> DataFrame:
@@ -91,10 +123,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
     ``share`` (of the item's windows found, at least the given one) and
     ``changed`` (whether values differ from the item's).
 
-    Rows with a NULL id or text never match, and neither do items with fewer
-    than ``WINDOW`` words or without a window of ``PLAIN_WORDS`` plain words,
-    which could not be told from chance.  Rows repeated in either table count
-    once.  Items with one text are all reported.
+    Rows with a NULL id or text never match, and neither do items without a
+    word.  An item with fewer than ``WINDOW`` words is found wherever its words
+    stand in a row; one of a single word thus in every document with that word.
+    Rows repeated in either table count once.  Items with one text are all
+    reported.
     """
     items = benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
     item_windows = (
@@ -102,34 +135,51 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
         .withColumnRenamed("at", "item_at")
         .join(slots(items, "item_id"), "item_id")
         .select("item_id", "item_at", "hash", _slots_in_window("item_at").alias("item_slots"))
-        .where(F.size("item_slots") <= WINDOW - PLAIN_WORDS)
+        .withColumn("exact", F.size("item_slots") > WINDOW - PLAIN_WORDS)
+        # values that are equal anyway need no comparison
+        .withColumn("item_slots", F.when(F.col("exact"), F.array().cast("array<string>")).otherwise(F.col("item_slots")))
+    )
+    short = marked_words(items, "item_id").where(F.size("words").between(1, WINDOW - 1))
+    lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
+    if lengths:
+        no_slots = F.array().cast("array<string>").alias("item_slots")
+        whole = short.select("item_id", F.lit(0).alias("item_at"), _exact_hash(F.lit(0), F.size("words")).alias("hash"), no_slots, F.lit(True).alias("exact"))
+        item_windows = item_windows.unionByName(whole)
+    totals = item_windows.groupBy("item_id").agg(
+        F.countDistinct("item_at").alias("n_windows"), F.countDistinct(F.when(~F.col("exact"), F.col("item_at"))).alias("n_templates")
     )
-    totals = item_windows.groupBy("item_id").agg(F.countDistinct("item_at").alias("n_windows"))
     few = item_windows.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    places = windows(texts, "doc_id").withColumnRenamed("at", "doc_at")
+    places = windows(texts, "doc_id")
+    if lengths:
+        places = places.unionByName(short_windows(texts, "doc_id", lengths))
+    places = places.withColumnRenamed("at", "doc_at")
     hits = saved(places.join(F.broadcast(item_windows) if few else item_windows, "hash").drop("hash"), "benchmark-hits")
     # only documents that match where the item has placeholders are read again for their own values
     to_read = hits.where(F.size("item_slots") > 0).select("doc_id").distinct()
     matched = hits.join(slots(texts.join(to_read, "doc_id", "left_semi"), "doc_id"), "doc_id", "left").select(
-        "doc_id", "item_id", "doc_at", "item_at", "item_slots", _slots_in_window("doc_at").alias("doc_slots")
+        "doc_id", "item_id", "doc_at", "item_at", "exact", "item_slots", _slots_in_window("doc_at").alias("doc_slots")
     )
     pairs = F.transform("item_slots", lambda w, i: F.struct(w.alias("item"), F.get("doc_slots", i).alias("doc")))
     # a copy of an item keeps one distance between its places there and in the document
     copies = (
-        matched.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at", pairs.alias("pairs"))
+        matched.select("doc_id", "item_id", (F.col("doc_at") - F.col("item_at")).alias("shift"), "item_at", "exact", pairs.alias("pairs"))
         .groupBy("doc_id", "item_id", "shift")
-        .agg(F.collect_set("item_at").alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
+        .agg(F.collect_set(F.struct("item_at", "exact")).alias("found"), F.array_distinct(F.flatten(F.collect_set("pairs"))).alias("pairs"))
         .where(F.size("pairs") == F.size(F.array_distinct(F.col("pairs.item"))))
     )
+    # other values break the exact windows, so templates alone can show a copy too
+    n_templates_found = F.size(F.filter("found", lambda w: ~w["exact"]))
+    found_share = F.greatest(F.col("n_found") / F.col("n_windows"), F.try_divide("n_templates_found", "n_templates"))
     return (
         copies.groupBy("doc_id", "item_id")
         .agg(
-            F.size(F.array_distinct(F.flatten(F.collect_list("found")))).alias("n_found"),
+            F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"),
             F.max(F.exists("pairs", lambda p: p["item"] != p["doc"])).alias("changed"),
         )
+        .select("doc_id", "item_id", "changed", F.size("found").alias("n_found"), n_templates_found.alias("n_templates_found"))
         .join(totals, "item_id")
-        .select("doc_id", "item_id", (F.col("n_found") / F.col("n_windows")).alias("share"), "changed")
+        .select("doc_id", "item_id", found_share.alias("share"), "changed")
         .where(F.col("share") >= share)
     )
 

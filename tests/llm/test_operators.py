@@ -131,6 +131,17 @@ def test_leaks_with_changed_values_need_consistent_ones(spark):
     assert {r.doc_id for r in contamination.drop_leaks(docs, items).collect()} == {3, 4, 5}
 
 
+def test_short_and_number_heavy_items_match_word_for_word(spark):
+    items = [(1, "A car drives 60 km in 2 hours; how far in 5 hours?"), (2, "Who wrote the play Hamlet?"), (3, "?")]
+    texts = [
+        "So, a test. A car drives 60 km in 2 hours; how far in 5 hours? Say it.", "A car drives 70 km in 3 hours; how far in 4 hours?",
+        "They asked, Who wrote the play Hamlet? Nobody knew.", "Who wrote the play Macbeth?", "",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, False), (2, 2, 1.0, False)}
+
+
 def test_edited_texts_take_the_next_document(spark, odd_docs):
     rows = sorted(known(odd_docs), reverse=True)
     got = {r.doc_id: r for r in fingerprints.edit_resistance(odd_docs.where("doc_id IS NOT NULL")).collect()}
