@@ -25,6 +25,14 @@ SHARE = 0.5
 MAX_BROADCAST_WINDOWS = 2_000_000
 
 NAME, NUMBER, UNIT = "\u0001", "\u0002", "\u0003"
+#: Begins a capitalised word that may be a name or just the first of its sentence.
+FIRST = "\u0004"
+#: Words that begin sentences so often that a capital elsewhere, as in a title, makes no name of them.
+OPENERS = (
+    "a an the this that these those i you he she it we they his her its my our your their there here if when while where "
+    "what which who whose whom why how is are was were do does did can could will would should may must has have had in "
+    "on at by for from to of with as and or but not no yes so then each every all some one two after before during"
+).split()
 UNITS = (
     "mm cm dm m km in ft yd mi inches feet yards miles meters metres kilometers kilometres mg g kg t lb lbs oz grams "
     "kilograms pounds ounces tons ml cl l liters litres gallons ms s sec seconds min minutes h hours days weeks months "
@@ -35,13 +43,15 @@ UNITS = (
 def marked(text: Column) -> Column:
     """``text`` in lower case; each name, number and unit starts with the character of its type.
 
-    A name is a capitalised word that does not begin a sentence; a unit is a
-    unit's word after a number.
+    A name is a capitalised word that does not begin a sentence; one that may
+    begin a sentence starts with ``FIRST``.  A unit is a unit's word after a
+    number.
     """
     numbers = F.regexp_replace(text, "(\\d)[.,](?=\\d)", "$1")
     numbers = F.regexp_replace(numbers, f"(\\d) ?((?i:{'|'.join(UNITS)}))(?![\\p{{L}}\\d])", f"$1 {UNIT}$2")
     text = F.when(text.rlike("\\d"), F.regexp_replace(numbers, "\\d+", f" {NUMBER}$0 ")).otherwise(text)
-    return F.lower(F.regexp_replace(text, " (?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", f" {NAME}"))
+    text = F.regexp_replace(text, " (?<=[\\p{Ll},;] )(?=\\p{Lu}\\p{Ll})", f" {NAME}")
+    return F.lower(F.regexp_replace(text, f"(?=\\p{{Lu}}\\p{{Ll}})(?<![\\p{{L}}{NAME}{UNIT}])", FIRST))
 
 
 def _is_slot(word: Column) -> Column:
@@ -54,10 +64,26 @@ def _joined_hashes(reach: int) -> Column:
 
 
 def marked_words(texts: DataFrame, key: str) -> DataFrame:
-    """``key`` and the marked ``words`` of each text."""
-    return texts.select(key, marked(F.col("text")).alias("marked")).select(
-        key, F.array_remove(F.split("marked", "[^a-z\u0001-\u0003\\p{L}\\p{M}\\p{Nd}]+"), "").alias("words")
+    """``key`` and the marked ``words`` of each text.
+
+    The first word of a sentence is a name where the text has it as a name
+    inside a sentence too.
+    """
+    rows = texts.select(key, marked(F.col("text")).alias("marked")).select(
+        key, F.array_remove(F.split("marked", "[^a-z\u0001-\u0004\\p{L}\\p{M}\\p{Nd}]+"), "").alias("words")
+    )
+    inside = F.filter("words", lambda w: w.startswith(NAME))
+    first = F.transform(F.filter("words", lambda w: w.startswith(FIRST)), lambda w: F.translate(w, FIRST, NAME))
+    openers = F.array(*[F.lit(NAME + w) for w in OPENERS])
+    rows = rows.select(key, "words", F.array_except(F.array_intersect(first, inside), openers).alias("names"))
+    plain = F.transform("words", lambda w: F.when(w.startswith(FIRST), F.translate(w, FIRST, "")).otherwise(w))
+    named = F.transform(
+        "words",
+        lambda w: F.when(~w.startswith(FIRST), w)
+        .when(F.array_contains("names", F.translate(w, FIRST, NAME)), F.translate(w, FIRST, NAME))
+        .otherwise(F.translate(w, FIRST, "")),
     )
+    return rows.select(key, F.when(F.size("names") == 0, plain).otherwise(named).alias("words"))
 
 
 def _exact_hash(start: Column, length: int | Column) -> Column:

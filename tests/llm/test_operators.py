@@ -142,6 +142,14 @@ def test_short_and_number_heavy_items_match_word_for_word(spark):
     assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, False), (2, 2, 1.0, False)}
 
 
+def test_names_that_begin_sentences_can_change(spark):
+    item = "{0} has {1} apples. {0} buys {2} more. {0} eats {3}. How many apples does {0} have?"
+    texts = [item.format("Amy", 7, 4, 1), "In The Hague: " + item.format("Tom", 5, 3, 2), item.format("Amy", 7, 4, 1).replace("does Amy", "does Bob")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = contamination.find_leaks(docs, spark.createDataFrame([(1, item.format("Tom", 5, 3, 2))], "item_id long, text string"))
+    assert {(r.doc_id, r.changed) for r in found.collect()} == {(0, True), (1, False)}
+
+
 def test_edited_texts_take_the_next_document(spark, odd_docs):
     rows = sorted(known(odd_docs), reverse=True)
     got = {r.doc_id: r for r in fingerprints.edit_resistance(odd_docs.where("doc_id IS NOT NULL")).collect()}
