@@ -4,7 +4,8 @@ Every element's density is its characters per tag, lowered by how much of it is
 link text.  Article text sits in elements whose children are dense, so the
 element with the largest sum of child densities marks the article.  The least
 density on its way up to the body is the threshold that neighbouring elements
-must reach to belong to the article too.
+must reach to belong to the article too, each judged by itself; headings
+before or between them come along.
 """
 
 from __future__ import annotations
@@ -53,6 +54,7 @@ ASIDE_NAMES = re.compile(
 )
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 ARTICLES = {"article", "main"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 
 
 def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
@@ -193,19 +195,34 @@ class _Page:
                 counts[parent] += counts[node]
 
     def density(self, node: int) -> float:
+        return self._density(self.chars[node], self.inner[node], self.link_chars[node], self.link_tags[node])
+
+    def _density(self, chars: int, tags: int, linked: int, links: int) -> float:
         """Characters per tag, weighted by a logarithm that falls as links take over."""
-        chars, tags = self.chars[node], self.inner[node]
         if not chars:
             return 0.0
-        linked, links = self.link_chars[node], self.link_tags[node]
         body_share = self.link_chars[0] / max(1, self.chars[0])
         base = math.log(chars / max(1, chars - linked) * linked + body_share * chars + math.e)
         return chars / tags * math.log(chars / max(1, linked) * tags / max(1, links) + 1) / math.log(base + 1)
 
-    def article(self) -> int:
-        """The element holding the main text, or -1 when the page has none."""
+    def _children(self, parent: int) -> list[int]:
+        """The elements with text right inside ``parent``."""
+        found, i = [], parent + 1
+        while i < self.ends[parent]:
+            if self.chars[i]:
+                found.append(i)
+            i = self.ends[i]
+        return found
+
+    def article(self) -> bytearray:
+        """For each element, whether the text blocks right inside it belong to the main text."""
+        kept = bytearray(len(self.tags))
+
+        def keep(node: int) -> None:
+            kept[node : self.ends[node]] = b"\1" * (self.ends[node] - node)
+
         if not self.chars[0]:
-            return -1
+            return kept
         dense = [self.density(i) for i in range(len(self.tags))]
         sums = [0.0] * len(dense)
         for node in range(1, len(dense)):
@@ -216,18 +233,34 @@ class _Page:
             way.append(self.parents[way[-1]])
         named = [i for i in way if self.tags[i] in ARTICLES]
         if named:
-            return named[-1] if self.tags[named[-1]] == "article" or len(named) == 1 else named[-2]
+            keep(named[-1] if self.tags[named[-1]] == "article" or len(named) == 1 else named[-2])
+            return kept
         threshold = min(dense[i] for i in way)
+        with_blocks = {node for node, _ in self.blocks}
+        for node in range(len(dense) - 1, 0, -1):
+            if node in with_blocks:
+                with_blocks.add(self.parents[node])
+        keep(best)
+        whole = True
         for node, parent in zip(way, way[1:], strict=False):
-            rest = self.chars[parent] - self.chars[node]
-            others = [i for i in range(parent + 1, self.ends[parent]) if self.parents[i] == parent and i != node and self.chars[i]]
-            if rest and not all(dense[i] >= threshold for i in others):
-                return node
-        return way[-1]
+            children = self._children(parent)
+            whole = whole and all(dense[i] >= threshold for i in children if i != node)
+            if whole:
+                keep(parent)
+                continue
+            # text between the elements, with its links and emphasis, is judged like an element
+            apart = [i for i in children if i in with_blocks or i == node]
+            counts = (self.chars, self.inner, self.link_chars, self.link_tags)
+            kept[parent] = self._density(*(c[parent] - sum(c[i] for i in apart) for c in counts)) >= threshold
+            good = [i for i in apart if i != node and dense[i] >= threshold]
+            last = max([node, *good])
+            for i in [*good, *(i for i in apart if i < last and self.tags[i] in HEADINGS)]:
+                keep(i)
+        return kept
 
     def main_text(self) -> str:
-        root = self.article()
-        return "\n\n".join(text for node, text in self.blocks if root <= node < self.ends[root]) if root >= 0 else ""
+        kept = self.article()
+        return "\n\n".join(text for node, text in self.blocks if kept[node])
 
 
 def main_text(source: str) -> str:

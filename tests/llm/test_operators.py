@@ -194,11 +194,19 @@ PAGE = """<html><body><header><h1>Site</h1></header><div class="cookie-notice">W
 <script>var t = "</p>";</script></div><div id="comments"><p>I am a reader and I like to comment.</p></div></body>"""
 
 
+SECTIONS = [words(60 + i, 90) for i in range(4)]
+
+
 @pytest.mark.parametrize(
     "source,text",
     [
         (PAGE, "Title\n\nFirst para graph <x> with a link, and more text.\n\none\n\ntwo"),
         ("", ""),
+        (
+            "<body><ul><li><a href=x>Home</a><li><a href=y>News</a></ul><div><h1>A title</h1><div><p>{}<p>{}</div><h2>More</h2>"
+            "<div><p>{}<p>{}</div><div><a href=z>Next</a></div></div><a href=u>Up</a> | <a href=v>Down</a></body>".format(*SECTIONS),
+            "\n\n".join(["A title", *SECTIONS[:2], "More", *SECTIONS[2:]]),
+        ),
         ("plain", "plain"),
         ('<a title="x>open</a> quote', "open quote"),
     ],
