@@ -2,6 +2,7 @@
 
 Lengths fall into reciprocal classes: class ``i`` holds pieces that fit ``i``
 times into a sequence, and each of its sequences takes exactly ``i`` of them.
+The last class holds all shorter pieces, which fill its sequences by their tokens.
 No piece needs to know any other, so workers fill sequences independently.
 Documents may be cut, which is used twice: everything beyond whole sequences is
 split off, and a rest that would waste more than ``SLACK`` tokens of its place
@@ -127,15 +128,20 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     a lost executor cannot change their numbering.
 
     Each class numbers its pieces per writing task, and running totals of the
-    tasks' counts make the numbers continuous.  The last, unfilled sequence of
-    each class is taken apart: those at most ``CLASSES**2 / 2`` pieces are
-    packed together, longest first, in one small task.
+    tasks' counts make the numbers continuous.  The class of short pieces
+    numbers their tokens instead; a sequence takes the pieces that begin in its
+    range, which leaves room for the longest of them.  The last, unfilled
+    sequence of each class is taken apart: those at most ``CLASSES**2 / 2 +
+    capacity`` pieces are packed together, longest first, in one small task.
     """
     numbered = saved(pieces.withColumn("_piece", F.monotonically_increasing_id()), "pieces")
     numbered = numbered.withColumn(
         "_class", F.least(F.lit(CLASSES), F.floor(F.lit(capacity) / F.col("length"))).cast("int")
     ).withColumn("_task", F.shiftright("_piece", 33))
-    counts = numbered.groupBy("_class", "_task").agg(F.count("*").alias("_n"))
+    is_short = F.col("_class") == CLASSES
+    size = F.when(is_short, F.col("length")).otherwise(1)
+    room = F.when(is_short, capacity - capacity // CLASSES + 1).otherwise(F.col("_class"))
+    counts = numbered.groupBy("_class", "_task").agg(F.sum(size).alias("_n"))
     by_class = Window.partitionBy("_class")
     before = counts.select(
         "_class",
@@ -145,11 +151,11 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     )
     in_task = Window.partitionBy("_class", "_task").orderBy("_piece")
     ranked = (
-        numbered.withColumn("_rank", F.row_number().over(in_task) - 1)
+        numbered.withColumn("_rank", F.sum(size).over(in_task.rowsBetween(Window.unboundedPreceding, 0)) - size)
         .join(before, ["_class", "_task"])
         .withColumn("_rank", F.col("_rank") + F.col("_before"))
-        .withColumn("_bin", F.floor(F.col("_rank") / F.col("_class")))
-        .withColumn("_full", F.col("_bin") < F.floor(F.col("_all") / F.col("_class")))
+        .withColumn("_bin", F.floor(F.col("_rank") / room))
+        .withColumn("_full", F.col("_bin") < F.floor(F.col("_all") / room))
     )
     rest = (
         ranked.where(~F.col("_full"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from contactlab.llm import (
     contamination,
@@ -169,6 +170,16 @@ def test_packing_places_every_token_once(spark, odd_docs):
         assert own["length"].sum() == own["doc_tokens"].iloc[0]
 
 
+def test_short_pieces_fill_sequences(spark):
+    packing = pytest.importorskip("contactlab.llm.packing")
+    pieces = spark.range(20_000).select("id", (F.col("id") % 32 + 1).alias("length")).union(spark.range(9_000).select("id", F.lit(1)))
+    rows = packing.pack(pieces).toPandas().sort_values(["sequence_id", "offset"])
+    own = rows.groupby("sequence_id")["length"]
+    assert len(rows) == 29_000 and own.sum().max() <= packing.CAPACITY
+    assert (own.cumsum() - rows["length"] == rows["offset"]).all()
+    assert rows["length"].sum() > 0.95 * packing.CAPACITY * own.ngroups
+
+
 def test_languages_are_told_apart(spark):
     texts = [("de", "der und die nicht eine schön über straße"), ("fr", "le les une être avec été leçon où"), ("en", "the and with this that have from")]
     rows = [(i, " ".join(random.Random(i).choices(t.split(), k=30)), lang) for i in range(60) for lang, t in [texts[i % 3]]]
