@@ -248,6 +248,14 @@ def duplicate_groups(docs: DataFrame, similarity: float = SIMILARITY) -> DataFra
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates, the one with the smallest id."""
-    groups_of = duplicate_groups(docs, similarity).where("doc_id <> group_id").select("doc_id").distinct()
-    return docs.join(groups_of, docs["doc_id"] == groups_of["doc_id"], "left_anti")
+    """``docs`` with one document of each group of near duplicates, the one with the smallest id.
+
+    Rows that repeat both ``doc_id`` and ``text`` count once: one of them stays.
+    Rows without an id all stay.
+    """
+    others = saved(duplicate_groups(docs, similarity).where("doc_id <> group_id").select("doc_id").distinct(), "near-duplicates")
+    kept = docs.join(others, docs["doc_id"] == others["doc_id"], "left_anti")
+    # few ids repeat, if any, so only their rows are compared
+    repeated = saved(docs.where("doc_id IS NOT NULL").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    once = kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_anti")
+    return once.union(kept.join(repeated, kept["doc_id"] == repeated["doc_id"], "left_semi").dropDuplicates(["doc_id", "text"]))

@@ -85,6 +85,14 @@ def test_near_duplicates_share_the_smallest_id(spark, odd_docs):
     assert all(got[i] == i for i in (9, 12, 21, 24, 27, 30, 33, 36)) and got[None] is None
 
 
+def test_repeated_rows_stay_once(spark):
+    one, other = words(70, 100), words(71, 100)
+    rows = [(1, one), (1, one), (2, one), (3, other), (3, words(72, 100)), (3, other), (None, one), (None, one)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = Counter((r.doc_id, r.text) for r in near_duplicates.drop_near_duplicates(docs).collect())
+    assert got == {rows[0]: 1, rows[3]: 1, rows[4]: 1, rows[6]: 2}
+
+
 def test_signatures_estimate_weighted_similarity():
     one, other = b"a b c d e f g " * 40 + words(7, 200).encode(), b"a b c d e f g " * 20 + words(7, 200).encode()
     doc, hashes, counts = near_duplicates.bags([one, other])
