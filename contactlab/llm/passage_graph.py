@@ -1,8 +1,8 @@
-"""Removal of long passages that an earlier document already has, by a compacted De Bruijn graph of its words.
+"""Removal of long passages that an earlier document already has, by paths of word windows.
 
-A window of ``length`` consecutive words is an edge of the graph; two windows
-that overlap in all but one word follow each other.  Consecutive windows with
-one anchor are compacted to a path and travel as one row.  A path whose words
+Two windows of ``length`` consecutive words that overlap in all but one word
+follow each other.  Consecutive windows with one anchor, the smallest run of
+``ANCHOR_WORDS`` words in them by hash, form a path and travel as one row.  A path whose words
 also occur in an earlier document is settled as a whole.  Only where paths with
 one anchor branch are they taken apart again, and the single windows compared.
 """
