@@ -1,8 +1,8 @@
-"""Removal of long byte strings that occur twice, by a depth-limited radix sort of suffixes.
+"""Removal of long byte strings that occur twice, by groups of suffixes that hashes refine.
 
-Only suffixes that agree for ``length`` bytes matter, so they are never ordered
-further.  Each pass splits groups of suffixes by more of their bytes, and those
-left alone drop out:
+Only suffixes that agree for ``length`` bytes matter, so they are grouped and
+never ordered.  Each pass splits groups by hashes of more of their bytes, and
+suffixes left alone drop out:
 
 1. by anchor, the smallest 32-gram of a suffix's first ``length`` bytes;
    consecutive suffixes with one anchor travel as one row, a path;
