@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from contactlab.llm import (
     contamination,
+    filter_audit,
     fingerprints,
     languages,
     line_chunks,
@@ -16,6 +17,7 @@ from contactlab.llm import (
     passage_graph,
     suffix_groups,
     toxicity,
+    url_filter,
 )
 from contactlab.sources.tables import read_table
 
@@ -103,3 +105,32 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near duplicates of every document, named by its smallest id."""
     return near_duplicates.duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters remove from each language's documents, step by step in each of their 120 orders."""
+    return filter_audit.audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+#: Addresses with a settled verdict; where two fit, the longer one holds.
+URL_RULES = {
+    "net/": url_filter.BLOCK,
+    "example.net/en/": url_filter.ALLOW,
+    "example.com/de/": url_filter.BLOCK,
+    "org/fr/": url_filter.ALLOW,
+}
+
+
+#: Words that mark a host as unwanted; the trees learn what addresses with such hosts look like.
+UNWANTED_HOST_WORDS = [
+    "ads", "adult", "bet", "bets", "betting", "casino", "escort", "gambling", "loans", "pharmacy",
+    "pills", "poker", "porn", "sex", "slots", "spam", "viagra", "warez", "xxx",
+]
+
+
+def page_url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the address of every web page is allowed or blocked: by rule, else by trees learned from hosts with unwanted words."""
+    urls = read_table(spark, data_dir, "pages").select("page_id", "url")
+    labelled = urls.select("url", url_filter.has_host_word("url", UNWANTED_HOST_WORDS).cast("int").alias("blocked"))
+    judged = url_filter.judge(urls, URL_RULES, labelled)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "blocked_probability")
