@@ -59,19 +59,21 @@ def _suffix(host: Column, path: Column) -> Column:
 
 def _entropy(text: Column) -> Column:
     """Bits per character of ``text``."""
-    letters = F.split(text, "")
-    counts = F.transform(F.array_distinct(letters), lambda c: F.size(F.filter(letters, lambda x: x == c)).cast("double"))
-    n = F.greatest(F.length(text), F.lit(1))
-    return F.aggregate(counts, F.lit(0.0), lambda total, k: total - k / n * F.log2(k / n))
+
+    def bits(letters: Column) -> Column:
+        counts = F.transform(F.array_distinct(letters), lambda c: F.size(F.filter(letters, lambda x: x == c)).cast("double"))
+        return F.aggregate(counts, F.lit(0.0), lambda total, k: total - k / F.size(letters) * F.log2(k / F.size(letters)))
+
+    # the letters go in as a variable, so they are split once and not once for each letter
+    return F.transform(F.array(F.split(text, "")), bits)[0]
 
 
 def _share(text: Column, pattern: str) -> Column:
     return F.regexp_count(text, F.lit(pattern)) / F.greatest(F.length(text), F.lit(1))
 
 
-def lexical_features(url: Column, host: Column, path: Column) -> dict[str, Column]:
+def lexical_features(url: Column, host: Column, path: Column, query: Column) -> dict[str, Column]:
     """Numbers that describe the form of an address."""
-    query = F.regexp_extract(url, r"\?([^#]*)", 1)
     return {
         "url_length": F.length(url),
         "host_length": F.length(host),
@@ -98,13 +100,14 @@ class UrlModel(NamedTuple):
 
 def _assembled(urls: DataFrame, suffixes: dict[str, float], prior: float) -> DataFrame:
     """Each row of ``urls`` as the struct ``row``, so its columns clash with none added here, and its ``features``."""
-    url = F.coalesce(F.col("url").cast("string"), F.lit(""))
-    host, path = host_of(url), path_of(url)
+    parts = urls.select(F.struct("*").alias("row"), F.coalesce(F.col("url").cast("string"), F.lit("")).alias("url"))
+    url, host, path, query = F.col("url"), F.col("host"), F.col("path"), F.col("query")
+    parts = parts.select("*", host_of(url).alias("host"), path_of(url).alias("path"), F.regexp_extract(url, r"\?([^#]*)", 1).alias("query"))
     known = F.lit(None).cast("double")
     if suffixes:
         known = F.try_element_at(F.create_map(*[F.lit(x) for pair in suffixes.items() for x in pair]), _suffix(host, path))
-    features = lexical_features(url, host, path) | {"suffix_share": F.coalesce(known, F.lit(prior))}
-    named = urls.select(F.struct("*").alias("row"), *[value.cast("double").alias(name) for name, value in features.items()])
+    features = lexical_features(url, host, path, query) | {"suffix_share": F.coalesce(known, F.lit(prior))}
+    named = parts.select("row", *[value.cast("double").alias(name) for name, value in features.items()])
     return VectorAssembler(inputCols=list(features), outputCol="features").transform(named).select("row", "features")
 
 
