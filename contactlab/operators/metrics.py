@@ -15,13 +15,17 @@ a small per-range table.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from contactlab.operators.ranges import quantile_edges, range_of
+
 ROC_BUCKETS = 1024
 QUANTILE_ERROR = 1e-3
-AUC_BINS = 10_000
+AUC_BINS = 500
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -107,10 +111,6 @@ def binary_eligible(score: str, label: str) -> Column:
     return F.col(label).isin(0, 1) & F.col(score).isNotNull() & ~F.isnan(F.col(score))
 
 
-def _bucket(score: Column, buckets: int) -> Column:
-    return F.least(F.greatest(F.floor(score * F.lit(buckets)), F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
 def score_splits(df: DataFrame, score: Column, buckets: int = ROC_BUCKETS) -> list[float]:
     """Range edges at approximate quantiles of ``score``, open at both ends."""
     probs = [i / buckets for i in range(1, buckets)]
@@ -224,17 +224,59 @@ def roc_auc(df: DataFrame, group: list, score: str = "score", label: str = "labe
     )
 
 
-def binned_auc(df: DataFrame, group: list, score: str = "score", label: str = "label", bins: int = AUC_BINS) -> DataFrame:
-    """Approximate rank area from a fixed histogram of scores per group.
+def roc_auc_intervals(df: DataFrame, group: list, score: str = "score", label: str = "label", z: float = 1.96) -> DataFrame:
+    """Exact rank area per group with its standard error and confidence interval.
+
+    A row's placement is the share of the other class that it is ranked right
+    against, ties half.  The area is the mean placement of the positives, and
+    its variance is the sum of each class's placement variance over its rows.
+    Columns: group..., n_pos, n_neg, auc, std_error, ci_low, ci_high.  ``auc``
+    is NULL without both classes, the last three with fewer than two rows of
+    either.
+    """
+    pts = roc_points(df, group, score, label)
+    of_pos = F.try_divide(F.col("n_neg") - F.col("fp") + F.col("neg") / 2, F.col("n_neg"))
+    of_neg = F.try_divide(F.col("tp") - F.col("pos") / 2, F.col("n_pos"))
+    pts = pts.select(*group, "pos", "neg", "n_pos", "n_neg", of_pos.alias("of_pos"), of_neg.alias("of_neg"))
+    # both classes share the mean placement, so deviations are taken from it once it is known
+    mean = F.try_divide(F.sum(F.col("pos") * F.col("of_pos")), F.first("n_pos"))
+    means = pts.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(mean.alias("auc"))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group])
+
+    def variance(n: str, placement: str, total: str) -> Column:
+        squares = F.sum(F.col(n) * (F.col(placement) - F.col("auc")) ** 2)
+        return F.when(F.first(total) > 1, F.try_divide(squares, F.first(total) - 1))
+
+    agg = pts.join(means, same).groupBy(*group).agg(
+        F.first("n_pos").alias("n_pos"),
+        F.first("n_neg").alias("n_neg"),
+        F.first("auc").alias("auc"),
+        variance("pos", "of_pos", "n_pos").alias("v1"),
+        variance("neg", "of_neg", "n_neg").alias("v0"),
+    )
+    error = F.sqrt(F.col("v1") / F.col("n_pos") + F.col("v0") / F.col("n_neg"))
+    return agg.select(*group, "n_pos", "n_neg", F.when(F.col("n_neg") > 0, F.col("auc")).alias("auc"), error.alias("std_error")).withColumns(
+        {"ci_low": F.col("auc") - z * F.col("std_error"), "ci_high": F.col("auc") + z * F.col("std_error")}
+    )
+
 
-    Rows count as in ``roc_auc``; every group of ``df`` appears.
-    Memory per group is ``bins`` counters whatever the number of rows; pairs
-    inside one bin count half, so the error is at most half the share of
-    positive-negative pairs that share a bin (none when scores are given to
-    three decimals and ``bins`` is at least 1000).
+def binned_auc(df: DataFrame, group: list, score: str = "score", label: str = "label", bins: int = AUC_BINS) -> DataFrame:
+    """Approximate rank area from a histogram of scores per group.
+
+    Rows count as in ``roc_auc``; every group of ``df`` appears.  Bins end at
+    the group's own ``bins``-quantiles of the scores of each class, found by a
+    sketch, so crowded or very small scores are told apart like any others.
+    Memory per group is that sketch and two counters per bin, whatever the
+    number of rows.  Pairs inside one bin count half; a bin holds about
+    1/``bins`` of either class beside the rows that share its upper edge, so
+    the error is about 1/``bins`` at most.
     """
     ok = binary_eligible(score, label)
-    hist = df.groupBy(*group, F.when(ok, _bucket(F.col(score), bins)).alias("bin")).agg(
+    of_class = [F.when(ok & (F.col(label) == value), F.col(score).cast("double")) for value in (0, 1)]
+    edges = df.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(quantile_edges(of_class, bins).alias("_edges"))
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group])
+    binned = df.join(F.broadcast(edges), same).withColumn("bin", F.when(ok, range_of("_edges", F.col(score))))
+    hist = binned.groupBy(*group, "bin").agg(
         F.count_if(ok & (F.col(label) == 1)).alias("pos"), F.count_if(ok & (F.col(label) == 0)).alias("neg")
     )
     below = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)

@@ -176,5 +176,37 @@ FROM runs LEFT JOIN a USING (run_id)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area of each contact run from a bounded histogram of its scores."""
+    """ROC area of each contact run from a bounded histogram of its scores, within 0.005 of the exact one."""
     return metrics.binned_auc(_contact_rows(spark, data_dir), ["run_id"])
+
+
+def roc_auc_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC area of each contact run with its standard error and 95 % confidence interval."""
+    return metrics.roc_auc_intervals(_contact_rows(spark, data_dir), ["run_id"])
+
+
+ROC_AUC_INTERVALS_SQL = """
+WITH runs AS (SELECT DISTINCT run_id FROM model_outputs WHERE task = 'contact'),
+e AS (
+  SELECT run_id, score, label FROM model_outputs
+  WHERE task = 'contact' AND label IN (0, 1) AND score IS NOT NULL AND NOT isnan(score)
+), s AS (
+  SELECT run_id, score, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label = 0) AS neg
+  FROM e GROUP BY ALL
+), c AS (
+  SELECT *, sum(pos) OVER r AS p, sum(neg) OVER r AS n,
+         sum(neg) OVER (r ORDER BY score) - neg / 2.0 AS neg_below, p - sum(pos) OVER (r ORDER BY score) + pos / 2.0 AS pos_above
+  FROM s WINDOW r AS (PARTITION BY run_id)
+), placed AS (
+  SELECT e.run_id, e.label, CASE WHEN e.label = 1 THEN neg_below / nullif(n, 0) ELSE pos_above / nullif(p, 0) END AS placement
+  FROM e JOIN c USING (run_id, score)
+), a AS (
+  SELECT run_id, count(*) FILTER (WHERE label = 1) AS n_pos, count(*) FILTER (WHERE label = 0) AS n_neg,
+         avg(placement) FILTER (WHERE label = 1) AS auc,
+         sqrt(var_samp(placement) FILTER (WHERE label = 1) / n_pos + var_samp(placement) FILTER (WHERE label = 0) / n_neg) AS std_error
+  FROM placed GROUP BY run_id
+)
+SELECT run_id, coalesce(n_pos, 0) AS n_pos, coalesce(n_neg, 0) AS n_neg, auc, std_error,
+       auc - 1.96 * std_error AS ci_low, auc + 1.96 * std_error AS ci_high
+FROM runs LEFT JOIN a USING (run_id)
+"""

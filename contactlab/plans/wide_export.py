@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from contactlab.columns import CLASS_FILE_COLUMNS, FEATURES, FOREST_MAX_CATEGORIES, WIDE_POSITIONS
 from contactlab.operators import profile
+from contactlab.operators.correlation import correlations_with
 from contactlab.operators.features import zero_first_codes
 from contactlab.operators.sketches import approx_distinct
 from contactlab.runtime import fresh_path
@@ -157,3 +158,26 @@ SELECT "PSSM_r2_minus1_V", "AA_freq_global_F", "PSSM_r2_3_R", "PSSM_r1_0_Q",
        "PSSM_r1_minus1_H", "PSSM_central_1_I"
 FROM pair_wide
 """
+
+
+def rank_wide_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All features of the wide export by the strength of their correlation with the class, its last column."""
+    wide = _wide(spark, data_dir)
+    *features, target = wide.columns
+    return correlations_with(wide.where(F.col(target).isin(0, 1)), target, features)
+
+
+#: Without the rank, which rounding may swap between equally strong features.
+WIDE_CORRELATIONS_SQL = """
+WITH cells AS (
+  UNPIVOT (SELECT class AS y, CAST(COLUMNS(* EXCLUDE (class)) AS DOUBLE) FROM pair_wide WHERE class IN (0, 1))
+  ON COLUMNS(* EXCLUDE (y)) INTO NAME column_name VALUE x
+), found AS (
+  SELECT column_name, count(*) AS n_used,
+         CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(x, y) END AS correlation
+  FROM cells WHERE isfinite(x) GROUP BY column_name
+)
+SELECT CAST(c.column_index - 1 AS INTEGER) AS position, c.column_name, coalesce(n_used, 0) AS n_used, correlation
+FROM duckdb_columns() c LEFT JOIN found USING (column_name)
+WHERE c.table_name = 'pair_wide' AND c.column_name <> 'class'
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
@@ -27,3 +27,10 @@ def work_root(spark: SparkSession) -> str:
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A path under ``work_root`` that no earlier run has used."""
     return f"{work_root(spark)}/contactlab/{name}-{uuid.uuid4().hex[:16]}"
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a table under ``work_root`` and read it back, so later passes don't compute it again."""
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
