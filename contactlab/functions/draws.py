@@ -18,6 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+#: Random bits in a draw: as many as a double holds exactly.
+DRAW_BITS = 53
+
+
 def derived_seed(seed: int, purpose: str) -> int:
     """A 63-bit seed specific to ``purpose``."""
     return (zlib.crc32(purpose.encode()) * 1_000_003 + seed * 7_919) % (2**63 - 1)
@@ -33,6 +37,11 @@ def uniform(df: DataFrame, seed: int, purpose: str) -> Column:
     return keyed_uniform(place, seed, purpose)
 
 
+def whole_draw(df: DataFrame, seed: int, purpose: str) -> Column:
+    """``uniform`` as a whole number of ``DRAW_BITS`` bits, for exact comparisons."""
+    return (uniform(df, seed, purpose) * F.lit(float(1 << DRAW_BITS))).cast("long")
+
+
 def keyed_uniform(key: list[str], seed: int, purpose: str) -> Column:
     """A uniform draw in [0, 1) computed from the row's key, seed and purpose.
 

@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.feature import IndexToString, StringIndexer, VectorAssembler, VectorIndexer
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import DEFAULT_SEED, FOREST_DEPTH, FOREST_MAX_CATEGORIES, FOREST_TREES
@@ -88,6 +89,11 @@ def fit_forest(
     return Pipeline(stages=stages).fit(data)
 
 
+def probability_of_class_1() -> Column:
+    """Probability of class 1 in rows that a forest on 0/1 labels has transformed."""
+    return vector_to_array(F.col("probability"))[1]
+
+
 def describe_trees(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """One row per tree: tree_index, depth, n_nodes, weight."""
     rf = forest_of(model)

@@ -14,8 +14,9 @@ numbers, so it travels inside the plan as literals.
 
 from __future__ import annotations
 
+import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +33,14 @@ class NaiveBayesModel:
     ranges: FeatureRanges
     smoothing: float
 
+    def to_json(self) -> str:
+        return json.dumps(asdict(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> NaiveBayesModel:
+        values = json.loads(text)
+        return cls(**values | {"ranges": FeatureRanges(**values["ranges"])})
+
     @property
     def features(self) -> list[str]:
         return self.ranges.features

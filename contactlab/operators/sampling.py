@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactlab.functions.draws import keyed_uniform, uniform
+from contactlab.functions.draws import DRAW_BITS, keyed_uniform, uniform
 
 SAMPLE_DRAW = "_sample_u"
 SPLIT_DRAW = "_split_u"
@@ -142,3 +142,34 @@ def random_split(
     drawn = with_draw(df, SPLIT_DRAW, seed, purpose, key)
     tagged = drawn.withColumn("split", split_column(F.col(SPLIT_DRAW), list(weights), list(names)))
     return tagged.select("split", *df.columns)
+
+
+def among_smallest(df: DataFrame, draws: list[str], n: int) -> Column:
+    """Condition that holds for exactly ``n`` rows of ``df``: those with the smallest draws.
+
+    ``draws`` names columns of whole random numbers below ``2**DRAW_BITS``; each
+    decides between rows that the ones before it leave equal.  The ``n``-th
+    smallest draw is found by counting rows by the leading 16 bits, then by the
+    next 16 within the slot it fell in, and so on: a few passes that return
+    at most 65,536 counts each, whatever the number of rows.
+    """
+    if n <= 0:
+        return F.lit(False)
+    if not draws:
+        raise ValueError("the draws leave rows equal, so no exact number of them can be chosen")
+    draw, low, bits = F.col(draws[0]), 0, DRAW_BITS
+    while True:
+        step = max(bits - 16, 0)
+        inside = df.where((draw >= low) & (draw < low + (1 << bits)))
+        slots = inside.groupBy(F.shiftright(draw - low, step).alias("slot")).count().orderBy("slot").collect()
+        for slot in slots:
+            if slot["count"] > n:
+                break
+            n -= slot["count"]
+            if n == 0:
+                return draw < low + ((slot.slot + 1) << step)
+        else:
+            return F.lit(True)
+        low, bits = low + (slot.slot << step), step
+        if bits == 0:
+            return (draw < low) | ((draw == low) & among_smallest(df.where(draw == low), draws[1:], n))

@@ -14,7 +14,8 @@ naive_bayes_multiclass_job        raw target       stratified by target     mult
 forest_banded_job                 target band      stratified by target     forest pipeline (MLlib)
 ================================  ===============  =======================  ============================
 
-Each job returns a report of (item, detail, value) rows.  The input is read
+Each job returns a report of (item, detail, value) rows and keeps its fitted
+MLlib pipeline (see ``operators.kept_models``).  The input is read
 with both random draws (sampling, splitting) attached in the scan, so every
 pass over it sees the same rows in the same parts.  Passes: one profile
 aggregate (NULLs, distinct values, class counts and validity, from one value
@@ -45,6 +46,7 @@ from contactlab.columns import (
 from contactlab.functions.labels import band, binarize
 from contactlab.functions.predicates import all_usable
 from contactlab.operators import forest, logistic, metrics, profile
+from contactlab.operators.kept_models import keep_model
 from contactlab.operators.naive_bayes import class_feature_stats, model_from_stats
 from contactlab.operators.sampling import (
     SAMPLE_DRAW,
@@ -72,6 +74,12 @@ class JobResult:
     model: object = None
 
 
+def _kept(spark: SparkSession, result: JobResult, name: str) -> DataFrame:
+    """The job's report, after its fitted pipeline was saved and listed under ``name``."""
+    keep_model(spark, result.model, name)
+    return result.report
+
+
 @dataclass
 class Profile:
     rows_in: int
@@ -225,7 +233,7 @@ def _auc_items(scored: DataFrame, score: Column, label: str) -> list[tuple]:
 
 def logistic_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Report of profiling, undersampling at the contact share, an 80/20 split and the preset logistic fit on Class: coefficients, objective per iteration, train and test ROC area."""
-    return run_logistic_class(read_table(spark, data_dir, "pair_class"), seed).report
+    return _kept(spark, run_logistic_class(read_table(spark, data_dir, "pair_class"), seed), "class-logistic-job")
 
 
 def run_logistic_class(
@@ -282,7 +290,7 @@ def _evaluate(test: DataFrame, prediction: Column, label: str, n_train: int) ->
 
 def forest_class_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Report of undersampling, an 80/20 split and a 10-tree depth-5 forest on the indexed Class: held-out accuracy, error and forest shape."""
-    return run_forest_class(read_table(spark, data_dir, "pair_class"), seed).report
+    return _kept(spark, run_forest_class(read_table(spark, data_dir, "pair_class"), seed), "class-forest-job")
 
 
 def run_forest_class(
@@ -337,7 +345,7 @@ def _score_setup(feed: DataFrame, seed: int, label: Column | None, label_name: s
 
 def logistic_threshold_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Report of stratified downsampling of the feed, the target binarized at -5 and the preset logistic fit: coefficients, coefficient matrix, history, ROC areas."""
-    return run_logistic_threshold(read_table(spark, data_dir, "pair_score"), seed).report
+    return _kept(spark, run_logistic_threshold(read_table(spark, data_dir, "pair_score"), seed), "threshold-logistic-job")
 
 
 def run_logistic_threshold(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:
@@ -376,7 +384,7 @@ def run_naive_bayes_multiclass(feed: DataFrame, seed: int = DEFAULT_SEED, smooth
 
 def forest_banded_job(spark: SparkSession, data_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """Report of stratified downsampling, six target bands and a 10-tree depth-5 forest: held-out accuracy, error and forest shape."""
-    return run_forest_banded(read_table(spark, data_dir, "pair_score"), seed).report
+    return _kept(spark, run_forest_banded(read_table(spark, data_dir, "pair_score"), seed), "banded-forest-job")
 
 
 def run_forest_banded(feed: DataFrame, seed: int = DEFAULT_SEED) -> JobResult:

@@ -11,13 +11,13 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import CLASS, FEATURES, NB_SMOOTHING_CLASS, NB_SMOOTHING_MULTICLASS, PAIR_KEY, SCORE_FEATURES, SCORE_TARGET
 from contactlab.functions.predicates import all_usable
 from contactlab.operators import forest, logistic
+from contactlab.operators.kept_models import keep_model
 from contactlab.operators.naive_bayes import NaiveBayesModel, fit_scaled_naive_bayes
 from contactlab.reporting import report_left_out
 from contactlab.sources.tables import read_table
@@ -187,8 +187,10 @@ def contact_logistic(spark: SparkSession, data_dir: str):
 
 
 def logistic_fit_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weights of the preset elastic-net logistic model of Class, on the raw feature scale."""
-    return logistic.weights(spark, contact_logistic(spark, data_dir), FEATURES)
+    """Weights of the preset elastic-net logistic model of Class, on the raw feature scale; the model is kept as ``contact-logistic``."""
+    model = contact_logistic(spark, data_dir)
+    keep_model(spark, model, "contact-logistic")
+    return logistic.weights(spark, model, FEATURES)
 
 
 def logistic_objective_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,8 +212,9 @@ def contact_forest(spark: SparkSession, data_dir: str):
 
 
 def forest_fit_contact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Depth and node count of each tree of the preset contact forest."""
+    """Depth and node count of each tree of the preset contact forest, which is kept as ``contact-forest``."""
     model = contact_forest(spark, data_dir)
+    keep_model(spark, model, "contact-forest")
     log.info("forest shape: %s", forest.shape(model))
     return forest.describe_trees(spark, model)
 
@@ -220,9 +223,7 @@ def forest_predict_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Contact probability and predicted class of each scorable feed pair (random forest)."""
     model = contact_forest(spark, data_dir)
     scored = model.transform(feed_rows(spark, data_dir).select(*PAIR_KEY, "computed_at", *FEATURES))
+    probability = forest.probability_of_class_1()
     return scored.select(
-        *PAIR_KEY,
-        "computed_at",
-        vector_to_array(F.col("probability"))[1].alias("prob_contact"),
-        F.col("prediction").cast("int").alias("prediction"),
+        *PAIR_KEY, "computed_at", probability.alias("prob_contact"), (probability > 0.5).cast("int").alias("prediction")
     )

@@ -8,7 +8,8 @@ from pyspark.sql import types as T
 
 from contactlab.sources.csv_files import MALFORMED
 
-from contactlab.streaming.sinks import JobFolders, finish, read_output
+from contactlab.runtime import read_output
+from contactlab.streaming.sinks import JobFolders, finish
 
 
 def ingest_csv_folder(

@@ -15,7 +15,8 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -23,8 +24,10 @@ from pyspark.sql.streaming import StreamingQuery
 from contactlab.columns import FEATURES, PAIR_KEY, SCORE_TARGET
 from contactlab.functions.calendar import seconds_between, utc_date
 from contactlab.functions.predicates import all_usable, first_failure, usable
+from contactlab.operators import forest
 from contactlab.operators.naive_bayes import NaiveBayesModel
-from contactlab.streaming.sinks import JobFolders, finish, read_output
+from contactlab.runtime import read_output
+from contactlab.streaming.sinks import JobFolders, finish
 
 # Time past any real one; a row carrying it closes the event-time windows of a
 # replayed, finished feed and is never counted.
@@ -128,16 +131,30 @@ def score_contacts(feed: DataFrame, model: NaiveBayesModel, folders: JobFolders,
     ``outcome=skipped`` and no prediction, so they can be counted.
     """
     ok = all_usable(feed, FEATURES)
-    scored = feed.select(
+    return _append_scores(feed, ok, model.probability_of_label(1), model.predicted_label().cast("int"), folders, once)
+
+
+def _append_scores(rows: DataFrame, ok: Column, probability: Column, prediction: Column, folders: JobFolders, once: bool) -> list:
+    scored = rows.select(
         *PAIR_KEY,
         "computed_at",
-        F.when(ok, model.probability_of_label(1)).alias("prob_contact"),
-        F.when(ok, model.predicted_label().cast("int")).alias("prediction"),
+        F.when(ok, probability).alias("prob_contact"),
+        F.when(ok, prediction).alias("prediction"),
         F.when(ok, F.lit("scored")).otherwise(F.lit("skipped")).alias("outcome"),
     )
     return finish([_append(scored, folders, "scored", once, ["outcome"])], once)
 
 
+def score_contacts_by_forest(feed: DataFrame, model: PipelineModel, folders: JobFolders, once: bool = True) -> list:
+    """Append forest contact predictions of every scorable feed row; others are written as in ``score_contacts``."""
+    ok = all_usable(feed, FEATURES)
+    # the forest takes no missing values; rows that have any pass through it as zeros and lose their score
+    filled = [F.when(ok, F.col(f)).otherwise(F.lit(0)).alias(f) for f in FEATURES]
+    passed = model.transform(feed.select(*PAIR_KEY, "computed_at", ok.alias("_ok"), *filled))
+    probability = forest.probability_of_class_1()
+    return _append_scores(passed, F.col("_ok"), probability, (probability > 0.5).cast("int"), folders, once)
+
+
 PREDICTION_SCHEMA = T.StructType(
     [
         T.StructField("protein_id", T.LongType()),

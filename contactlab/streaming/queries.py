@@ -7,18 +7,25 @@ functions again with the same folder resumes from the checkpoints.
 
 from __future__ import annotations
 
+import logging
+import uuid
 from collections.abc import Callable
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_naive_bayes
-from contactlab.runtime import fresh_path
+from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_forest, contact_naive_bayes
+from contactlab.operators.naive_bayes import NaiveBayesModel
+from contactlab.runtime import fresh_path, read_output
 from contactlab.sources.tables import read_table, stream_table, table_schema
 from contactlab.streaming import feed_jobs
-from contactlab.streaming.sinks import JobFolders, read_output
+from contactlab.streaming.sinks import JobFolders
+
+log = logging.getLogger(__name__)
 
 CLOSED_SCHEMA = StructType([StructField("file", StringType())])
+MODEL_SCHEMA = StructType([StructField("model", StringType())])
 
 
 def _feed_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -100,12 +107,31 @@ def stream_hourly_target_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return counts
 
 
+def fitted_once(spark: SparkSession, folders: JobFolders, fit: Callable[[], str]) -> str:
+    """What ``fit`` returned when the job first started: a model as text, or the path where it is saved.
+
+    It is written to the job's folder before the first row is scored, so a job
+    that starts again scores with the same model, whatever has become of the
+    rows it was fitted on.
+    """
+    stored = read_output(spark, folders.output("model"), MODEL_SCHEMA)
+    if stored.isEmpty():
+        spark.createDataFrame([(fit(),)], MODEL_SCHEMA).write.mode("append").parquet(folders.output("model"))
+        stored = read_output(spark, folders.output("model"), MODEL_SCHEMA)
+    return stored.first().model
+
+
+def _scored(spark: SparkSession, folders: JobFolders) -> DataFrame:
+    scored, skipped = feed_jobs.predictions(spark, folders)
+    log.info("contact scoring: %d rows left unscored", skipped.first().n_skipped)
+    return scored
+
+
 def run_contact_scoring(spark: SparkSession, data_dir: str, folders: JobFolders) -> DataFrame:
     """Run (or resume) contact scoring in ``folders``; its predictions so far."""
-    model = contact_naive_bayes(spark, data_dir)
-    feed_jobs.score_contacts(_feed_stream(spark, data_dir), model, folders)
-    scored, _ = feed_jobs.predictions(spark, folders)
-    return scored
+    stored = fitted_once(spark, folders, lambda: contact_naive_bayes(spark, data_dir).to_json())
+    feed_jobs.score_contacts(_feed_stream(spark, data_dir), NaiveBayesModel.from_json(stored), folders)
+    return _scored(spark, folders)
 
 
 def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +139,26 @@ def stream_contact_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_contact_scoring(spark, data_dir, JobFolders(fresh_path(spark, "contact-scoring")))
 
 
+def run_forest_scoring(
+    spark: SparkSession, data_dir: str, folders: JobFolders, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Run (or resume) contact scoring by the forest in ``folders``; its predictions so far."""
+
+    def fit() -> str:
+        path = folders.output(f"forests/{uuid.uuid4().hex[:16]}")
+        contact_forest(spark, data_dir).write().save(path)
+        return path
+
+    model = PipelineModel.load(fitted_once(spark, folders, fit))
+    feed_jobs.score_contacts_by_forest(_feed_stream(spark, data_dir, max_files_per_trigger), model, folders)
+    return _scored(spark, folders)
+
+
+def stream_contact_scoring_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Random forest contact predictions appended as the feed streams in."""
+    return run_forest_scoring(spark, data_dir, JobFolders(fresh_path(spark, "forest-scoring")))
+
+
 def run_null_monitor(
     spark: SparkSession,
     data_dir: str,

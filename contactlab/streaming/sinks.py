@@ -4,10 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 
 @dataclass
@@ -40,13 +37,3 @@ def finish(queries: list[StreamingQuery], once: bool) -> list[StreamingQuery]:
         for q in queries:
             run_to_end(q)
     return queries
-
-
-def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """What a job has written to ``path``, or no rows before its first batch; other read errors are raised."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return spark.createDataFrame([], schema)
