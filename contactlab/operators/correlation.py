@@ -23,12 +23,13 @@ def correlations_with(df: DataFrame, target: str, names: list[str]) -> DataFrame
     # NaN ranks above infinity, so both comparisons leave it out
     finite = [(F.col(c) > F.lit(float("-inf"))) & (F.col(c) < F.lit(float("inf"))) for c in ("x", "y")]
     varies = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    strength = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     found = (
         cells.where(finite[0] & finite[1])
         .groupBy("position")
         .agg(
             F.count(F.lit(1)).alias("n_used"),
-            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.corr("x", "y")))).alias("correlation"),
+            F.when(varies, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), strength))).alias("correlation"),
         )
     )
     strongest = Window.orderBy(F.abs("correlation").desc_nulls_last(), "position")

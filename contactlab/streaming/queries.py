@@ -19,7 +19,7 @@ from contactlab.plans.models import CONTACT_PREDICTIONS_FOR_FEED_SQL, contact_fo
 from contactlab.operators.naive_bayes import NaiveBayesModel
 from contactlab.runtime import fresh_path, read_output
 from contactlab.sources.tables import read_table, stream_table, table_schema
-from contactlab.streaming import feed_jobs
+from contactlab.streaming import feed_jobs, latest_pairs
 from contactlab.streaming.sinks import JobFolders
 
 log = logging.getLogger(__name__)
@@ -191,6 +191,28 @@ def stream_late_rows_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_late_rows(spark, data_dir, JobFolders(fresh_path(spark, "late-rows")))
 
 
+def run_latest_pairs(
+    spark: SparkSession, data_dir: str, folders: JobFolders, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Bring (or go on bringing) the table of newest pair features in ``folders`` up to date; the table so far."""
+    latest_pairs.keep_latest_pairs(_feed_stream(spark, data_dir, max_files_per_trigger), folders)
+    return latest_pairs.latest_pairs(spark, folders, table_schema(spark, data_dir, "pair_score"))
+
+
+def stream_latest_pair_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest feed row of each residue pair, whatever order rows arrive in."""
+    return run_latest_pairs(spark, data_dir, JobFolders(fresh_path(spark, "latest-pairs")))
+
+
+STREAM_LATEST_PAIR_FEATURES_SQL = """
+SELECT * FROM pair_score
+QUALIFY row_number() OVER (
+  PARTITION BY protein_id, res_i, res_j
+  ORDER BY computed_at DESC NULLS LAST, landed_at DESC NULLS LAST, PSSM_r2_minus1_V DESC NULLS LAST,
+           AA_freq_global_F DESC NULLS LAST, PSSM_r2_3_R DESC NULLS LAST, PSSM_r1_0_Q DESC NULLS LAST,
+           PSSM_r1_minus1_H DESC NULLS LAST, PSSM_central_1_I DESC NULLS LAST) = 1
+"""
+
 STREAM_SCORE_INGEST_SQL = """
 SELECT * FROM pair_score
 WHERE computed_at IS NOT NULL AND PSSM_r2_minus1_V IS NOT NULL AND AA_freq_global_F IS NOT NULL

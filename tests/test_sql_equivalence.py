@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from contactlab.plans import class_file, model_runs, models, quality, score_feed, wide_export
+from contactlab.plans import class_file, contact_maps, drift, model_runs, models, quality, score_feed, training_sets, wide_export
 from contactlab.streaming import queries as streams
 from tests.conftest import duck_for
 from tests.helpers import bag
@@ -58,6 +58,11 @@ CASES = [
     (models.contact_predictions_for_feed, models.CONTACT_PREDICTIONS_FOR_FEED_SQL),
     (models.naive_bayes_fit_multiclass, models.NAIVE_BAYES_FIT_MULTICLASS_SQL),
     (streams.stream_contact_scoring, streams.STREAM_CONTACT_SCORING_SQL),
+    (streams.stream_latest_pair_features, streams.STREAM_LATEST_PAIR_FEATURES_SQL),
+    (drift.feature_drift_by_month, drift.FEATURE_DRIFT_BY_MONTH_SQL),
+    (model_runs.roc_auc_intervals, model_runs.ROC_AUC_INTERVALS_SQL),
+    (contact_maps.top_contact_precision, contact_maps.TOP_CONTACT_PRECISION_SQL),
+    (training_sets.clean_class_file, training_sets.CLEAN_CLASS_FILE_SQL),
 ]
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from contactlab.plans import models
 from contactlab.sources.tables import read_table, table_schema
-from contactlab.streaming import feed_jobs
+from contactlab.streaming import feed_jobs, latest_pairs
 from contactlab.streaming import queries as streams
 from contactlab.streaming.csv_ingest import ingest_csv_folder, ingested_table
 from contactlab.streaming.sinks import JobFolders
@@ -217,3 +217,49 @@ def test_hourly_counts_resume_and_refuse_files_after_closing(spark, small, tmp_p
     feed.where(half == 0).coalesce(1).write.mode("append").parquet(f"{data}/pair_score.parquet")
     with pytest.raises(ValueError, match="closed"):
         streams.run_hourly_counts(spark, data, f)
+
+
+@pytest.fixture
+def odd_feed_in_files(spark, odd, tmp_path):
+    """The tables with a feed that lands in several files."""
+    read_table(spark, odd, "pair_class").write.parquet(str(tmp_path / "pair_class.parquet"))
+    read_table(spark, odd, "pair_score").repartition(7).write.parquet(str(tmp_path / "pair_score.parquet"))
+    return str(tmp_path)
+
+
+def test_restarted_scoring_keeps_its_model(spark, small, odd_feed_in_files):
+    for run in (streams.run_forest_scoring, streams.run_contact_scoring):
+        f = folders()
+        before = run(spark, odd_feed_in_files, f).collect()
+        # the rows that the model was fitted on change, and more of the feed lands
+        changed = read_table(spark, small, "pair_class").withColumn("Class", 1 - F.col("Class")).collect()
+        schema = table_schema(spark, small, "pair_class")
+        spark.createDataFrame(changed, schema).write.mode("overwrite").parquet(odd_feed_in_files + "/pair_class.parquet")
+        late = read_table(spark, odd_feed_in_files, "pair_score").limit(200).collect()
+        spark.createDataFrame(late, table_schema(spark, small, "pair_score")).write.mode("append").parquet(odd_feed_in_files + "/pair_score.parquet")
+        after = run(spark, odd_feed_in_files, f).collect()
+        seen = {bag([r])[0] for r in before}
+        assert len(before) < len(after) <= len(before) + 200
+        assert all(bag([r])[0] in seen for r in after)
+
+
+def test_forest_stream_scores_the_rows_that_naive_bayes_scores(spark, odd):
+    by_forest = streams.stream_contact_scoring_forest(spark, odd)
+    assert by_forest.where("(prediction = 1) <> (prob_contact > 0.5)").count() == 0
+    key = ["protein_id", "res_i", "res_j", "computed_at"]
+    assert bag(by_forest.select(*key).collect()) == bag(models.contact_predictions_for_feed(spark, odd).select(*key).collect())
+
+
+@pytest.mark.parametrize("merge_every", [2, 16])
+def test_latest_pairs_in_small_batches(spark, odd, odd_feed_in_files, merge_every):
+    want = bag(streams.stream_latest_pair_features(spark, odd).collect())
+    f = folders()
+    feed = streams._feed_stream(spark, odd_feed_in_files, 1)
+    latest_pairs.keep_latest_pairs(feed, f, merge_every=merge_every)
+    schema = table_schema(spark, odd, "pair_score")
+    assert bag(latest_pairs.latest_pairs(spark, f, schema).collect()) == want
+    assert len(latest_pairs.live_segments(spark, f)) == (3 if merge_every == 2 else 7)
+    # started again, and a batch written twice, as after a failure
+    latest_pairs.keep_latest_pairs(streams._feed_stream(spark, odd_feed_in_files, 1), f, merge_every=merge_every)
+    latest_pairs._add_segment(read_table(spark, odd, "pair_score").limit(100), f, 7, 7)
+    assert bag(latest_pairs.latest_pairs(spark, f, schema).collect()) == want
