@@ -3,9 +3,9 @@
 Every element's density is its characters per tag, lowered by how much of it is
 link text.  Article text sits in elements whose children are dense, so the
 element with the largest sum of child densities marks the article.  The least
-density on its way up to the body is the threshold that neighbouring elements
-must reach to belong to the article too, each judged by itself; headings
-before or between them come along.
+density on its way up to the body gives the threshold that neighbouring
+elements must reach to belong to the article too, each judged by itself;
+headings before or between them and short paragraphs beside them come along.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from __future__ import annotations
 import html
 import math
 import re
+from collections import Counter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -44,37 +45,57 @@ ENDS = {
 }
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "svg", "head", "dialog", "object", "audio", "video", "canvas", "menu"}
 ASIDE_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu", "menubar", "alertdialog"}
-#: Words in a class or id that mark what surrounds an article.
-ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisements?|adsense|banners?|breadcrumbs?|comments?|commentlist|consent|cookies?|"
-    r"disqus|footer|gdpr|header|login|masthead|menus?|modal|nav|navbar|navigation|newsletter|notices?|notification|"
-    r"overlay|pagination|pager|popup|promo|promotion|related|replies|respond|share|sharing|sidebars?|signup|skip|"
-    r"social|sponsor|sponsored|subscribe|toolbar|widgets?)(?:$|[\s_-])",
-    re.I,
+
+def _named(words: str) -> re.Pattern:
+    """Finds one of ``words`` in a class or id, unless the name only tells of it, as ``with-sidebar`` does."""
+    return re.compile(rf"(?:^|[\s_-])(?<!\bwith[_-])(?<!\bhas[_-])(?<!\bno[_-])(?<!\bwithout[_-])(?:{words})(?:$|[\s_-])", re.I)
+
+
+#: Names of what is never part of an article.
+ASIDE_NAMES = _named(
+    "ads?|adverts?|advertisements?|adsense|breadcrumbs?|comments?|commentlist|consent|cookies?|disqus|gdpr|modal|newsletter|"
+    "overlay|pagination|pager|popup|related|replies|respond|skip|sponsor|sponsored"
 )
+#: Names of what surrounds an article, which pages also give to wrappers around it and to its own head.
+FRAME_NAMES = _named(
+    "banners?|footer|header|login|masthead|menus?|nav|navbar|navigation|notices?|notification|promo|promotion|share|sharing|"
+    "sidebars?|signup|social|subscribe|toolbar|widgets?"
+)
+#: A neighbour of the article belongs to it if it is at least so dense, as a share of the least dense element around it.
+NEIGHBOUR_SHARE = 0.5
+#: Text of which a larger share is links is a list of links.
+LINK_SHARE = 1 / 3
 ATTRIBUTE = re.compile(r"""(class|id|role|hidden|aria-hidden|style)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+)))?""", re.I)
 ARTICLES = {"article", "main"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
 
 
-def _is_aside(tag: str, attributes: str, in_article: bool) -> bool:
+ASIDE, FRAME = 1, 2
+
+
+def _role(tag: str, attributes: str, in_article: bool) -> int:
+    """``ASIDE`` for an element that is left out, ``FRAME`` for one that may be, 0 for any other."""
     if tag in ASIDE_TAGS or tag == "header" and not in_article:
-        return True
+        return ASIDE
     if tag in ("body", "html") or not attributes or attributes.isspace():
-        return False
+        return 0
+    role = 0
     for name, a, b, c in ATTRIBUTE.findall(attributes):
         name, value = name.lower(), a or b or c
         if name == "hidden" or name == "aria-hidden" and value == "true":
-            return True
+            return ASIDE
         if name == "role" and value.lower() in ASIDE_ROLES:
-            return True
+            return ASIDE
         if name == "style" and re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", value, re.I):
-            return True
-        if name in ("class", "id") and tag not in ARTICLES | {"a", "p"} and ASIDE_NAMES.search(value):
-            return True
+            return ASIDE
+        if name in ("class", "id") and tag not in ARTICLES | {"a", "p"}:
+            if ASIDE_NAMES.search(value):
+                return ASIDE
+            if FRAME_NAMES.search(value):
+                role = FRAME
         if name in ("class", "id") and tag in ("article", "p") and re.search(r"\b(?:comments?|advert\w*|ad|cookies?|notice|sponsored)\b", value, re.I):
-            return True
-    return False
+            return ASIDE
+    return role
 
 
 class _Page:
@@ -82,15 +103,44 @@ class _Page:
 
     def __init__(self, source: str):
         self.tags, self.parents, self.ends = ["html"], [-1], [0]
-        self.chars, self.inner, self.link_chars, self.link_tags = [0], [1], [0], [0]
+        # of each element alone while reading, then with all it holds
+        self.chars, self.inner, self.link_chars, self.link_tags, self.titles = [0], [1], [0], [0], [0]
+        self.frames: list[int] = []
         self.blocks: list[tuple[int, str]] = []
         self.open = [0]
+        self.n_open = Counter({"html": 1})
         self.aside_at = 0  # length of the stack inside the outermost element that is left out
         self.articles = self.links = 0
         self.pending: list[str] = []
         self._read(source)
         while self.open:
             self._close()
+        self._leave_out_frames()
+
+    def _counts(self) -> tuple[list[int], ...]:
+        return self.chars, self.inner, self.link_chars, self.link_tags, self.titles
+
+    def _leave_out_frames(self) -> None:
+        """Leave out elements named like a frame, but for those that hold the page's title or most of its text."""
+        alone = [list(counts) for counts in self._counts()]
+        self._add_up()
+        plain = [a - b for a, b in zip(self.chars, self.link_chars, strict=True)]
+        out, until = bytearray(len(self.tags)), 0
+        for node in self.frames:
+            if node >= until and not self.titles[node] and 2 * plain[node] <= plain[0]:
+                until = self.ends[node]
+                out[node:until] = b"\1" * (until - node)
+        if until:
+            self.chars, self.inner, self.link_chars, self.link_tags, self.titles = (
+                [0 if gone else n for n, gone in zip(counts, out, strict=True)] for counts in alone
+            )
+            self._add_up()
+            self.blocks = [(node, text) for node, text in self.blocks if not out[node]]
+
+    def _add_up(self) -> None:
+        for counts in self._counts():
+            for node in range(len(counts) - 1, 0, -1):
+                counts[self.parents[node]] += counts[node]
 
     def _read(self, source: str) -> None:
         at, size = 0, len(source)
@@ -150,11 +200,16 @@ class _Page:
         self.ends.append(node)
         for counts in (self.chars, self.link_chars):
             counts.append(0)
-        self.inner.append(1)
-        self.link_tags.append(int(tag == "a"))
+        role = ASIDE if self.aside_at else _role(tag, attributes, self.articles > 0)
+        self.inner.append(int(role != ASIDE))
+        self.link_tags.append(int(role != ASIDE and tag == "a"))
+        self.titles.append(int(role != ASIDE and tag == "h1"))
         self.open.append(node)
+        self.n_open[tag] += 1
         self.links += tag == "a"
-        if not self.aside_at and _is_aside(tag, attributes, self.articles > 0):
+        if role == FRAME:
+            self.frames.append(node)
+        if role == ASIDE and not self.aside_at:
             if tag not in BLOCKS:
                 self.pending.append(" ")
             else:
@@ -163,7 +218,9 @@ class _Page:
         self.articles += tag in ARTICLES
 
     def _end_open(self, tags: set[str], within: set[str]) -> None:
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 50), -1):
+        if not any(self.n_open[tag] for tag in tags):
+            return
+        for i in range(len(self.open) - 1, 0, -1):
             tag = self.tags[self.open[i]]
             if tag in tags:
                 while len(self.open) > i:
@@ -173,7 +230,7 @@ class _Page:
                 return
 
     def _end(self, tag: str) -> None:
-        if tag in ("html", "body"):
+        if tag in ("html", "body") or not self.n_open[tag]:
             return
         for i in range(len(self.open) - 1, 0, -1):
             if self.tags[self.open[i]] == tag:
@@ -185,14 +242,13 @@ class _Page:
         if not self.aside_at and self.tags[self.open[-1]] in BLOCKS:
             self._flush()
         node = self.open.pop()
-        aside, self.aside_at = self.aside_at > len(self.open), self.aside_at if self.aside_at <= len(self.open) else 0
-        tag, parent = self.tags[node], self.parents[node]
+        if self.aside_at > len(self.open):
+            self.aside_at = 0
+        tag = self.tags[node]
+        self.n_open[tag] -= 1
         self.links -= tag == "a"
         self.articles -= tag in ARTICLES
         self.ends[node] = len(self.tags)
-        if parent >= 0 and not aside:
-            for counts in (self.chars, self.inner, self.link_chars, self.link_tags):
-                counts[parent] += counts[node]
 
     def density(self, node: int) -> float:
         return self._density(self.chars[node], self.inner[node], self.link_chars[node], self.link_tags[node])
@@ -235,7 +291,7 @@ class _Page:
         if named:
             keep(named[-1] if self.tags[named[-1]] == "article" or len(named) == 1 else named[-2])
             return kept
-        threshold = min(dense[i] for i in way)
+        threshold = NEIGHBOUR_SHARE * min(dense[i] for i in way)
         with_blocks = {node for node, _ in self.blocks}
         for node in range(len(dense) - 1, 0, -1):
             if node in with_blocks:
@@ -244,7 +300,10 @@ class _Page:
         whole = True
         for node, parent in zip(way, way[1:], strict=False):
             children = self._children(parent)
-            whole = whole and all(dense[i] >= threshold for i in children if i != node)
+            # below the body, a short neighbour is a short paragraph unless links fill it
+            links = 0 if self.tags[parent] in ("html", "body") else LINK_SHARE
+            belongs = {i for i in children if dense[i] >= threshold or self.link_chars[i] < links * self.chars[i]}
+            whole = whole and len(belongs | {node}) == len(children)
             if whole:
                 keep(parent)
                 continue
@@ -252,7 +311,7 @@ class _Page:
             apart = [i for i in children if i in with_blocks or i == node]
             counts = (self.chars, self.inner, self.link_chars, self.link_tags)
             kept[parent] = self._density(*(c[parent] - sum(c[i] for i in apart) for c in counts)) >= threshold
-            good = [i for i in apart if i != node and dense[i] >= threshold]
+            good = [i for i in apart if i != node and i in belongs]
             last = max([node, *good])
             for i in [*good, *(i for i in apart if i < last and self.tags[i] in HEADINGS)]:
                 keep(i)
