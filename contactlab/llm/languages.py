@@ -58,8 +58,10 @@ def grams_of(word: str) -> list[str]:
     """The character n-grams of every run of letters, with its ends marked."""
     found = []
     for run in RUN.findall(word.lower()):
-        marked = f" {run} "
-        found += [marked[i : i + n] for n in SIZES for i in range(len(marked) - n + 1)]
+        # fractions and raised digits count as word characters, yet are no letters
+        for letters in [run] if run.isalpha() else "".join(c if c.isalpha() else " " for c in run).split():
+            marked = f" {letters} "
+            found += [marked[i : i + n] for n in SIZES for i in range(len(marked) - n + 1)]
     return found
 
 
