@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from contactlab.llm.texts import saved
 
+#: Repeated passages with less text than this stay: closing braces and the like follow each other everywhere.
+MIN_CHARS = 40
+
 
 def lines_of(text: Column) -> Column:
     return F.split(text, "\n", -1)
@@ -72,22 +75,37 @@ def repeated_pairs(docs: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
+def _runs(pairs: str) -> Column:
+    """First and last line of each run of ``pairs`` (line, next) in which every pair goes on from the one before."""
+    begins = F.filter(pairs, lambda p, i: ~F.coalesce(F.get(pairs, i - 1)["next"] == p["line"], F.lit(False)))
+    ends = F.filter(pairs, lambda p, i: ~F.coalesce(F.get(pairs, i + 1)["line"] == p["next"], F.lit(False)))
+    return F.zip_with(begins, ends, lambda a, b: F.struct(a["line"].alias("first"), b["next"].alias("last")))
+
+
+def _repeated_lines(min_chars: int) -> Column:
+    """Places of all lines in those ``runs`` whose ``lines`` have enough text."""
+    long = F.filter("runs", lambda r: F.length(F.array_join(F.slice("lines", r["first"] + 1, r["last"] - r["first"] + 1), "")) >= min_chars)
+    return F.flatten(F.transform(long, lambda r: F.sequence(r["first"], r["last"])))
+
+
+def drop_repeated_chunks(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``docs`` without the repeated multi-line passages of ``text``, and the counts ``n_lines`` and ``n_removed``.
 
     A passage is two or more lines, each two neighbours of which occur in an
-    earlier place; a single repeated line stays.  Every document is kept, if
+    earlier place, with ``min_chars`` characters in all; a single repeated line
+    stays.  Every document is kept, if
     need be with an empty text; a NULL text stays NULL and has no lines.
     Documents without an id are neither compared nor changed, and rows with one
     id count as one document.  Other columns are kept; columns already named
     ``n_lines`` or ``n_removed`` are replaced.
     """
     found = repeated_pairs(docs.select("doc_id", "text"))
-    per_doc = found.groupBy("doc_id").agg(F.flatten(F.collect_list(F.sequence("line", "next"))).alias("dropped"))
+    per_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "next"))).alias("pairs"))
     cut = (
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
         .join(per_doc, F.col("row.doc_id") == F.col("doc_id"), "left")
-        .select("row", "dropped", lines_of(F.col("row.text")).alias("lines"))
+        .select("row", _runs("pairs").alias("runs"), lines_of(F.col("row.text")).alias("lines"))
+        .select("row", "lines", _repeated_lines(min_chars).alias("dropped"))
     )
     left = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("dropped"))
     kept = cut.select(
