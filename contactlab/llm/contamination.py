@@ -5,7 +5,8 @@ re-parameterised copies share one template.  Windows of ``WINDOW`` template
 words of the corpus are joined with those of the benchmark by hash.  A match
 counts only if the changed values are consistent: wherever the item repeats a
 value, the document must repeat its own value too.  Windows made mostly of such
-values, and items shorter than a window, match word for word.  DataFrame
+values, and items shorter than a window, match word for word; an item that has
+no other windows matches by the template of its whole text as well.  DataFrame
 expressions only.
 """
 
@@ -36,7 +37,7 @@ OPENERS = (
 UNITS = (
     "mm cm dm m km in ft yd mi inches feet yards miles meters metres kilometers kilometres mg g kg t lb lbs oz grams "
     "kilograms pounds ounces tons ml cl l liters litres gallons ms s sec seconds min minutes h hours days weeks months "
-    "years percent dollars euros cents usd eur gbp kb mb gb tb hz khz mhz ghz w kw mw v kv a ma j kj cal kcal mph kmh"
+    "years percent dollars euros rupees yen yuan pesos francs cents usd eur gbp kb mb gb tb hz khz mhz ghz w kw mw v kv a ma j kj cal kcal mph kmh"
 ).split()
 
 
@@ -91,11 +92,18 @@ def _exact_hash(start: Column, length: int | Column) -> Column:
     return F.xxhash64(F.translate(F.array_join(F.slice("words", start + 1, length), " "), NAME + NUMBER + UNIT, ""))
 
 
-def windows(texts: DataFrame, key: str) -> DataFrame:
-    """``key``, place ``at`` and ``hash`` of each window of ``WINDOW`` words.
+def _long_hash(at: Column, length: int) -> Column:
+    """Hash of the template of ``length`` words from place ``at`` on, put together from those of ``WINDOW`` words."""
+    parts = [*range(0, length - WINDOW, WINDOW), length - WINDOW]
+    return F.xxhash64(F.lit(length), *[F.get("hashes", at + part) for part in parts])
+
+
+def windows(texts: DataFrame, key: str, lengths: list[int] = ()) -> DataFrame:
+    """``key``, place ``at``, ``reach`` (words) and ``hash`` of each window of ``WINDOW`` words.
 
     The hash is that of the template, or of the words themselves where fewer
-    than ``PLAIN_WORDS`` are plain.  Template hashes of one, two, four and eight
+    than ``PLAIN_WORDS`` are plain; from such a place, the templates of the given
+    longer ``lengths`` are hashed too.  Template hashes of one, two, four and eight
     words build on each other.  The outer form of explode keeps the optimizer
     from testing the hashes on the raw text.
     """
@@ -112,18 +120,31 @@ def windows(texts: DataFrame, key: str) -> DataFrame:
     last = F.size("hashes") - WINDOW
     rows = rows.select(key, "words", "hashes", F.filter(exact, lambda at: at <= last).alias("exact"))
     plain = F.array_except(F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)))).otherwise(F.array().cast("array<int>")), "exact")
+
+    def window(at: Column, reach: int, value: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(reach).alias("reach"), value.alias("hash"))
+
+    def whole(n: int) -> Column:
+        # beyond the last place a shorter text would give a hash too
+        starts = F.filter("exact", lambda at: at <= F.size("words") - n)
+        return F.transform(starts, lambda at: window(at, n, _long_hash(at, n)))
+
     found = F.concat(
-        F.transform(plain, lambda at: F.struct(at.alias("at"), F.get("hashes", at).alias("hash"))),
-        F.transform("exact", lambda at: F.struct(at.alias("at"), _exact_hash(at, WINDOW).alias("hash"))),
+        F.transform(plain, lambda at: window(at, WINDOW, F.get("hashes", at))),
+        F.transform("exact", lambda at: window(at, WINDOW, _exact_hash(at, WINDOW))),
+        *map(whole, lengths),
     )
     return rows.select(key, F.explode_outer(found).alias("window")).select(key, "window.*").where("hash IS NOT NULL")
 
 
 def short_windows(texts: DataFrame, key: str, lengths: list[int]) -> DataFrame:
-    """``key``, place ``at`` and ``hash`` of each run of words of the given lengths."""
+    """``key``, place ``at``, ``reach`` and ``hash`` of each run of words of the given lengths."""
     def runs(n: int) -> Column:
         return F.transform(
-            "words", lambda _, at: F.when(at <= F.size("words") - n, F.struct(at.alias("at"), _exact_hash(at, n).alias("hash")))
+            "words",
+            lambda _, at: F.when(
+                at <= F.size("words") - n, F.struct(at.alias("at"), F.lit(n).alias("reach"), _exact_hash(at, n).alias("hash"))
+            ),
         )
 
     rows = marked_words(texts, key).select(key, F.explode_outer(F.concat(*map(runs, lengths))).alias("window"))
@@ -137,7 +158,7 @@ def slots(texts: DataFrame, key: str) -> DataFrame:
 
 
 def _slots_in_window(at: str) -> Column:
-    inside = F.filter("slots", lambda s: (s["at"] >= F.col(at)) & (s["at"] < F.col(at) + WINDOW))
+    inside = F.filter("slots", lambda s: (s["at"] >= F.col(at)) & (s["at"] < F.col(at) + F.col("reach")))
     return F.coalesce(F.transform(inside, lambda s: s["value"]), F.array().cast("array<string>"))
 
 
@@ -160,26 +181,39 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, share: float = SHARE) -> D
         windows(items, "item_id")
         .withColumnRenamed("at", "item_at")
         .join(slots(items, "item_id"), "item_id")
-        .select("item_id", "item_at", "hash", _slots_in_window("item_at").alias("item_slots"))
+        .select("item_id", "item_at", "reach", "hash", _slots_in_window("item_at").alias("item_slots"))
         .withColumn("exact", F.size("item_slots") > WINDOW - PLAIN_WORDS)
         # values that are equal anyway need no comparison
         .withColumn("item_slots", F.when(F.col("exact"), F.array().cast("array<string>")).otherwise(F.col("item_slots")))
     )
+    # a question full of values has no template window, so its whole template stands for it
+    dense = item_windows.groupBy("item_id").agg(F.every("exact").alias("dense")).where("dense").select("item_id")
+    whole_items = (
+        slots(items, "item_id").join(dense, "item_id").join(marked_words(items, "item_id").select("item_id", F.size("words").alias("n")), "item_id")
+        .where((F.col("n") > WINDOW) & (F.col("n") - F.size("slots") >= PLAIN_WORDS))
+    )
+    long = sorted(r.n for r in whole_items.select("n").distinct().collect())
+    if long:
+        whole = windows(items, "item_id", long).where("at = 0").join(whole_items, "item_id").where("reach = n")
+        # its own place keeps it apart from the window that starts the item
+        item_windows = item_windows.unionByName(
+            whole.select("item_id", F.lit(-1).alias("item_at"), "reach", "hash", F.col("slots.value").alias("item_slots"), F.lit(False).alias("exact"))
+        )
     short = marked_words(items, "item_id").where(F.size("words").between(1, WINDOW - 1))
     lengths = sorted(r[0] for r in short.select(F.size("words")).distinct().collect())
     if lengths:
         no_slots = F.array().cast("array<string>").alias("item_slots")
-        whole = short.select("item_id", F.lit(0).alias("item_at"), _exact_hash(F.lit(0), F.size("words")).alias("hash"), no_slots, F.lit(True).alias("exact"))
+        whole = short.select("item_id", F.lit(0).alias("item_at"), F.size("words").alias("reach"), _exact_hash(F.lit(0), F.size("words")).alias("hash"), no_slots, F.lit(True).alias("exact"))
         item_windows = item_windows.unionByName(whole)
     totals = item_windows.groupBy("item_id").agg(
         F.countDistinct("item_at").alias("n_windows"), F.countDistinct(F.when(~F.col("exact"), F.col("item_at"))).alias("n_templates")
     )
     few = item_windows.limit(MAX_BROADCAST_WINDOWS + 1).count() <= MAX_BROADCAST_WINDOWS
     texts = docs.where("doc_id IS NOT NULL AND text IS NOT NULL").select("doc_id", "text")
-    places = windows(texts, "doc_id")
+    places = windows(texts, "doc_id", long)
     if lengths:
         places = places.unionByName(short_windows(texts, "doc_id", lengths))
-    places = places.withColumnRenamed("at", "doc_at")
+    places = places.withColumnRenamed("at", "doc_at").drop("reach")
     hits = saved(places.join(F.broadcast(item_windows) if few else item_windows, "hash").drop("hash"), "benchmark-hits")
     # only documents that match where the item has placeholders are read again for their own values
     to_read = hits.where(F.size("item_slots") > 0).select("doc_id").distinct()

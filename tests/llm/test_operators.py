@@ -120,10 +120,17 @@ def test_every_run_of_repeated_lines_goes(spark):
     ]
     want = [texts[0], "new\nown", texts[2], "own", texts[4], texts[5], texts[6], "ho\nho", ""]
     docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], DOCS)
-    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs, min_chars=0).collect()}
     assert [got[i] for i in range(len(texts))] == want
 
 
+def test_ordinary_short_line_pairs_stay(spark):
+    texts = ["if a:\n  f()\n}\n}", "int main() {\n  while (x) {\n    g();\n}\n}", "\n".join(["x", words(1, 9), words(2, 9), "}"]), "\n".join([words(1, 9), words(2, 9)])]
+    docs = spark.createDataFrame([(i, t, "x", None) for i, t in enumerate(texts)], DOCS)
+    got = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [got[i] for i in range(4)] == [*texts[:3], ""]
+
+
 def test_leaks_with_changed_values_need_consistent_ones(spark):
     item = "A train leaves {a} at {n} pm and travels {m} km to reach Paris, how fast was the train from {b} moving on average?"
     texts = [
@@ -140,15 +147,16 @@ def test_leaks_with_changed_values_need_consistent_ones(spark):
     assert {r.doc_id for r in contamination.drop_leaks(docs, items).collect()} == {3, 4, 5}
 
 
-def test_short_and_number_heavy_items_match_word_for_word(spark):
-    items = [(1, "A car drives 60 km in 2 hours; how far in 5 hours?"), (2, "Who wrote the play Hamlet?"), (3, "?")]
+def test_number_heavy_items_match_by_their_whole_template_and_short_ones_word_for_word(spark):
+    items = [(1, "A car drives 60 km in 2 hours; how far in 5 hours?"), (2, "Who wrote the play Hamlet?"), (3, "?"), (4, "1 2 3 4 5 6 7 8 9 10")]
     texts = [
         "So, a test. A car drives 60 km in 2 hours; how far in 5 hours? Say it.", "A car drives 70 km in 3 hours; how far in 4 hours?",
         "They asked, Who wrote the play Hamlet? Nobody knew.", "Who wrote the play Macbeth?", "",
+        "A car drives 70 km in 3 hours; how long in 4 hours?", "11 12 13 14 15 16 17 18 19 20", "A car drives 60 km in 2 hours",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = contamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string"))
-    assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, False), (2, 2, 1.0, False)}
+    assert {tuple(r) for r in found.collect()} == {(0, 1, 1.0, False), (1, 1, 1.0, True), (2, 2, 1.0, False)}
 
 
 def test_names_that_begin_sentences_can_change(spark):
@@ -191,7 +199,7 @@ def test_short_pieces_fill_sequences(spark):
 def test_languages_are_told_apart(spark):
     texts = [("de", "der und die nicht eine schön über straße"), ("fr", "le les une être avec été leçon où"), ("en", "the and with this that have from")]
     rows = [(i, " ".join(random.Random(i).choices(t.split(), k=30)), lang) for i in range(60) for lang, t in [texts[i % 3]]]
-    docs = spark.createDataFrame([*rows, (98, "12 34 !", "de"), (99, None, None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (97, "½ ² ⅷ", None), (98, "12 34 !", "de"), (99, None, None)], "doc_id long, text string, lang string")
     got = languages.identify(docs, languages.fit(docs.where("doc_id < 40"))).collect()
     assert all(r.lang_pred == r.lang for r in got if r.doc_id < 90)
     assert {(r.lang_pred, r.score) for r in got if r.doc_id > 90} == {("und", 0.0)}
@@ -227,6 +235,14 @@ SECTIONS = [words(60 + i, 90) for i in range(4)]
             "\n\n".join(["A title", *SECTIONS[:2], "More", *SECTIONS[2:]]),
         ),
         ("plain", "plain"),
+        (
+            '<div class="layout with-sidebar"><article><h1>T</h1><p>My text.</p></article><div class="sidebar">Side text</div></div>',
+            "T\n\nMy text.",
+        ),
+        ('<div class="content no-sidebar"><p>Some text.</p></div>', "Some text."),
+        ('<div class="widget main-widget"><article><p>Words.</p></article></div>', "Words."),
+        ('<article><header class="entry-header"><h1>Title</h1></header><p>Text.</p></article>', "Title\n\nText."),
+        ("<article>" + "<b>" * 80 + "a<ul><li>x<li>" + "<i>" * 80 + "y<li>z</ul></article>", "a\n\nx\n\ny\n\nz"),
         ('<a title="x>open</a> quote', "open quote"),
     ],
 )
