@@ -22,8 +22,12 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """All documents, without the multi-line passages that an earlier one has; ``n_chars`` follows the text."""
-    kept = line_chunks.drop_repeated_chunks(docs).select(*docs.columns)
+    """All documents, without the multi-line passages that an earlier one has; ``n_chars`` follows the text.
+
+    A document of which nothing is left was a copy and goes; one that had no text before stays.
+    """
+    cut = line_chunks.drop_repeated_chunks(docs)
+    kept = cut.where((F.col("n_removed") == 0) | F.col("text").rlike("\\S")).select(*docs.columns)
     return kept.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else kept
 
 
