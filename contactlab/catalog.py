@@ -6,12 +6,41 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contactlab.plans import class_file, contact_accuracy, jobs, model_runs, models, quality, score_feed, wide_export
+from contactlab.plans import (
+    calibration,
+    class_file,
+    contact_accuracy,
+    contact_maps,
+    drift,
+    jobs,
+    model_runs,
+    model_selection,
+    models,
+    quality,
+    score_feed,
+    training_sets,
+    wide_export,
+)
 from contactlab.streaming import queries as streams
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_MODULES = [contact_accuracy, class_file, score_feed, wide_export, model_runs, models, jobs, quality, streams]
+_MODULES = [
+    contact_accuracy,
+    class_file,
+    score_feed,
+    wide_export,
+    model_runs,
+    models,
+    jobs,
+    quality,
+    drift,
+    contact_maps,
+    training_sets,
+    model_selection,
+    calibration,
+    streams,
+]
 
 
 def queries() -> dict[str, Query]:

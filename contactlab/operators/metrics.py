@@ -21,11 +21,10 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from contactlab.operators.ranges import quantile_edges, range_of
-
 ROC_BUCKETS = 1024
 QUANTILE_ERROR = 1e-3
 AUC_BINS = 500
+AUC_ACCURACY = 10_000
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -261,36 +260,29 @@ def roc_auc_intervals(df: DataFrame, group: list, score: str = "score", label: s
 
 
 def binned_auc(df: DataFrame, group: list, score: str = "score", label: str = "label", bins: int = AUC_BINS) -> DataFrame:
-    """Approximate rank area from a histogram of scores per group.
-
-    Rows count as in ``roc_auc``; every group of ``df`` appears.  Bins end at
-    the group's own ``bins``-quantiles of the scores of each class, found by a
-    sketch, so crowded or very small scores are told apart like any others.
-    Memory per group is that sketch and two counters per bin, whatever the
-    number of rows.  Pairs inside one bin count half; a bin holds about
-    1/``bins`` of either class beside the rows that share its upper edge, so
-    the error is about 1/``bins`` at most.
+    """Approximate rank area from the quantiles of each class's scores per group, in one pass.
+
+    Rows count as in ``roc_auc``; every group of ``df`` appears.  The scores of
+    each class are cut into ``bins`` equal parts, and the medians of these
+    parts are compared instead of the rows, equal ones counting half.  They
+    come from a sketch of bounded size, so memory per group does not grow with
+    the rows, and crowded or very small scores are told apart like any others.
+    Each class adds an error of about half of 1/``bins``.
     """
     ok = binary_eligible(score, label)
-    of_class = [F.when(ok & (F.col(label) == value), F.col(score).cast("double")) for value in (0, 1)]
-    edges = df.groupBy(*[F.col(g).alias(f"_{g}") for g in group]).agg(quantile_edges(of_class, bins).alias("_edges"))
-    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"_{g}")) for g in group])
-    binned = df.join(F.broadcast(edges), same).withColumn("bin", F.when(ok, range_of("_edges", F.col(score))))
-    hist = binned.groupBy(*group, "bin").agg(
-        F.count_if(ok & (F.col(label) == 1)).alias("pos"), F.count_if(ok & (F.col(label) == 0)).alias("neg")
-    )
-    below = Window.partitionBy(*group).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
-    with_below = hist.withColumn("neg_below", F.coalesce(F.sum("neg").over(below), F.lit(0)))
-    agg = with_below.groupBy(*group).agg(
-        F.sum("pos").cast("bigint").alias("n_pos"),
-        F.sum("neg").cast("bigint").alias("n_neg"),
-        F.sum(F.col("pos").cast("double") * (F.col("neg_below") + F.col("neg") / F.lit(2.0))).alias("wins"),
+    middles = [(i + 0.5) / bins for i in range(bins)]
+    agg = df.groupBy(*group).agg(
+        *[F.count_if(ok & (F.col(label) == value)).alias(name) for name, value in (("n_pos", 1), ("n_neg", 0))],
+        *[
+            F.percentile_approx(F.when(ok & (F.col(label) == value), F.col(score).cast("double")), middles, AUC_ACCURACY).alias(name)
+            for name, value in (("_pos", 1), ("_neg", 0))
+        ],
     )
+
+    def beaten(x: Column) -> Column:
+        return F.size(F.filter("_neg", lambda y: y < x)) + F.size(F.filter("_neg", lambda y: y == x)) / 2
+
+    wins = F.aggregate("_pos", F.lit(0.0), lambda total, x: total + beaten(x))
     return agg.select(
-        *group,
-        "n_pos",
-        "n_neg",
-        F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), F.col("wins") / (F.col("n_pos").cast("double") * F.col("n_neg")))
-        .cast("double")
-        .alias("auc_estimate"),
+        *group, "n_pos", "n_neg", F.when((F.col("n_pos") > 0) & (F.col("n_neg") > 0), wins / bins**2).alias("auc_estimate")
     )

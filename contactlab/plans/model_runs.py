@@ -176,7 +176,7 @@ FROM runs LEFT JOIN a USING (run_id)
 
 
 def roc_auc_binned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """ROC area of each contact run from a bounded histogram of its scores, within 0.005 of the exact one."""
+    """ROC area of each contact run from a bounded sketch of its scores, within 0.005 of the exact one."""
     return metrics.binned_auc(_contact_rows(spark, data_dir), ["run_id"])
 
 

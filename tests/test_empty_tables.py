@@ -4,7 +4,20 @@ from __future__ import annotations
 
 import pytest
 
-from contactlab.plans import class_file, contact_accuracy, jobs, model_runs, models, quality, score_feed, wide_export
+from contactlab.plans import (
+    class_file,
+    contact_accuracy,
+    contact_maps,
+    drift,
+    jobs,
+    model_runs,
+    model_selection,
+    models,
+    quality,
+    score_feed,
+    training_sets,
+    wide_export,
+)
 from contactlab.sources.tables import TABLES, read_table
 from contactlab.streaming import queries as streams
 
@@ -49,6 +62,14 @@ EMPTY_RESULTS = [
     model_runs.accuracy_by_run,
     models.naive_bayes_fit_contact,
     models.contact_predictions_for_feed,
+    model_runs.roc_auc_intervals,
+    drift.feature_drift_by_month,
+    contact_maps.predicted_contact_maps,
+    contact_maps.top_contact_precision,
+    training_sets.clean_class_file,
+    training_sets.family_training_set,
+    model_selection.backtest_by_release_year,
+    streams.stream_latest_pair_features,
     quality.pair_label_conflicts,
     quality.pairs_outside_chain,
     streams.stream_score_ingest,
@@ -76,3 +97,5 @@ def test_model_fits_refuse_empty_input(spark, empty):
         models.logistic_fit_contact(spark, empty)
     with pytest.raises(ValueError):
         models.forest_fit_contact(spark, empty)
+    with pytest.raises(ValueError):
+        model_selection.tune_logistic_penalty(spark, empty)
