@@ -71,7 +71,7 @@ def signatures(doc: np.ndarray, hashes: np.ndarray, counts: np.ndarray, n_docs:
     while wanted.any():
         live = np.flatnonzero(wanted[doc])
         time = np.zeros(len(live))
-        step = np.uint64(0)
+        step = np.zeros(1, np.uint64)
         while len(live):
             draw = mix(seeds[live] + step * _EVENT)
             time = time - np.log(((draw >> np.uint64(11)).astype(np.float64) + 1) / 2.0**53) / rate[live]
@@ -159,6 +159,11 @@ def _sharing_rare_shingles(docs: DataFrame, bag: DataFrame, similarity: float) -
     much the two can share in all; pairs that stay under the required overlap
     are left out by the join itself.  Per shingle, only documents outside its
     commonest group look for partners.
+
+    The smaller bag of a pair needs more: a share of at least 2s / (1 + s) of it
+    has to follow from the common shingle on.  Rows are ``early`` where this
+    holds, and of two partners one has to be, so texts that share a template but
+    are less similar than s do not meet, however many they are.
     """
     every = docs.join(bag, "doc_id").select("doc_id", "group_id", "bag")
     every = saved(every.mapInArrow(_numbers, "doc_id long, group_id long, size long, number long"), "shingles")
@@ -167,15 +172,17 @@ def _sharing_rare_shingles(docs: DataFrame, bag: DataFrame, similarity: float) -
     rarest = every.join(often, "number").withColumn("rank", rank)
     rarest = rarest.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * (similarity - 1e-9)) + 1).where("n > 1")
     left = F.col("size") - F.col("rank") + 1  # shingles from this one on
-    rarest = saved(rarest.select("doc_id", "group_id", "number", "size", left.alias("left")), "rarest-shingles")
-    sizes = rarest.groupBy("number", "group_id").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("number").agg(F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"))
-    looking = rarest.join(main.where("groups > 1"), "number").where("group_id <> main.group_id")
-    looking = looking.select(
-        "number", F.col("doc_id").alias("a"), F.col("group_id").alias("group_a"), F.col("size").alias("size_a"), F.col("left").alias("left_a")
+    early = left * (1 + similarity) >= F.col("size") * 2 * (similarity - 1e-9)
+    rarest = saved(rarest.select("doc_id", "group_id", "number", "size", left.alias("left"), early.alias("early")), "rarest-shingles")
+    sizes = rarest.groupBy("number", "group_id").agg(F.count("*").alias("n"), F.max("early").alias("early"))
+    main = sizes.groupBy("number").agg(
+        F.max(F.struct("n", "group_id")).alias("main"), F.count("*").alias("groups"), F.max("early").alias("any_early")
     )
+    looking = rarest.join(main.where("groups > 1 AND any_early"), "number").where("group_id <> main.group_id")
+    looking = looking.select("number", *[F.col(c).alias(f"{c}_a") for c in ("doc_id", "group_id", "size", "left", "early")])
     enough = F.least("left", "left_a") * (1 + similarity) >= (F.col("size") + F.col("size_a")) * (similarity - 1e-9)
-    return looking.join(rarest, "number").where((F.col("group_a") != F.col("group_id")) & enough).select("a", F.col("doc_id").alias("b"))
+    met = looking.where("early_a").join(rarest, "number").union(looking.where("NOT early_a").join(rarest.where("early"), "number"))
+    return met.where((F.col("group_id_a") != F.col("group_id")) & enough).select(F.col("doc_id_a").alias("a"), F.col("doc_id").alias("b"))
 
 
 def components(edges: DataFrame) -> DataFrame:
