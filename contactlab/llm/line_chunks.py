@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from contactlab.llm.texts import saved
+from contactlab.llm.texts import identified, saved
 
 #: Repeated passages with less text than this stay: closing braces and the like follow each other everywhere.
 MIN_CHARS = 40
@@ -93,13 +93,13 @@ def drop_repeated_chunks(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFra
 
     A passage is two or more lines, each two neighbours of which occur in an
     earlier place, with ``min_chars`` characters in all; a single repeated line
-    stays.  Every document is kept, if
-    need be with an empty text; a NULL text stays NULL and has no lines.
-    Documents without an id are neither compared nor changed, and rows with one
-    id count as one document.  Other columns are kept; columns already named
+    stays.  Every document is kept, if need be with an empty text; a NULL text
+    stays NULL and has no lines.  Documents without an id, or whose id also has
+    another text, are neither compared nor changed; repeated rows count as one
+    document.  Other columns are kept; columns already named
     ``n_lines`` or ``n_removed`` are replaced.
     """
-    found = repeated_pairs(docs.select("doc_id", "text"))
+    found = repeated_pairs(identified(docs))
     per_doc = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "next"))).alias("pairs"))
     cut = (
         docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))

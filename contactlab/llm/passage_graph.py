@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlab.llm.repeats import expanded, path_rows, signed, spans_by_document, word_symbols
-from contactlab.llm.texts import groups, saved, utf8
+from contactlab.llm.texts import groups, identified, saved, utf8
 from contactlab.llm.windows import SpanHasher, covered
 
 LENGTH = 50
@@ -30,7 +30,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``.  Each row stands for ``count``
     windows that start one word apart.
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = identified(docs)
     every = saved(path_rows(known, word_symbols, length, ANCHOR_WORDS).drop("reach"), "word-paths")
     shared = every.groupBy("anchor").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
     candidates = every.join(shared.select("anchor"), "anchor")
@@ -76,9 +76,9 @@ def drop_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Removed is each word covered by a window of ``length`` words that also
     starts in a document with a smaller id; windows are judged on the texts as
     they came.  Words are split at ASCII white space and kept words joined by
-    one space.  A NULL text has no words.  A document without an id is kept
-    whole and compared with none; equal ids do not count as earlier.  Other
-    columns are ignored.
+    one space.  A NULL text has no words.  A document without an id, or whose id
+    also has another text, is kept whole and compared with none; equal ids do
+    not count as earlier.  Other columns are ignored.
     """
     found = spans_by_document(repeated_spans(docs, length))
     return (

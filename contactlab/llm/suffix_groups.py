@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contactlab.llm.repeats import byte_symbols, expanded, path_rows, signed, spans_by_document
-from contactlab.llm.texts import groups, saved, utf8
+from contactlab.llm.texts import groups, identified, saved, utf8
 from contactlab.llm.windows import SpanHasher, covered, mix
 
 LENGTH = 400
@@ -37,7 +37,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     ``docs`` has ``doc_id`` and ``text``.  Each row stands for ``count``
     consecutive places.
     """
-    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    known = identified(docs)
     every = saved(path_rows(known, byte_symbols, length, ANCHOR_BYTES), "byte-paths")
     shared = every.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     candidates = every.join(shared, "anchor")
@@ -157,8 +157,8 @@ def drop_repeated_bytes(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     Removed is each byte of the UTF-8 text covered by a string of ``length``
     bytes that also starts anywhere else, in the same document too; overlaps
     count, and strings are judged on the texts as they came.  No copy stays.  A
-    NULL text is empty.  A document without an id is kept whole and compared
-    with none.  Other columns are ignored.
+    NULL text is empty.  A document without an id, or whose id also has another
+    text, is kept whole and compared with none.  Other columns are ignored.
     """
     found = spans_by_document(repeated_spans(docs, length))
     return (

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from contactlab.runtime import fresh_path
 
@@ -62,3 +63,16 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = fresh_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def identified(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of the rows whose id names one text; a NULL text counts as empty.
+
+    Left out are rows without an id, and all rows of an id that has several
+    texts: what is found in one of them must not be removed from another.
+    """
+    known = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
+    mark = F.xxhash64(F.coalesce("text", F.lit("")))
+    unclear = known.groupBy("doc_id").agg(F.min(mark).alias("low"), F.max(mark).alias("high")).where("low < high")
+    # few ids have several texts, if any; written down, their number is known when the join is planned
+    return known.join(saved(unclear.select("doc_id"), "unclear-ids"), "doc_id", "left_anti")

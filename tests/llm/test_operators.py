@@ -85,6 +85,48 @@ def test_near_duplicates_share_the_smallest_id(spark, odd_docs):
     assert all(got[i] == i for i in (9, 12, 21, 24, 27, 30, 33, 36)) and got[None] is None
 
 
+def test_groups_in_a_template_family_match_brute_force(spark):
+    # made-up letters with one template each; the own part of a text makes pairs more or less similar than 0.8
+    template = words(90, 60)
+    texts = {i: f"{words(100 + i // 3, 8 + i % 11)} {template} {words(300 + i // 2, i % 7)}" for i in range(60)}
+    bags = {}
+    for i, text in texts.items():
+        own = text.split()
+        bags[i] = Counter(tuple(own[j : j + 5]) for j in range(len(own) - 4))
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total() and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert 1 < len(set(group.values())) < 60
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    assert {r.doc_id: r.group_id for r in near_duplicates.duplicate_groups(docs).collect()} == group
+
+
+def test_the_rarest_shingles_lose_no_similar_pair(spark):
+    # every text is a group of its own, so all similar pairs have to come from their common rare shingles
+    template = words(91, 60)
+    texts = {i: f"{words(400 + i // 4, 3 + i % 9)} {template} {words(600 + i, i % 5)}" for i in range(50)}
+    docs = spark.createDataFrame([(i, t, i) for i, t in texts.items()], "doc_id long, text string, group_id long")
+    bag = docs.select("doc_id", "text").mapInArrow(near_duplicates._bag_column, "doc_id long, bag binary").cache()
+    found = near_duplicates._sharing_rare_shingles(docs.select("doc_id", "group_id"), bag, 0.8)
+    got = {(min(r), max(r)) for r in near_duplicates._alike(found, bag, 0.8).collect()}
+    own = {r.doc_id: set(np.frombuffer(r.bag, np.uint32).tolist()) for r in bag.collect()}
+    want = {(a, b) for b in own for a in range(b) if len(own[a] & own[b]) >= 0.8 * len(own[a] | own[b])}
+    assert want and got == want
+
+
+def test_texts_that_share_an_id_lose_nothing(spark):
+    shared = "\n".join(words(i, 30) for i in range(80, 84))
+    unique = "\n".join(words(i, 30) for i in range(84, 88))
+    rows = [(1, shared), (2, shared), (2, unique), (3, unique), (3, unique), (4, shared)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for run in (passage_graph.drop_repeated_passages, suffix_groups.drop_repeated_bytes, line_chunks.drop_repeated_chunks):
+        got = {(r.doc_id, r.n_removed > 0) for r in run(docs).collect()}
+        assert {(2, False), (4, True)} <= got and (2, True) not in got
+
+
 def test_repeated_rows_stay_once(spark):
     one, other = words(70, 100), words(71, 100)
     rows = [(1, one), (1, one), (2, one), (3, other), (3, words(72, 100)), (3, other), (None, one), (None, one)]
