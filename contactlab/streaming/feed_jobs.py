@@ -185,12 +185,15 @@ def _count_batches(
     """Append each micro-batch's own counts; readers add them up, so no row is ever too late.
 
     A batch that is run again after a failure is written once more under a new
-    attempt, and readers take one attempt of each batch.
+    attempt.  An attempt is noted as finished once all its counts are in place,
+    and readers take one finished attempt of each batch.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        marked = counts(batch).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)})
-        marked.write.mode("append").parquet(folders.output(name))
+        marks = {"batch_id": F.lit(batch_id).cast("bigint"), "attempt": F.lit(uuid.uuid4().hex)}
+        counts(batch).withColumns(marks).write.mode("append").parquet(folders.output(name))
+        finished = batch.sparkSession.range(0, 1, 1, 1).withColumns(marks).drop("id")
+        finished.write.mode("append").parquet(folders.output(f"{name}_finished"))
 
     writer = feed.writeStream.foreachBatch(write).option("checkpointLocation", folders.checkpoint(name))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
@@ -200,7 +203,8 @@ def _count_batches(
 def _batch_counts(spark: SparkSession, folders: JobFolders, name: str, schema: T.StructType) -> DataFrame:
     marks = [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
     written = read_output(spark, folders.output(name), T.StructType(list(schema.fields) + marks))
-    chosen = written.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    finished = read_output(spark, folders.output(f"{name}_finished"), T.StructType(marks))
+    chosen = finished.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
     return written.join(chosen, ["batch_id", "attempt"]).select(*schema.fieldNames())
 
 

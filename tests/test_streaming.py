@@ -109,6 +109,16 @@ def test_monitors_restart_without_double_counting(spark, odd):
     assert bag(streams.run_late_rows(spark, odd, g).collect()) == days
 
 
+def test_monitors_pass_over_attempts_that_broke_off(spark, odd):
+    f = folders()
+    before = bag(streams.run_null_monitor(spark, odd, f).collect())
+    # made up: the same batch, left half written by an attempt that never finished
+    path = f.output("null_monitor")
+    broken = spark.read.parquet(path).limit(1).withColumn("attempt", F.lit("z"))
+    spark.createDataFrame(broken.collect(), broken.schema).write.mode("append").parquet(path)
+    assert bag(feed_jobs.null_monitor_table(spark, f).collect()) == before
+
+
 def test_scoring_counts_skipped_rows(spark, odd):
     f = folders()
     scored = streams.run_contact_scoring(spark, odd, f)
