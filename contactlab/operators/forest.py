@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import DEFAULT_SEED, FOREST_DEPTH, FOREST_MAX_CATEGORIES, FOREST_TREES
+from contactlab.operators.partitions import in_bounded_parts
 
 
 def forest_estimator(label: str, features: str, seed: int, trees: int, depth: int) -> RandomForestClassifier:
@@ -46,9 +47,10 @@ def fit_forest_pipeline(
     """Fit assembler, label indexer, feature indexer, forest and decoder as one pipeline.
 
     ``max_categories=None`` treats every feature as continuous.  An input
-    without rows raises (``n_rows``, when already counted, saves the check).
+    without rows raises (``n_rows``, when already counted, saves a count).
     """
-    if (n_rows == 0) if n_rows is not None else train.isEmpty():
+    n_rows = train.count() if n_rows is None else n_rows
+    if n_rows == 0:
         raise ValueError("no rows to fit the forest on")
     indexer = StringIndexer(inputCol=label, outputCol="_indexed_label", stringOrderType="frequencyDesc").fit(train)
     stages = [VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"), indexer]
@@ -63,7 +65,7 @@ def fit_forest_pipeline(
         feature_col = "_indexed_features"
     stages.append(forest_estimator("_indexed_label", feature_col, seed, trees, depth))
     stages.append(IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels))
-    return Pipeline(stages=stages).fit(train)
+    return Pipeline(stages=stages).fit(in_bounded_parts(train.select(label, *features), n_rows))
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
@@ -77,16 +79,21 @@ def fit_forest(
     seed: int = DEFAULT_SEED,
     trees: int = FOREST_TREES,
     depth: int = FOREST_DEPTH,
+    n_rows: int | None = None,
 ) -> PipelineModel:
-    """Forest on a numeric 0..k-1 label and continuous features (assembler + forest)."""
-    if train.isEmpty():
+    """Forest on a numeric 0..k-1 label and continuous features (assembler + forest).
+
+    An input without rows raises (``n_rows``, when already counted, saves a count).
+    """
+    n_rows = train.count() if n_rows is None else n_rows
+    if n_rows == 0:
         raise ValueError("no rows to fit the forest on")
     data = train.select(F.col(label).cast("double").alias("_label"), *features)
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"),
         forest_estimator("_label", "_features", seed, trees, depth),
     ]
-    return Pipeline(stages=stages).fit(data)
+    return Pipeline(stages=stages).fit(in_bounded_parts(data, n_rows))
 
 
 def probability_of_class_1() -> Column:
