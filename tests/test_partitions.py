@@ -26,7 +26,7 @@ def fitted(monkeypatch):
     return largest
 
 
-@pytest.mark.parametrize("query", [models.forest_fit_contact])
+@pytest.mark.parametrize("query", [models.forest_fit_contact, models.forest_predict_feed])
 def test_rows_to_fit_come_in_bounded_partitions(spark, small, fitted, query):
     query(spark, small)
     assert fitted and max(fitted) <= 550
