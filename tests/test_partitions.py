@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from contactlab.columns import CLASS, FEATURES
 from contactlab.operators import forest, partitions
 from contactlab.plans import models
+from contactlab.streaming import queries as streams
 
 
 @pytest.fixture
@@ -26,7 +27,7 @@ def fitted(monkeypatch):
     return largest
 
 
-@pytest.mark.parametrize("query", [models.forest_fit_contact, models.forest_predict_feed])
+@pytest.mark.parametrize("query", [models.forest_fit_contact, models.forest_predict_feed, streams.stream_contact_scoring_forest])
 def test_rows_to_fit_come_in_bounded_partitions(spark, small, fitted, query):
     query(spark, small)
     assert fitted and max(fitted) <= 550
