@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import LOGISTIC_ELASTIC_NET, LOGISTIC_MAX_ITER, LOGISTIC_REG_PARAM
+from contactlab.operators.partitions import in_bounded_parts
 
 
 def fit_logistic(
@@ -30,9 +31,10 @@ def fit_logistic(
 
     Standardized for the penalty, with intercept.  NULL or NaN features raise,
     and so does an input without rows (``n_rows``, when the caller already
-    counted them, saves the check).
+    counted them, saves a count).
     """
-    if (n_rows == 0) if n_rows is not None else df.isEmpty():
+    n_rows = df.count() if n_rows is None else n_rows
+    if n_rows == 0:
         raise ValueError("no rows to fit logistic regression on")
     assembler = VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error")
     lr = LogisticRegression(
@@ -46,7 +48,7 @@ def fit_logistic(
         fitIntercept=True,
     )
     data = df.select(F.col(label).cast("double").alias("_label"), *features)
-    return Pipeline(stages=[assembler, lr]).fit(data)
+    return Pipeline(stages=[assembler, lr]).fit(in_bounded_parts(data, n_rows))
 
 
 def classifier(model: PipelineModel) -> LogisticRegressionModel:

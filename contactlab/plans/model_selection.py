@@ -105,7 +105,7 @@ def compare_contact_models(spark: SparkSession, data_dir: str, seed: int = DEFAU
         bayes = model_from_stats({r[CLASS]: r for r in stats if r.training_set == name}, FEATURES, NB_SMOOTHING_CLASS, labels=[0, 1])
         scores["naive_bayes", name] = bayes.probability_of_label(1)
         scores["logistic", name] = logistic.probability(logistic.fit_logistic(subset, CLASS, FEATURES, n_rows=n_train[name]), FEATURES)
-        trees = forest.forest_of(forest.fit_forest(subset, CLASS, FEATURES, seed))
+        trees = forest.forest_of(forest.fit_forest(subset, CLASS, FEATURES, seed, n_rows=n_train[name]))
         trees = trees.setRawPredictionCol("").setPredictionCol("").setProbabilityCol(f"_trees_{name}")
         scored = trees.transform(scored)
         scores["forest", name] = vector_to_array(F.col(f"_trees_{name}"))[1]

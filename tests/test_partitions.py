@@ -8,9 +8,16 @@ from pyspark.sql import functions as F
 
 from contactlab.columns import CLASS, FEATURES
 from contactlab.operators import forest, partitions
-from contactlab.plans import models
+from contactlab.plans import model_selection, models
 from contactlab.streaming import queries as streams
 
+QUERIES = [
+    models.forest_fit_contact,
+    models.forest_predict_feed,
+    streams.stream_contact_scoring_forest,
+    model_selection.compare_contact_models,
+]
+
 
 @pytest.fixture
 def fitted(monkeypatch):
@@ -27,7 +34,7 @@ def fitted(monkeypatch):
     return largest
 
 
-@pytest.mark.parametrize("query", [models.forest_fit_contact, models.forest_predict_feed, streams.stream_contact_scoring_forest])
+@pytest.mark.parametrize("query", QUERIES)
 def test_rows_to_fit_come_in_bounded_partitions(spark, small, fitted, query):
     query(spark, small)
     assert fitted and max(fitted) <= 550
