@@ -4,10 +4,14 @@ MLlib fits the model (OWL-QN on the driver, each loss evaluation a
 distributed tree aggregate).  Coefficients come back on the raw feature
 scale, so scoring new rows is a plain column expression,
 sigmoid(b + sum_j w_j x_j), evaluated in generated code without vectors.
+
+Many penalties and folds are fitted together by ``operators.penalty_grid``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -58,8 +62,12 @@ def classifier(model: PipelineModel) -> LogisticRegressionModel:
 def probability(model: PipelineModel, features: list[str]) -> Column:
     """Probability of class 1 from the raw feature columns."""
     lr = classifier(model)
-    z = F.lit(float(lr.intercept))
-    for name, w in zip(features, lr.coefficients.toArray()):
+    return sigmoid(float(lr.intercept), lr.coefficients.toArray(), features)
+
+
+def sigmoid(intercept: float, coefficients: Sequence[float], features: list[str]) -> Column:
+    z = F.lit(float(intercept))
+    for name, w in zip(features, coefficients, strict=True):
         z = z + F.col(name).cast("double") * F.lit(float(w))
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-z))
 

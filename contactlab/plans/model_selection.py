@@ -3,9 +3,7 @@
 from __future__ import annotations
 
 import logging
-from multiprocessing.pool import ThreadPool
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +16,7 @@ from contactlab.operators import forest, logistic, metrics
 from contactlab.operators.joins import join_dimension
 from contactlab.operators.kept_models import keep_model
 from contactlab.operators.naive_bayes import class_feature_stats, model_from_stats
+from contactlab.operators.penalty_grid import fit_penalties
 from contactlab.operators.sampling import SAMPLE_DRAW, SPLIT_DRAW, split_column, undersample_fraction, with_draw
 from contactlab.plans.models import fit_rows
 from contactlab.runtime import written
@@ -29,8 +28,6 @@ FOLDS = 3
 PENALTIES = [(reg_param, elastic_net) for reg_param in (0.01, 0.1, 0.3) for elastic_net in (0.0, 0.8)]
 #: Enough for any penalty to converge; fits stop earlier once the loss stands still.
 MAX_ITERATIONS = 200
-#: Fits that run side by side.
-PARALLEL_FITS = 6
 
 
 def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,22 +41,13 @@ def tune_logistic_penalty(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = {r.fold: r["count"] for r in rows.groupBy("fold").count().collect()}
     total = sum(sizes.values())
     outside = {fold: total - sizes.get(fold, 0) for fold in range(FOLDS)}
-    cases = [(reg, net, fold) for reg, net in PENALTIES for fold in range(FOLDS) if outside[fold] and sizes.get(fold)]
-
-    def fit(case: tuple):
-        reg, net, fold = case
-        return logistic.fit_logistic(rows.where(F.col("fold") != fold), CLASS, FEATURES, MAX_ITERATIONS, reg, net, outside[fold])
-
-    with ThreadPool(PARALLEL_FITS) as pool:
-        models = dict(zip(cases, pool.map(inheritable_thread_target(spark)(fit), cases), strict=True))
+    models = fit_penalties(rows, "fold", CLASS, FEATURES, PENALTIES)
     areas = {}
     if models:
         # every row is scored by the six models that never saw its fold, all in one pass
         scores = [
-            F.when(F.col("fold") == fold, F.struct(F.lit(i).alias("setting"), logistic.probability(models[reg, net, fold], FEATURES).alias("score")))
-            for i, (reg, net) in enumerate(PENALTIES)
-            for fold in range(FOLDS)
-            if (reg, net, fold) in models
+            F.when(F.col("fold") == fold, F.struct(F.lit(PENALTIES.index((reg, net))).alias("setting"), logistic.sigmoid(m.intercept, m.coefficients, FEATURES).alias("score")))
+            for (reg, net, fold), m in models.items()
         ]
         scored = rows.select("fold", F.col(CLASS).alias("label"), F.explode(F.array_compact(F.array(*scores))).alias("s"))
         found = metrics.roc_auc(scored.select("fold", "label", "s.*"), ["setting", "fold"]).collect()
