@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import DEFAULT_SEED, FOREST_DEPTH, FOREST_MAX_CATEGORIES, FOREST_TREES
-from contactlab.operators.partitions import in_bounded_parts
+from contactlab.operators.partitions import fit_in_bounded_parts
 
 
 def forest_estimator(label: str, features: str, seed: int, trees: int, depth: int) -> RandomForestClassifier:
@@ -65,7 +65,7 @@ def fit_forest_pipeline(
         feature_col = "_indexed_features"
     stages.append(forest_estimator("_indexed_label", feature_col, seed, trees, depth))
     stages.append(IndexToString(inputCol="prediction", outputCol="predicted_label", labels=indexer.labels))
-    return Pipeline(stages=stages).fit(in_bounded_parts(train.select(label, *features), n_rows))
+    return fit_in_bounded_parts(Pipeline(stages=stages), train.select(label, *features), n_rows)
 
 
 def forest_of(model: PipelineModel) -> RandomForestClassificationModel:
@@ -93,7 +93,7 @@ def fit_forest(
         VectorAssembler(inputCols=list(features), outputCol="_features", handleInvalid="error"),
         forest_estimator("_label", "_features", seed, trees, depth),
     ]
-    return Pipeline(stages=stages).fit(in_bounded_parts(data, n_rows))
+    return fit_in_bounded_parts(Pipeline(stages=stages), data, n_rows)
 
 
 def probability_of_class_1() -> Column:

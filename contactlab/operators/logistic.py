@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contactlab.columns import LOGISTIC_ELASTIC_NET, LOGISTIC_MAX_ITER, LOGISTIC_REG_PARAM
-from contactlab.operators.partitions import in_bounded_parts
+from contactlab.operators.partitions import fit_in_bounded_parts
 
 
 def fit_logistic(
@@ -52,7 +52,7 @@ def fit_logistic(
         fitIntercept=True,
     )
     data = df.select(F.col(label).cast("double").alias("_label"), *features)
-    return Pipeline(stages=[assembler, lr]).fit(in_bounded_parts(data, n_rows))
+    return fit_in_bounded_parts(Pipeline(stages=[assembler, lr]), data, n_rows)
 
 
 def classifier(model: PipelineModel) -> LogisticRegressionModel:
