@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contactlab.runtime import written
+
 MALFORMED = "_malformed_line"
 
 _TYPE_NAMES = {
@@ -113,14 +115,27 @@ def infer_csv_schema(spark: SparkSession, path: str) -> DataFrame:
     return spark.createDataFrame(rows, "position int, name string, type string")
 
 
+def gathered(df: DataFrame) -> DataFrame:
+    """All rows in one partition, for a task that has to take them all.
+
+    They are first written in parallel as a sorted, compressed table, of which
+    that task reads a fraction of the bytes that a shuffle would hand it.
+    """
+    return written(df.sortWithinPartitions(*df.columns), "gathered", compression="zstd").coalesce(1)
+
+
 def write_headerless_csv(df: DataFrame, path: str, n_files: int | None = 1) -> None:
     """Write a headerless CSV folder, refusing to touch an existing one.
 
     NULL is written as an empty field and NaN as ``NaN``.  ``n_files`` sets
-    the number of data files through a shuffle, so the scan and projection
-    above it stay fully parallel; ``None`` keeps one file per input split.
+    the number of data files after the scan and projection, which stay fully
+    parallel; ``None`` keeps one file per input split.  One file is written by
+    one task, whose time grows with the table.
     """
-    out = df if n_files is None else df.repartition(n_files)
+    if n_files == 1:
+        out = gathered(df)
+    else:
+        out = df if n_files is None else df.repartition(n_files)
     (
         out.write.mode("errorifexists")
         .option("header", "false")
